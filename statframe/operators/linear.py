@@ -140,6 +140,14 @@ def solve_ols(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
     return out
 
 
+def residual_sum_of_squares(n: int, mean: np.ndarray, cov: np.ndarray, coef: Sequence[float]) -> float:
+    """Sum of squared residuals of ``coef`` over rows with the given moments."""
+    b0, b = coef[0], np.asarray(coef[1:], dtype=float)
+    my, mx, vy = mean[0], mean[1:], cov[0, 0]
+    cxy, cxx = cov[1:, 0], cov[1:, 1:]
+    return float(n * max(vy - 2.0 * b @ cxy + b @ cxx @ b + (my - b0 - mx @ b) ** 2, 0.0))
+
+
 def solve_ols_estimable(n: int, mean: np.ndarray, cov: np.ndarray) -> tuple[list[int], dict]:
     """Fit on the intercept and the estimable features only (aliased ones left out)."""
     kept = estimable_features(mean[1:], cov[1:, 1:])

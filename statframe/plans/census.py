@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.operators.linear import fit_ols, linear_score, summary_row, term_report
+from statframe.operators.indexing import dense_row_index, round_robin_groups
+from statframe.operators.keys import key_violations
+from statframe.operators.linear import (
+    design_moments,
+    fit_ols,
+    linear_score,
+    moments_of,
+    residual_sum_of_squares,
+    solve_ols,
+    summary_row,
+    term_report,
+)
+from statframe.operators.sampling import bootstrap_bags, draw_indices
+from statframe.operators.splitting import split_seeded
 from statframe.sources import read_table, save_table
 
 LABEL = "earns"
@@ -19,6 +32,7 @@ FEATURES = ["hours", "bachelor", "married"]
 TERMS = ["1", "hours", "bachelor", "married"]
 LM_TERMS = ["(Intercept)", "hours", "bachelor", "married"]
 MODEL_COLUMNS = ["coef", "std_err", "t_stats", "p_values", "r2", "num_rows"]
+BAGS, BAG_SIZE = 500, 750
 
 
 def census(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +115,93 @@ def census_earnings_ols_by_state(spark: SparkSession, folder: str) -> DataFrame:
     save_table(summary_row(fit, "linregr", LABEL, TERMS, "state"), "census_earnings_ols_by_state_summary")
     fit.unpersist()
     return term_report(model, TERMS, ["state"], carry=["num_rows"])
+
+
+def census_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of census rows, repeats and rows with nulls included."""
+    return census(spark, folder).agg(F.count(F.lit(1)).alias("num_rows"))
+
+
+def census_preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten records: a size-limited look that need not read the whole table."""
+    return census(spark, folder).limit(10)
+
+
+def census_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Record ids that are null or carried by more than one row."""
+    return key_violations(census(spark, folder), "record_id")
+
+
+def census_dense_row_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record numbered 1..N (``rownum``), the index bootstrap draws join on."""
+    return dense_row_index(census(spark, folder), "rownum")
+
+
+def census_round_robin_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Records dealt into 10 near-equal groups by their dense row index."""
+    return round_robin_groups(dense_row_index(census(spark, folder), "rownum"), 10)
+
+
+def census_split_seeded(spark: SparkSession, folder: str) -> DataFrame:
+    """Train/test label per record from a draw keyed by record id (seed 0, 80% train); saved.
+
+    The labelled table is written straight from the scan partitions, which
+    Spark sizes evenly from the input bytes, so no key-based placement and no
+    extra shuffle are introduced.
+    """
+    labelled = split_seeded(census(spark, folder), ["record_id"], 0.8, seed=0)
+    return save_table(labelled, "census_split_seeded")
+
+
+def sample_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """N row numbers drawn uniformly from 1..N (N = census rows): one full bootstrap's indices."""
+    n = census(spark, folder).count()
+    return draw_indices(spark, n, n, seed=0).select("rownum")
+
+
+def census_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Split by a draw keyed on record id (seed 0, 80/20), fit on train, RMSE on both parts.
+
+    One pass computes the regression moments of each part.  The train
+    moments give the fit, and each part's residual sum of squares follows
+    exactly from its own moments and the train coefficients, so no second
+    pass over the rows is needed.
+    """
+    rows = split_seeded(census(spark, folder), ["record_id"], 0.8, seed=0, random_col=None)
+    parts = {r["train_test"]: r.asDict() for r in design_moments(rows, LABEL, FEATURES, ["train_test"]).collect()}
+    nvars = len(FEATURES) + 1
+    train = parts.get("train")
+    coef = None
+    if train and train["n"]:
+        n, mean, cov = moments_of(train, nvars)
+        coef = solve_ols(n, mean, cov)["coef"]
+
+    def part_stats(name):
+        rec = parts.get(name)
+        if not rec or not rec["n"]:
+            return 0, None
+        n, mean, cov = moments_of(rec, nvars)
+        return n, (residual_sum_of_squares(n, mean, cov, coef) / n) ** 0.5 if coef else None
+
+    n_train, rmse_train = part_stats("train")
+    n_test, rmse_test = part_stats("test")
+    schema = "num_train bigint, num_test bigint, rmse_train double, rmse_test double"
+    return spark.createDataFrame([(n_train, n_test, rmse_train, rmse_test)], schema)
+
+
+def census_bagged_ols(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the earnings regression on 500 bootstrap bags of 750 usable records; summarise per term.
+
+    All 375,000 draws are made in one pass and joined once to the numbered
+    usable records; the 500 fits are one grouped aggregation.  Per term the
+    mean and sample standard deviation of the coefficient over bags follow.
+    """
+    usable = census(spark, folder).select(LABEL, *FEATURES).dropna()
+    bags = bootstrap_bags(usable, BAGS, BAG_SIZE, seed=0)
+    fits = fit_ols(bags, LABEL, FEATURES, ["groupnum"])
+    names = F.array(*[F.lit(n) for n in TERMS])
+    per_term = fits.select(F.posexplode("coef").alias("pos", "c"))
+    summary = per_term.groupBy("pos").agg(
+        F.avg("c").alias("mean_coef"), F.stddev_samp("c").alias("sd_coef"), F.count(F.lit(1)).cast("int").alias("num_bags")
+    )
+    return summary.select(F.get(names, F.col("pos")).alias("attribute"), "mean_coef", "sd_coef", "num_bags")

@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statframe.functions.formatting import coord_text
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import fit_ols, linear_score_from, summary_row, term_report
-from statframe.sources import read_table, save_table
+from statframe.operators.sampling import bootstrap_bags, bootstrap_sample, pack_bags
+from statframe.sources import read_table, save_table, write_sorted
 
 LABEL = "price"
 FEATURES = ["tax", "bath", "size"]
@@ -99,3 +101,69 @@ def house_price_lm_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return price_fit(spark, folder).select(F.posexplode("coef").alias("position", "coefficient")).select(
         F.col("position").cast("int"), "coefficient"
     )
+
+
+LISTING_COLUMNS = ["listing_id", "zip", "bedroom", "bath", "size", "lot", "tax", "price", "listed_at"]
+BAGS, BAG_SIZE = 500, 750
+BAG_COLUMNS = ["listing_id", "tax", "bath", "size", "price"]
+
+
+def house_coord_text_r(spark: SparkSession, folder: str) -> DataFrame:
+    """'(tax, size)' per listing, whole numbers without a decimal point, NA for missing."""
+    rows = listings(spark, folder)
+    return rows.select("listing_id", "tax", "size", coord_text("tax", "size", "r").alias("coord_r"))
+
+
+def house_coord_text_py(spark: SparkSession, folder: str) -> DataFrame:
+    """'(tax, size)' per listing printed as decimals ('590.0'), None for missing."""
+    rows = listings(spark, folder)
+    return rows.select("listing_id", "tax", "size", coord_text("tax", "size", "py").alias("coord_py"))
+
+
+def _tax_bedroom_total() -> F.Column:
+    tax = F.coalesce(F.sum("tax"), F.lit(0)).cast("double")
+    beds = F.coalesce(F.sum("bedroom"), F.lit(0)).cast("double")
+    return (tax + beds).alias("total")
+
+
+def house_tax_bedroom_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of all tax values plus sum of all bedroom counts, as one double.
+
+    A whole-column function that decomposes into sums runs as Spark's own
+    partial aggregation: nothing is packed into a single row.
+    """
+    return listings(spark, folder).agg(_tax_bedroom_total())
+
+
+def house_tax_bedroom_total_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """The same total per postal area."""
+    return listings(spark, folder).groupBy("zip").agg(_tax_bedroom_total())
+
+
+def house_bootstrap_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """One bootstrap resample of all listings (N draws with replacement), saved."""
+    rows = listings(spark, folder)
+    sample = bootstrap_sample(rows, seed=0)
+    return save_table(sample.select("rownum", *LISTING_COLUMNS), "house_bootstrap_sample")
+
+
+def house_bags_long(spark: SparkSession, folder: str) -> DataFrame:
+    """500 bootstrap bags of 750 listings, one row per draw with its bag number."""
+    bags = bootstrap_bags(listings(spark, folder), BAGS, BAG_SIZE, seed=0)
+    return bags.select("groupnum", "rownum", *LISTING_COLUMNS)
+
+
+def house_bootstrap_bags(spark: SparkSession, folder: str) -> DataFrame:
+    """500 bags of 750 listings drawn in one pass, each stored as one row of aligned arrays.
+
+    Packing groups by bag, so the write is placed by ``groupnum``: each file
+    holds whole bags of one hash range.
+    """
+    bags = bootstrap_bags(listings(spark, folder), BAGS, BAG_SIZE, seed=0)
+    packed = pack_bags(bags, BAG_COLUMNS).sortWithinPartitions("groupnum")
+    return save_table(packed, "house_bootstrap_bags")
+
+
+def house_listings_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """All listings written in ascending listing id order (nulls last) with their position."""
+    return write_sorted(listings(spark, folder), "house_listings_sorted", [F.asc_nulls_last("listing_id")])
