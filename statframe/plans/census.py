@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statframe.operators.elastic_net import fit_elastic_net
 from statframe.operators.indexing import dense_row_index, round_robin_groups
 from statframe.operators.keys import key_violations
 from statframe.operators.linear import (
@@ -205,3 +206,9 @@ def census_bagged_ols(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("c").alias("mean_coef"), F.stddev_samp("c").alias("sd_coef"), F.count(F.lit(1)).cast("int").alias("num_bags")
     )
     return summary.select(F.get(names, F.col("pos")).alias("attribute"), "mean_coef", "sd_coef", "num_bags")
+
+
+def census_earnings_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic net (alpha 0.5, lambda 0.1, standardised features) of earnings; model saved."""
+    model = fit_elastic_net(census(spark, folder), LABEL, FEATURES, alpha=0.5, lam=0.1)
+    return save_table(model.select("features_selected", "coef_nonzero", "intercept"), "census_earnings_elastic_net")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.formatting import coord_text
+from statframe.operators.elastic_net import elastic_net_report, fit_elastic_net
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import fit_ols, linear_score_from, summary_row, term_report
 from statframe.operators.sampling import bootstrap_bags, bootstrap_sample, pack_bags
@@ -167,3 +168,24 @@ def house_bootstrap_bags(spark: SparkSession, folder: str) -> DataFrame:
 def house_listings_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """All listings written in ascending listing id order (nulls last) with their position."""
     return write_sorted(listings(spark, folder), "house_listings_sorted", [F.asc_nulls_last("listing_id")])
+
+
+def price_elastic_net(spark: SparkSession, folder: str, groups=()) -> DataFrame:
+    return fit_elastic_net(listings(spark, folder), LABEL, FEATURES, groups, alpha=0.5, lam=0.1)
+
+
+def house_price_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic net (alpha 0.5, lambda 0.1, standardised features) of price; model saved."""
+    model = price_elastic_net(spark, folder).select("features_selected", "coef_nonzero", "intercept")
+    return save_table(model, "house_price_elastic_net")
+
+
+def house_price_elastic_net_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The elastic-net model as one row per selected feature plus an intercept row."""
+    return elastic_net_report(price_elastic_net(spark, folder))
+
+
+def house_price_elastic_net_by_bedroom(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic net per bedroom count, each group standardised by its own moments."""
+    model = price_elastic_net(spark, folder, ["bedroom"])
+    return model.select("bedroom", "features_selected", "coef_nonzero", "intercept")
