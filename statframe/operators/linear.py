@@ -221,12 +221,19 @@ def fit_ols(
     moments = design_moments(df, label, features, groups)
     if keep_empty is None:
         keep_empty = not groups
+    return models_from_moments(moments, len(features), groups, estimable_only=estimable_only, keep_empty=keep_empty)
+
+
+def models_from_moments(
+    moments: DataFrame, n_features: int, groups: Sequence[str] = (), *, estimable_only: bool = False, keep_empty: bool = True
+) -> DataFrame:
+    """Solve each row of a ``design_moments`` table into a model row (see ``fit_ols``)."""
     if not keep_empty:
         moments = moments.where(F.col("n") > 0)
     fields = _group_fields(moments, groups) + MODEL_FIELDS
     if estimable_only:
         fields.append(T.StructField("terms", T.ArrayType(T.IntegerType())))
-    return moments.mapInPandas(_solve_batches(list(groups), len(features) + 1, estimable_only), T.StructType(fields))
+    return moments.mapInPandas(_solve_batches(list(groups), n_features + 1, estimable_only), T.StructType(fields))
 
 
 def linear_score(coef: Sequence[float], features: Sequence[str]) -> Column:

@@ -26,7 +26,8 @@ from statframe.operators.linear import (
 )
 from statframe.operators.sampling import bootstrap_bags, draw_indices
 from statframe.operators.splitting import split_seeded
-from statframe.sources import read_table, save_table
+from statframe.sources import SCHEMAS, read_table, save_table, table_file
+from statframe.streaming.jobs import stream_linear_model
 
 LABEL = "earns"
 FEATURES = ["hours", "bachelor", "married"]
@@ -212,3 +213,9 @@ def census_earnings_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
     """Elastic net (alpha 0.5, lambda 0.1, standardised features) of earnings; model saved."""
     model = fit_elastic_net(census(spark, folder), LABEL, FEATURES, alpha=0.5, lam=0.1)
     return save_table(model.select("features_selected", "coef_nonzero", "intercept"), "census_earnings_elastic_net")
+
+
+def census_earnings_ols_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """The earnings regression kept current over census records read as a stream."""
+    source = table_file(folder, "census_records")
+    return stream_linear_model(spark, source, SCHEMAS["census_records"], LABEL, FEATURES, "census_earnings_ols_stream")

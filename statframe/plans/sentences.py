@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statframe.operators.keys import key_violations
 from statframe.operators.tokens import pos_tag, tokenize
-from statframe.sources import read_table, save_table
+from statframe.sources import SCHEMAS, read_table, save_table, table_file
+from statframe.streaming.jobs import stream_tokens
 
 
 def sentences(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,3 +28,9 @@ def sentence_pos_tags(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Sentence ids that are null or carried by more than one row."""
     return key_violations(sentences(spark, folder), "sentence_id")
+
+
+def sentence_tokens_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """The token table built incrementally from sentences read as a stream."""
+    source = table_file(folder, "sentences")
+    return stream_tokens(spark, source, SCHEMAS["sentences"], "sentence_id", "words", "sentence_tokens_stream")
