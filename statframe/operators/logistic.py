@@ -249,7 +249,7 @@ def fit_logistic(
                 stats = pass_stats(data, side).toPandas()
                 advanced = pd.concat(list(step_fn(iter([stats]))), ignore_index=True)
                 finished = state[state["done"].astype(bool)]
-                state = advanced if finished.empty else pd.concat([finished, advanced], ignore_index=True)
+                state = pd.DataFrame(finished.to_dict("records") + advanced.to_dict("records"), columns=state.columns)
             result = spark.createDataFrame(state, schema)
         else:
             ensure_checkpoint_dir(spark)

@@ -27,3 +27,16 @@ def assay_kmeanspp(spark: SparkSession, folder: str) -> DataFrame:
     """Two clusters by k-means++ (seed 0, at most 20 rounds, stop under 0.1% moved); saved."""
     result = kmeanspp(assays(spark, folder), "features", 2, DIM, key="sample_id", seed=0)
     return save_table(kmeans_result_frame(spark, result), "assay_kmeanspp")
+
+
+# Reference SQL (DuckDB dialect) for the per-batch mean vectors.
+ASSAY_VECTOR_MEAN_SQL = """
+SELECT batch,
+       [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4]), avg(features[5]),
+        avg(features[6]), avg(features[7]), avg(features[8]), avg(features[9]), avg(features[10]),
+        avg(features[11]), avg(features[12]), avg(features[13])] AS mean_vector,
+       count(*) AS num_vectors
+FROM assay_vectors
+WHERE features IS NOT NULL AND len(features) = 13 AND list_count(features) = 13
+GROUP BY batch
+"""

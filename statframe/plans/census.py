@@ -219,3 +219,41 @@ def census_earnings_ols_streaming(spark: SparkSession, folder: str) -> DataFrame
     """The earnings regression kept current over census records read as a stream."""
     source = table_file(folder, "census_records")
     return stream_linear_model(spark, source, SCHEMAS["census_records"], LABEL, FEATURES, "census_earnings_ols_stream")
+
+
+# Reference SQL (DuckDB dialect).  The coefficients solve the centred normal
+# equations by Cramer's rule, valid while the three features are not collinear.
+CENSUS_RECORD_COUNT_SQL = "SELECT count(*) AS num_rows FROM census_records"
+
+CENSUS_KEY_VIOLATIONS_SQL = """
+WITH per_row AS (SELECT *, count(*) AS copies FROM census_records GROUP BY ALL)
+SELECT record_id, sum(copies)::BIGINT AS num_rows, count(*)::BIGINT AS num_distinct
+FROM per_row
+GROUP BY record_id
+HAVING record_id IS NULL OR sum(copies) > 1
+"""
+
+CENSUS_EARNINGS_LM_COEFFICIENTS_SQL = """
+WITH r AS (
+  SELECT earns::DOUBLE AS y, hours::DOUBLE AS a, bachelor::DOUBLE AS b, married::DOUBLE AS c
+  FROM census_records
+  WHERE earns IS NOT NULL AND hours IS NOT NULL AND bachelor IS NOT NULL AND married IS NOT NULL
+), m AS (
+  SELECT avg(y) AS my, avg(a) AS ma, avg(b) AS mb, avg(c) AS mc,
+         var_pop(a) AS saa, covar_pop(a, b) AS sab, covar_pop(a, c) AS sac,
+         var_pop(b) AS sbb, covar_pop(b, c) AS sbc, var_pop(c) AS scc,
+         covar_pop(a, y) AS say, covar_pop(b, y) AS sby, covar_pop(c, y) AS scy
+  FROM r
+), d AS (
+  SELECT *,
+         saa * (sbb * scc - sbc * sbc) - sab * (sab * scc - sbc * sac) + sac * (sab * sbc - sbb * sac) AS det,
+         say * (sbb * scc - sbc * sbc) - sab * (sby * scc - sbc * scy) + sac * (sby * sbc - sbb * scy) AS da,
+         saa * (sby * scc - scy * sbc) - say * (sab * scc - sbc * sac) + sac * (sab * scy - sby * sac) AS db,
+         saa * (sbb * scy - sby * sbc) - sab * (sab * scy - sby * sac) + say * (sab * sbc - sbb * sac) AS dc
+  FROM m
+), b AS (SELECT my, ma, mb, mc, da / det AS ba, db / det AS bb, dc / det AS bc FROM d)
+SELECT 0 AS position, my - ba * ma - bb * mb - bc * mc AS coefficient FROM b
+UNION ALL SELECT 1, ba FROM b
+UNION ALL SELECT 2, bb FROM b
+UNION ALL SELECT 3, bc FROM b
+"""

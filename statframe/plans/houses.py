@@ -189,3 +189,71 @@ def house_price_elastic_net_by_bedroom(spark: SparkSession, folder: str) -> Data
     """Elastic net per bedroom count, each group standardised by its own moments."""
     model = price_elastic_net(spark, folder, ["bedroom"])
     return model.select("bedroom", "features_selected", "coef_nonzero", "intercept")
+
+
+# Reference SQL (DuckDB dialect).  The coefficients solve the centred normal
+# equations by Cramer's rule, valid while the three features are not collinear.
+HOUSE_TAX_BEDROOM_TOTAL_SQL = """
+SELECT (coalesce(sum(tax), 0) + coalesce(sum(bedroom), 0))::DOUBLE AS total FROM house_listings
+"""
+
+HOUSE_TAX_BEDROOM_TOTAL_BY_ZIP_SQL = """
+SELECT zip, (coalesce(sum(tax), 0) + coalesce(sum(bedroom), 0))::DOUBLE AS total FROM house_listings GROUP BY zip
+"""
+
+HOUSE_COORD_TEXT_PY_SQL = """
+SELECT listing_id, tax, size,
+       '(' || coalesce(tax::VARCHAR || '.0', 'None') || ', ' || coalesce(size::VARCHAR || '.0', 'None') || ')' AS coord_py
+FROM house_listings
+"""
+
+HOUSE_COORD_TEXT_R_SQL = """
+WITH p AS (
+  SELECT listing_id, tax, size,
+         CASE WHEN tax < 0 THEN '-' ELSE '' END AS sx, abs(tax)::VARCHAR AS dx,
+         CASE WHEN size < 0 THEN '-' ELSE '' END AS sy, abs(size)::VARCHAR AS dy
+  FROM house_listings
+), f AS (
+  SELECT *,
+         rtrim(dx, '0') AS mx, rtrim(dy, '0') AS my
+  FROM p
+), t AS (
+  SELECT *,
+         sx || left(mx, 1) || CASE WHEN length(mx) > 1 THEN '.' || substr(mx, 2) ELSE '' END
+            || 'e+' || lpad((length(dx) - 1)::VARCHAR, 2, '0') AS ex,
+         sy || left(my, 1) || CASE WHEN length(my) > 1 THEN '.' || substr(my, 2) ELSE '' END
+            || 'e+' || lpad((length(dy) - 1)::VARCHAR, 2, '0') AS ey
+  FROM f
+)
+SELECT listing_id, tax, size,
+       '(' || CASE WHEN tax IS NULL THEN 'NA' WHEN tax = 0 THEN '0'
+                   WHEN length(ex) < length(sx || dx) THEN ex ELSE sx || dx END
+       || ', ' || CASE WHEN size IS NULL THEN 'NA' WHEN size = 0 THEN '0'
+                   WHEN length(ey) < length(sy || dy) THEN ey ELSE sy || dy END || ')' AS coord_r
+FROM t
+"""
+
+HOUSE_PRICE_LM_COEFFICIENTS_SQL = """
+WITH r AS (
+  SELECT price::DOUBLE AS y, tax::DOUBLE AS a, bath::DOUBLE AS b, size::DOUBLE AS c
+  FROM house_listings
+  WHERE price IS NOT NULL AND tax IS NOT NULL AND bath IS NOT NULL AND size IS NOT NULL
+), m AS (
+  SELECT avg(y) AS my, avg(a) AS ma, avg(b) AS mb, avg(c) AS mc,
+         var_pop(a) AS saa, covar_pop(a, b) AS sab, covar_pop(a, c) AS sac,
+         var_pop(b) AS sbb, covar_pop(b, c) AS sbc, var_pop(c) AS scc,
+         covar_pop(a, y) AS say, covar_pop(b, y) AS sby, covar_pop(c, y) AS scy
+  FROM r
+), d AS (
+  SELECT *,
+         saa * (sbb * scc - sbc * sbc) - sab * (sab * scc - sbc * sac) + sac * (sab * sbc - sbb * sac) AS det,
+         say * (sbb * scc - sbc * sbc) - sab * (sby * scc - sbc * scy) + sac * (sby * sbc - sbb * scy) AS da,
+         saa * (sby * scc - scy * sbc) - say * (sab * scc - sbc * sac) + sac * (sab * scy - sby * sac) AS db,
+         saa * (sbb * scy - sby * sbc) - sab * (sab * scy - sby * sac) + say * (sab * sbc - sbb * sac) AS dc
+  FROM m
+), b AS (SELECT my, ma, mb, mc, da / det AS ba, db / det AS bb, dc / det AS bc FROM d)
+SELECT 0 AS position, my - ba * ma - bb * mb - bc * mc AS coefficient FROM b
+UNION ALL SELECT 1, ba FROM b
+UNION ALL SELECT 2, bb FROM b
+UNION ALL SELECT 3, bc FROM b
+"""

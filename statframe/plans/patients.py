@@ -125,3 +125,13 @@ def random_vector(spark: SparkSession, folder: str) -> DataFrame:
     n = patients(spark, folder).count()
     vec = spark.range(1, n + 1).toDF("row_id").withColumn("random", keyed_uniform(0, F.col("row_id"), salt="vector"))
     return save_table(vec, "random_vector")
+
+
+# Reference SQL (DuckDB dialect) for the key check.
+PATIENT_KEY_VIOLATIONS_SQL = """
+WITH per_row AS (SELECT *, count(*) AS copies FROM heart_patients GROUP BY ALL)
+SELECT patient_id, sum(copies)::BIGINT AS num_rows, count(*)::BIGINT AS num_distinct
+FROM per_row
+GROUP BY patient_id
+HAVING patient_id IS NULL OR sum(copies) > 1
+"""

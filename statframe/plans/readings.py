@@ -38,3 +38,37 @@ def reading_squared_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Squared Euclidean distance between the two series as a double."""
     rows = readings(spark, folder)
     return rows.select("pair_id", A.squared_distance("series_a", "series_b").alias("sq_dist"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+READING_ARRAY_STATS_SQL = """
+SELECT pair_id,
+       list_aggregate(series_a, 'min') AS min_a,
+       list_aggregate(series_a, 'max') AS max_a,
+       list_aggregate(series_a, 'avg')::DOUBLE AS mean_a,
+       list_aggregate(series_a, 'stddev_samp')::DOUBLE AS stddev_a,
+       list_aggregate(series_b, 'min') AS min_b,
+       list_aggregate(series_b, 'max') AS max_b,
+       list_aggregate(series_b, 'avg')::DOUBLE AS mean_b,
+       list_aggregate(series_b, 'stddev_samp')::DOUBLE AS stddev_b
+FROM reading_pairs
+"""
+
+READING_ARRAY_ADD_SUB_SQL = """
+SELECT pair_id,
+       CASE WHEN len(series_a) = len(series_b)
+            THEN list_transform(generate_series(1, len(series_a)), lambda i: series_a[i]::BIGINT + series_b[i]::BIGINT) END AS sum_ab,
+       CASE WHEN len(series_a) = len(series_b)
+            THEN list_transform(generate_series(1, len(series_a)), lambda i: series_a[i]::BIGINT - series_b[i]::BIGINT) END AS diff_ab
+FROM reading_pairs
+"""
+
+READING_SQUARED_DISTANCE_SQL = """
+SELECT pair_id,
+       CASE WHEN len(series_a) = len(series_b)
+             AND list_count(series_a) = len(series_a) AND list_count(series_b) = len(series_b)
+            THEN coalesce(list_sum(list_transform(generate_series(1, len(series_a)),
+                          lambda i: (series_a[i]::DOUBLE - series_b[i]::DOUBLE) * (series_a[i]::DOUBLE - series_b[i]::DOUBLE))), 0.0)
+       END AS sq_dist
+FROM reading_pairs
+"""

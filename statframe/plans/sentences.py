@@ -34,3 +34,22 @@ def sentence_tokens_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """The token table built incrementally from sentences read as a stream."""
     source = table_file(folder, "sentences")
     return stream_tokens(spark, source, SCHEMAS["sentences"], "sentence_id", "words", "sentence_tokens_stream")
+
+
+# Reference SQL (DuckDB dialect): the word table and the key check.
+SENTENCE_TOKENS_SQL = r"""
+WITH w AS (
+  SELECT sentence_id, regexp_extract_all(words, '[\pL\pM\p{Nd}]+(?:[''’][\pL\pM\p{Nd}]+)*') AS ws
+  FROM sentences
+)
+SELECT sentence_id, (generate_subscripts(ws, 1) - 1)::INTEGER AS position, unnest(ws) AS word
+FROM w
+"""
+
+SENTENCE_KEY_VIOLATIONS_SQL = """
+WITH per_row AS (SELECT *, count(*) AS copies FROM sentences GROUP BY ALL)
+SELECT sentence_id, sum(copies)::BIGINT AS num_rows, count(*)::BIGINT AS num_distinct
+FROM per_row
+GROUP BY sentence_id
+HAVING sentence_id IS NULL OR sum(copies) > 1
+"""
