@@ -39,9 +39,12 @@ def _nearest_sql(col: str, centres: Sequence[Sequence[float]]) -> tuple[str, str
     return f"array_position({arr}, array_min({arr})) - 1", f"array_min({arr})"
 
 
-def _seed(vecs: DataFrame, col: str, key: str, k: int, seed: int) -> list[list[float]]:
-    first = vecs.agg(F.min_by(col, keyed_uniform(seed, F.col(key), salt="kmeans-0")).alias("c")).first()["c"]
-    centres = [list(first)]
+def _seed(vecs: DataFrame, col: str, key: str, k: int, seed: int) -> tuple[int, list[list[float]]]:
+    """(number of vectors, k seeds); the count rides on the first seeding pass."""
+    head = vecs.agg(F.count(F.lit(1)).alias("n"), F.min_by(col, keyed_uniform(seed, F.col(key), salt="kmeans-0")).alias("c")).first()
+    if head["n"] == 0:
+        return 0, []
+    centres = [list(head["c"])]
     for j in range(1, k):
         _, d2 = _nearest_sql(col, centres)
         u = keyed_uniform(seed, F.col(key), salt=f"kmeans-{j}")
@@ -50,7 +53,7 @@ def _seed(vecs: DataFrame, col: str, key: str, k: int, seed: int) -> list[list[f
         row = scored.agg(F.min_by(col, race).alias("far"), F.min_by(col, F.col("u")).alias("any")).first()
         pick = row["far"] if row["far"] is not None else row["any"]
         centres.append(list(pick))
-    return centres
+    return int(head["n"]), centres
 
 
 def kmeanspp(
@@ -78,10 +81,9 @@ def kmeanspp(
     src = df if key else df.withColumn("__key", F.xxhash64(col))
     vecs = src.where(complete_vector(col, dim)).select(key_col, col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total = vecs.count()
+        total, current = _seed(vecs, col, key_col, k, seed)
         if total == 0:
             return {"centroids": [], "objective": None, "frac_reassigned": None, "num_iterations": 0}
-        current = _seed(vecs, col, key_col, k, seed)
         previous = None
         rounds = 0
         while True:

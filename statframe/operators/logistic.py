@@ -49,27 +49,41 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], coef: str | None,
-          step: str | None, usable: bool, extra_aggs: Sequence[str] = ()) -> DataFrame:
+def _sql_terms(value, k: int) -> list[str] | None:
+    """SQL for elements 0..k-1 of an array column name, or of a list of literals."""
+    if value is None:
+        return None
+    if isinstance(value, str):
+        return [f"get({value}, {j})" for j in range(k)]
+    return [f"({float(v)!r}D)" for v in value]
+
+
+def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], coef,
+          step, usable: bool, extra_aggs: Sequence[str] = (), step_norm=None) -> DataFrame:
     """Aggregate one Newton pass per group: gradient, Hessian, log-likelihood, counts.
 
-    ``coef`` and ``step`` name array columns holding the current coefficients
-    and the last step (``coef`` None means all zero).  The per-row score,
+    ``coef`` and ``step`` are the current coefficients and the last step:
+    names of array columns (per-group state joined to the rows) or lists of
+    numbers (a single model); ``coef`` None means all zero.  ``step_norm``
+    is the step's Euclidean norm, a column name or a number.  The per-row score,
     probability and weight are projected once per row, then summed; the
     expressions are written as SQL text so that building a pass costs a few
     calls into the JVM, not thousands.
     """
     k = len(features) + 1
     xs = ["1.0D"] + [f"CAST({_q(f)} AS DOUBLE)" for f in features]
-    eta = " + ".join(f"get({coef}, {j}) * {x}" for j, x in enumerate(xs)) if coef else "0.0D"
+    coef_terms = _sql_terms(coef, k)
+    step_terms = _sql_terms(step, k)
+    eta = " + ".join(f"{c} * {x}" for c, x in zip(coef_terms, xs)) if coef_terms else "0.0D"
     carried = [c for c in frame.columns if c in ("coef", "steps", "ll_prev", "rows_total")]
     row_exprs = [*[_q(c) for c in keys], *carried, f"{eta} AS __eta", f"CAST({_q(label)} AS DOUBLE) AS __y"]
     row_exprs += [f"{x} AS __x{j}" for j, x in enumerate(xs) if j > 0]
     if usable:
         present = " AND ".join(f"{_q(c)} IS NOT NULL" for c in [label, *features])
         row_exprs.append(f"({present}) AS __use")
-    if step:
-        row_exprs.append(f"{step} AS __d")
+    if step_terms:
+        row_exprs += [f"{t} AS __d{j}" for j, t in enumerate(step_terms)]
+        row_exprs.append(f"{step_norm if isinstance(step_norm, str) else repr(float(step_norm)) + 'D'} AS __dn")
     rows = frame.selectExpr(*row_exprs).selectExpr(
         "*",
         "exp(-abs(__eta)) AS __e",
@@ -87,10 +101,10 @@ def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[
     aggs = [*extra_aggs, f"count({g('1')}) AS n", f"sum({g('__ll')}) AS ll"]
     aggs += [f"sum({g(f'(__y - __p) * {x[j]}')}) AS g{j}" for j in range(k)]
     aggs += [f"sum({g(f'__w * {x[i]} * {x[j]}')}) AS h{i}_{j}" for i in range(k) for j in range(i, k)]
-    if step:
-        xd = " + ".join(f"get(__d, {j}) * {x[j]}" for j in range(k))
+    if step_terms:
+        xd = " + ".join(f"__d{j} * {x[j]}" for j in range(k))
         xnorm = "sqrt(" + " + ".join(f"{x[j]} * {x[j]}" for j in range(k)) + ")"
-        dnorm = "sqrt(aggregate(__d, 0.0D, (acc, v) -> acc + v * v))"
+        dnorm = "__dn"
         margin = f"(2.0D * __y - 1.0D) * ({xd})"
         band = f"{_SEP_TOL!r}D * {xnorm} * {dnorm}"
         aggs += [f"count_if({margin} < -({band})) AS viol", f"count_if({margin} > {band}) AS agree"]
@@ -227,13 +241,23 @@ def fit_logistic(
     side_schema = T.StructType(
         [T.StructField(f"__k_{f.name}", f.dataType, True) for f in key_fields]
         + [next(f for f in STATE_FIELDS if f.name == c) for c in carried]
+        + [T.StructField("step_norm", T.DoubleType())]
     )
 
     def pass_stats(data: DataFrame, side: DataFrame) -> DataFrame:
         cond = reduce(lambda a, b: a & b, [data[c].eqNullSafe(side[f"__k_{c}"]) for c in keys])
-        joined = data.join(side, cond, "inner")
+        joined = data.join(side, cond, "inner").withColumnRenamed("last_step", "__last")
         firsts = [f"first({c}) AS {c}" for c in carried if c != "last_step"]
-        return _pass(joined.withColumnRenamed("last_step", "__last"), keys, label, features, "coef", "__last", False, firsts)
+        return _pass(joined, keys, label, features, "coef", "__last", False, firsts, step_norm="step_norm")
+
+    def literal_stats(data: DataFrame, row: dict) -> pd.DataFrame:
+        step = row["last_step"]
+        norm = float(np.sqrt(np.dot(step, step)))
+        stats = _pass(data, keys, label, features, row["coef"], step, False, step_norm=norm).toPandas()
+        for c in carried:
+            if c != "last_step":
+                stats[c] = [row[c]] * len(stats)
+        return stats
 
     data = base.where(usable).select(*keys, *names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -244,9 +268,13 @@ def fit_logistic(
                 active = state[~state["done"].astype(bool)]
                 if active.empty:
                     break
-                side_pdf = active[keys + carried].rename(columns={c: f"__k_{c}" for c in keys})
-                side = F.broadcast(spark.createDataFrame(side_pdf, side_schema))
-                stats = pass_stats(data, side).toPandas()
+                if not groups:
+                    stats = literal_stats(data, active.iloc[0].to_dict())
+                else:
+                    side_pdf = active[keys + carried].rename(columns={c: f"__k_{c}" for c in keys})
+                    side_pdf["step_norm"] = [float(np.sqrt(np.dot(d, d))) for d in side_pdf["last_step"]]
+                    side = F.broadcast(spark.createDataFrame(side_pdf, side_schema))
+                    stats = pass_stats(data, side).toPandas()
                 advanced = pd.concat(list(step_fn(iter([stats]))), ignore_index=True)
                 finished = state[state["done"].astype(bool)]
                 state = pd.DataFrame(finished.to_dict("records") + advanced.to_dict("records"), columns=state.columns)
@@ -259,7 +287,8 @@ def fit_logistic(
                 n_active = active.count()
                 if n_active == 0:
                     break
-                side = active.select(*[F.col(c).alias(f"__k_{c}") for c in keys], *carried)
+                norm = F.sqrt(F.aggregate("last_step", F.lit(0.0), lambda acc, v: acc + v * v))
+                side = active.select(*[F.col(c).alias(f"__k_{c}") for c in keys], *carried, norm.alias("step_norm"))
                 side = F.broadcast(side) if n_active <= BROADCAST_ROWS else side
                 advanced = pass_stats(data, side).mapInPandas(step_fn, schema)
                 result = result.where(F.col("done")).unionByName(advanced).checkpoint(eager=True)
