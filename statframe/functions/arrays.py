@@ -46,17 +46,34 @@ def array_mean(arr) -> Column:
     return F.when(F.size(vals) > 0, total / F.size(vals))
 
 
-def array_stddev(arr) -> Column:
-    """Sample standard deviation (divisor n - 1) of the non-null elements.
+def array_moments(arr) -> Column:
+    """struct(n, total, mean, m2) of the non-null elements in one pass.
 
-    Two passes over the elements (mean, then squared deviations) keep the
-    result accurate when values are large and close together.
+    ``total`` is the plain sum (so ``total / n`` is the exact mean of integer
+    elements); ``mean`` and ``m2`` (the sum of squared deviations) follow
+    Welford's running update, which stays accurate when values are large and
+    close together.
     """
-    vals = non_null_elements(arr)
-    n = F.size(vals)
-    mean = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x.cast("double")) / n
-    ss = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x.cast("double") - mean) * (x.cast("double") - mean))
-    return F.when(n > 1, F.sqrt(ss / (n - 1)))
+    start = F.struct(
+        F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("total"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2")
+    )
+
+    def step(acc, x):
+        n1 = acc["n"] + F.lit(1)
+        xd = x.cast("double")
+        delta = xd - acc["mean"]
+        mean1 = acc["mean"] + delta / n1
+        return F.struct(
+            n1.alias("n"), (acc["total"] + xd).alias("total"), mean1.alias("mean"), (acc["m2"] + delta * (xd - mean1)).alias("m2")
+        )
+
+    return F.aggregate(non_null_elements(arr), start, step)
+
+
+def array_stddev(arr) -> Column:
+    """Sample standard deviation (divisor n - 1) of the non-null elements; null below two."""
+    m = array_moments(arr)
+    return F.when(m["n"] > 1, F.sqrt(m["m2"] / (m["n"] - F.lit(1))))
 
 
 def _same_length(a, b) -> Column:

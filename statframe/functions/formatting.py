@@ -1,4 +1,4 @@
-"""Number-to-text formatting of coordinate pairs, as Spark expressions.
+"""Number-to-text formatting of coordinate pairs.
 
 Two print styles for a pair of numbers ``(x, y)``:
 
@@ -9,55 +9,83 @@ Two print styles for a pair of numbers ``(x, y)``:
   point (``590.0``); magnitudes of 1e16 or more use exponent form
   (``1e+16``); a missing value prints ``None``.
 
-Both work on whole-valued doubles exactly (the coordinates here are integer
-measures); other doubles fall back to Spark's shortest round-trip text.
+Both are exact for whole-valued doubles below 1e18 (the coordinates here are
+integer measures); other doubles fall back to Spark's shortest round-trip
+text.  ``with_coord_text`` builds the text in staged projections so every
+intermediate (digit string, trimmed mantissa) is computed once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _is_whole(x: Column) -> Column:
-    return (x == F.floor(x)) & (F.abs(x) < F.lit(1e18))
+def _parts(src: str, tag: str) -> list[str]:
+    v = f"CAST({_q(src)} AS DOUBLE)"
+    return [
+        f"{v} AS __v{tag}",
+        f"({v} = floor({v}) AND abs({v}) < 1e18D) AS __w{tag}",
+        f"CASE WHEN {v} < 0 THEN '-' ELSE '' END AS __s{tag}",
+        f"CAST(abs(CAST(CASE WHEN {v} = floor({v}) AND abs({v}) < 1e18D THEN {v} END AS BIGINT)) AS STRING) AS __d{tag}",
+    ]
 
 
-def _sci(digits: Column, sign: Column, min_exp_digits: int = 2) -> Column:
-    """Scientific text of a positive integer given as a digit string."""
-    mant = F.regexp_replace(digits, "0+$", "")
-    lead = F.substring(mant, 1, 1)
-    rest = F.substring(mant, 2, 1 << 20)
-    exp = F.length(digits) - 1
-    body = F.when(F.length(rest) > 0, F.concat(lead, F.lit("."), rest)).otherwise(lead)
-    return F.concat(sign, body, F.lit("e+"), F.lpad(exp.cast("string"), min_exp_digits, "0"))
+def _mantissa(tag: str) -> list[str]:
+    return [f"regexp_replace(__d{tag}, '0+$', '') AS __m{tag}"]
 
 
-def r_number(x) -> Column:
-    v = _col(x).cast("double")
-    whole = v.cast("decimal(20,0)").cast("string")
-    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(whole, "^-", "")
-    sci = _sci(digits, sign)
-    fixed = F.concat(sign, digits)
-    whole_text = F.when(v == 0, F.lit("0")).when(F.length(sci) < F.length(fixed), sci).otherwise(fixed)
-    return F.when(v.isNull(), F.lit("NA")).when(_is_whole(v), whole_text).otherwise(v.cast("string"))
+def _sci(tag: str) -> str:
+    m, d, s = f"__m{tag}", f"__d{tag}", f"__s{tag}"
+    body = f"CASE WHEN length({m}) > 1 THEN concat(substring({m}, 1, 1), '.', substring({m}, 2)) ELSE {m} END"
+    return f"concat({s}, {body}, 'e+', lpad(CAST(length({d}) - 1 AS STRING), 2, '0'))"
 
 
-def py_number(x) -> Column:
-    v = _col(x).cast("double")
-    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.abs(v).cast("decimal(20,0)").cast("string"), "^-", "")
-    small = F.concat(sign, digits, F.lit(".0"))
-    big = _sci(digits, sign)
-    whole_text = F.when(F.abs(v) >= F.lit(1e16), big).otherwise(small)
-    return F.when(v.isNull(), F.lit("None")).when(_is_whole(v), whole_text).otherwise(v.cast("string"))
+def _text(tag: str, style: str) -> str:
+    v, w, s, d = f"__v{tag}", f"__w{tag}", f"__s{tag}", f"__d{tag}"
+    if style == "r":
+        whole = (
+            f"CASE WHEN {v} = 0 THEN '0' WHEN length({_sci(tag)}) < length({s}) + length({d}) "
+            f"THEN {_sci(tag)} ELSE concat({s}, {d}) END"
+        )
+        missing = "'NA'"
+    else:
+        whole = f"CASE WHEN abs({v}) >= 1e16D THEN {_sci(tag)} ELSE concat({s}, {d}, '.0') END"
+        missing = "'None'"
+    return f"CASE WHEN {v} IS NULL THEN {missing} WHEN {w} THEN {whole} ELSE CAST({v} AS STRING) END"
+
+
+def with_coord_text(df: DataFrame, x: str, y: str, style: str, name: str) -> DataFrame:
+    """Add column ``name`` = '(x, y)' printed in ``style`` ('r' or 'py')."""
+    cols = [_q(c) for c in df.columns]
+    staged = df.selectExpr(*cols, *_parts(x, "x"), *_parts(y, "y"))
+    staged = staged.selectExpr("*", *_mantissa("x"), *_mantissa("y"))
+    text = f"concat('(', {_text('x', style)}, ', ', {_text('y', style)}, ')') AS {_q(name)}"
+    return staged.selectExpr(*cols, text)
 
 
 def coord_text(x, y, style: str) -> Column:
-    fmt = r_number if style == "r" else py_number
-    return F.concat(F.lit("("), fmt(x), F.lit(", "), fmt(y), F.lit(")"))
+    """The same text as one column expression, for use inside other projections."""
+    xs = (F.col(x) if isinstance(x, str) else x).cast("double")
+    ys = (F.col(y) if isinstance(y, str) else y).cast("double")
+    return F.concat(F.lit("("), _one(xs, style), F.lit(", "), _one(ys, style), F.lit(")"))
+
+
+def _one(v: Column, style: str) -> Column:
+    whole = (v == F.floor(v)) & (F.abs(v) < F.lit(1e18))
+    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
+    digits = F.abs(F.when(whole, v).cast("long")).cast("string")
+    mant = F.regexp_replace(digits, "0+$", "")
+    body = F.when(F.length(mant) > 1, F.concat(F.substring(mant, 1, 1), F.lit("."), F.substring(mant, 2, 1 << 20))).otherwise(mant)
+    sci = F.concat(sign, body, F.lit("e+"), F.lpad((F.length(digits) - 1).cast("string"), 2, "0"))
+    if style == "r":
+        text = F.when(v == 0, F.lit("0")).when(F.length(sci) < F.length(sign) + F.length(digits), sci).otherwise(F.concat(sign, digits))
+        missing = "NA"
+    else:
+        text = F.when(F.abs(v) >= F.lit(1e16), sci).otherwise(F.concat(sign, digits, F.lit(".0")))
+        missing = "None"
+    return F.when(v.isNull(), F.lit(missing)).when(whole, text).otherwise(v.cast("string"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -56,20 +57,28 @@ def pos_tag(tokens: DataFrame, word_col: str = "word", position_col: str = "posi
     Closed-class words are looked up in a fixed map; other words are tagged
     by shape: numbers CD, capitalised words after the first position NNP,
     then suffixes (-ly RB, -ing VBG, -ed VBD, adjective endings JJ, plural -s
-    NNS), else NN.  The lexicon is a literal map inside the projection, so
-    tagging adds no join and no shuffle.
+    NNS), else NN.  The lexicon is a literal map inside the projection and
+    the shape rules are plain string tests, so tagging adds no join, no
+    shuffle and one regular expression per word.
     """
     w = F.col(word_col)
     low = F.lower(w)
+    first = F.substring(w, 1, 1)
     known = F.try_element_at(_lexicon_map(), low)
+    n = F.length(low)
+
+    def ends(suffix: str, min_len: int) -> Column:
+        return low.endswith(suffix) & (n >= F.lit(min_len))
+
+    adjective = reduce(lambda a, b: a | b, [ends(x, len(x) + 2) for x in ("able", "ible", "ful", "ous", "ive", "less", "ical", "ish")])
     shape = (
         F.when(w.rlike(r"^\p{Nd}+(['’]\p{Nd}+)*$"), F.lit("CD"))
-        .when((F.col(position_col) > 0) & w.rlike(r"^\p{Lu}"), F.lit("NNP"))
-        .when(low.rlike(r"\p{L}{2,}ly$"), F.lit("RB"))
-        .when(low.rlike(r"\p{L}{2,}ing$"), F.lit("VBG"))
-        .when(low.rlike(r"\p{L}{2,}ed$"), F.lit("VBD"))
-        .when(low.rlike(r"\p{L}{2,}(able|ible|ful|ous|ive|less|ical|ish)$"), F.lit("JJ"))
-        .when(low.rlike(r"\p{L}{2,}[^s']s$"), F.lit("NNS"))
+        .when((F.col(position_col) > 0) & (first != F.lower(first)), F.lit("NNP"))
+        .when(ends("ly", 4), F.lit("RB"))
+        .when(ends("ing", 5), F.lit("VBG"))
+        .when(ends("ed", 4), F.lit("VBD"))
+        .when(adjective, F.lit("JJ"))
+        .when(ends("s", 3) & ~low.endswith("ss") & ~low.endswith("'s") & ~low.endswith("’s"), F.lit("NNS"))
         .otherwise(F.lit("NN"))
     )
     return tokens.withColumn("pos", F.coalesce(known, shape))

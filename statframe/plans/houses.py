@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.formatting import coord_text
+from statframe.functions.formatting import with_coord_text
 from statframe.operators.elastic_net import elastic_net_report, fit_elastic_net
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import fit_ols, linear_score_from, summary_row, term_report
@@ -111,14 +111,14 @@ BAG_COLUMNS = ["listing_id", "tax", "bath", "size", "price"]
 
 def house_coord_text_r(spark: SparkSession, folder: str) -> DataFrame:
     """'(tax, size)' per listing, whole numbers without a decimal point, NA for missing."""
-    rows = listings(spark, folder)
-    return rows.select("listing_id", "tax", "size", coord_text("tax", "size", "r").alias("coord_r"))
+    rows = listings(spark, folder).select("listing_id", "tax", "size")
+    return with_coord_text(rows, "tax", "size", "r", "coord_r")
 
 
 def house_coord_text_py(spark: SparkSession, folder: str) -> DataFrame:
     """'(tax, size)' per listing printed as decimals ('590.0'), None for missing."""
-    rows = listings(spark, folder)
-    return rows.select("listing_id", "tax", "size", coord_text("tax", "size", "py").alias("coord_py"))
+    rows = listings(spark, folder).select("listing_id", "tax", "size")
+    return with_coord_text(rows, "tax", "size", "py", "coord_py")
 
 
 def _tax_bedroom_total() -> F.Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statframe.functions import arrays as A
 from statframe.sources import read_table
@@ -13,17 +14,28 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_array_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Min, max, mean and sample standard deviation of each series (null elements skipped)."""
-    rows = readings(spark, folder)
+    """Min, max, mean and sample standard deviation of each series (null elements skipped).
+
+    The non-null elements are selected once per series, then min and max
+    come from array_min / array_max and mean and deviation from one
+    running-moment pass.
+    """
+    rows = readings(spark, folder).select(
+        "pair_id", A.non_null_elements("series_a").alias("__a"), A.non_null_elements("series_b").alias("__b")
+    )
+    staged = rows.select(
+        "pair_id", "__a", "__b", A.array_moments("__a").alias("__ma"), A.array_moments("__b").alias("__mb")
+    )
     cols = []
-    for series, tag in (("series_a", "a"), ("series_b", "b")):
+    for tag in ("a", "b"):
+        arr, mom = F.col(f"__{tag}"), F.col(f"__m{tag}")
         cols += [
-            A.array_min(series).alias(f"min_{tag}"),
-            A.array_max(series).alias(f"max_{tag}"),
-            A.array_mean(series).alias(f"mean_{tag}"),
-            A.array_stddev(series).alias(f"stddev_{tag}"),
+            F.array_min(arr).alias(f"min_{tag}"),
+            F.array_max(arr).alias(f"max_{tag}"),
+            F.when(mom["n"] > 0, mom["total"] / mom["n"]).alias(f"mean_{tag}"),
+            F.when(mom["n"] > 1, F.sqrt(mom["m2"] / (mom["n"] - F.lit(1)))).alias(f"stddev_{tag}"),
         ]
-    return rows.select("pair_id", *cols)
+    return staged.select("pair_id", *cols)
 
 
 def reading_array_add_sub(spark: SparkSession, folder: str) -> DataFrame:
