@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statframe.operators.bagging import bagged_ols
 from statframe.operators.elastic_net import fit_elastic_net
 from statframe.operators.indexing import dense_row_index, round_robin_groups
 from statframe.operators.keys import key_violations
@@ -24,7 +25,7 @@ from statframe.operators.linear import (
     summary_row,
     term_report,
 )
-from statframe.operators.sampling import bootstrap_bags, draw_indices
+from statframe.operators.sampling import draw_indices
 from statframe.operators.splitting import split_seeded
 from statframe.sources import SCHEMAS, read_table, save_table, table_file
 from statframe.streaming.jobs import stream_linear_model
@@ -198,15 +199,7 @@ def census_bagged_ols(spark: SparkSession, folder: str) -> DataFrame:
     usable records; the 500 fits are one grouped aggregation.  Per term the
     mean and sample standard deviation of the coefficient over bags follow.
     """
-    usable = census(spark, folder).select(LABEL, *FEATURES).dropna()
-    bags = bootstrap_bags(usable, BAGS, BAG_SIZE, seed=0)
-    fits = fit_ols(bags, LABEL, FEATURES, ["groupnum"])
-    names = F.array(*[F.lit(n) for n in TERMS])
-    per_term = fits.select(F.posexplode("coef").alias("pos", "c"))
-    summary = per_term.groupBy("pos").agg(
-        F.avg("c").alias("mean_coef"), F.stddev_samp("c").alias("sd_coef"), F.count(F.lit(1)).cast("int").alias("num_bags")
-    )
-    return summary.select(F.get(names, F.col("pos")).alias("attribute"), "mean_coef", "sd_coef", "num_bags")
+    return bagged_ols(census(spark, folder), LABEL, FEATURES, TERMS, bags=BAGS, bag_size=BAG_SIZE, seed=0)
 
 
 def census_earnings_elastic_net(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.formatting import with_coord_text
+from statframe.operators.bagging import bagged_ols
 from statframe.operators.elastic_net import elastic_net_report, fit_elastic_net
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import fit_ols, linear_score_from, summary_row, term_report
@@ -257,3 +258,8 @@ UNION ALL SELECT 1, ba FROM b
 UNION ALL SELECT 2, bb FROM b
 UNION ALL SELECT 3, bc FROM b
 """
+
+
+def house_price_bagged_ols(spark: SparkSession, folder: str) -> DataFrame:
+    """The price regression fitted on 500 bootstrap bags of 750 usable listings, summarised per term."""
+    return bagged_ols(listings(spark, folder), LABEL, FEATURES, TERMS, bags=BAGS, bag_size=BAG_SIZE, seed=0)
