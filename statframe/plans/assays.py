@@ -29,7 +29,7 @@ def assay_kmeanspp(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(kmeans_result_frame(spark, result), "assay_kmeanspp")
 
 
-# Reference SQL (DuckDB dialect) for the per-batch mean vectors.
+# Expected-result SQL (DuckDB dialect) for the per-batch mean vectors.
 ASSAY_VECTOR_MEAN_SQL = """
 SELECT batch,
        [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4]), avg(features[5]),

@@ -214,7 +214,7 @@ def census_earnings_ols_streaming(spark: SparkSession, folder: str) -> DataFrame
     return stream_linear_model(spark, source, SCHEMAS["census_records"], LABEL, FEATURES, "census_earnings_ols_stream")
 
 
-# Reference SQL (DuckDB dialect).  The coefficients solve the centred normal
+# Expected-result SQL (DuckDB dialect).  The coefficients solve the centred normal
 # equations by Cramer's rule, valid while the three features are not collinear.
 CENSUS_RECORD_COUNT_SQL = "SELECT count(*) AS num_rows FROM census_records"
 

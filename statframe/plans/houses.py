@@ -192,7 +192,7 @@ def house_price_elastic_net_by_bedroom(spark: SparkSession, folder: str) -> Data
     return model.select("bedroom", "features_selected", "coef_nonzero", "intercept")
 
 
-# Reference SQL (DuckDB dialect).  The coefficients solve the centred normal
+# Expected-result SQL (DuckDB dialect).  The coefficients solve the centred normal
 # equations by Cramer's rule, valid while the three features are not collinear.
 HOUSE_TAX_BEDROOM_TOTAL_SQL = """
 SELECT (coalesce(sum(tax), 0) + coalesce(sum(bedroom), 0))::DOUBLE AS total FROM house_listings

@@ -127,7 +127,7 @@ def random_vector(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(vec, "random_vector")
 
 
-# Reference SQL (DuckDB dialect) for the key check.
+# Expected-result SQL (DuckDB dialect) for the key check.
 PATIENT_KEY_VIOLATIONS_SQL = """
 WITH per_row AS (SELECT *, count(*) AS copies FROM heart_patients GROUP BY ALL)
 SELECT patient_id, sum(copies)::BIGINT AS num_rows, count(*)::BIGINT AS num_distinct

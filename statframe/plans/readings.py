@@ -52,7 +52,7 @@ def reading_squared_distance(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("pair_id", A.squared_distance("series_a", "series_b").alias("sq_dist"))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return.
 READING_ARRAY_STATS_SQL = """
 SELECT pair_id,
        list_aggregate(series_a, 'min') AS min_a,

@@ -36,7 +36,7 @@ def sentence_tokens_streaming(spark: SparkSession, folder: str) -> DataFrame:
     return stream_tokens(spark, source, SCHEMAS["sentences"], "sentence_id", "words", "sentence_tokens_stream")
 
 
-# Reference SQL (DuckDB dialect): the word table and the key check.
+# Expected-result SQL (DuckDB dialect): the word table and the key check.
 SENTENCE_TOKENS_SQL = r"""
 WITH w AS (
   SELECT sentence_id, regexp_extract_all(words, '[\pL\pM\p{Nd}]+(?:[''’][\pL\pM\p{Nd}]+)*') AS ws

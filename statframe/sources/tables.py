@@ -3,7 +3,7 @@
 Each raw table is a Parquet dataset ``<folder>/<name>.parquet``.  Reading with
 the declared schema (instead of inferring it) keeps types fixed, lets Spark
 prune columns and push filters into the scan, and fails loudly when a file
-drifts from its contract.
+drifts from its declared schema.
 """
 
 from __future__ import annotations

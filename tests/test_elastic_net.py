@@ -6,7 +6,7 @@ from statframe.operators.linear import design_moments, moments_of
 from tests.fixtures import HOUSES, HOUSES_SCHEMA, frame
 
 
-def test_houses_reference_values(spark):
+def test_houses_known_values(spark):
     m = fit_elastic_net(frame(spark, HOUSES, HOUSES_SCHEMA), "price", ["tax", "bath", "size"], alpha=0.5, lam=0.1).first()
     assert m.features_selected == ["tax", "bath", "size"]
     assert m.coef_nonzero == pytest.approx([27.694563, 11509.010, 49.094551], rel=1e-5)

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same Parquet files."""
+"""Jobs compared with their expected-result SQL, run by DuckDB over the same Parquet files."""
 
 import math
 
@@ -45,7 +45,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder_name, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder_name, job, sql):
     folder = data_dir / folder_name
     if not folder.exists():
         pytest.skip(f"{folder} not present")

@@ -6,7 +6,7 @@ from statframe.operators.logistic import fit_logistic, logistic_predict
 from tests.fixtures import PATIENTS, PATIENTS_SCHEMA, frame
 
 
-def test_patients_reference_values(spark):
+def test_patients_known_values(spark):
     m = fit_logistic(frame(spark, PATIENTS, PATIENTS_SCHEMA), "second_attack", ["treatment", "trait_anxiety"]).first()
     assert m.coef == pytest.approx([-6.363470, -1.024106, 0.1190449], rel=1e-5)
     assert m.std_err == pytest.approx([3.213905, 1.171080, 0.0549792], rel=1e-5)
