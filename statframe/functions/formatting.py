@@ -11,8 +11,7 @@ Two print styles for a pair of numbers ``(x, y)``:
 
 Both are exact for whole-valued doubles below 1e18 (the coordinates here are
 integer measures); other doubles fall back to Spark's shortest round-trip
-text.  ``with_coord_text`` builds the text in staged projections so every
-intermediate (digit string, trimmed mantissa) is computed once per row.
+text.  The text is one SQL expression, so it runs as generated JVM code.
 """
 
 from __future__ import annotations
@@ -20,72 +19,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _parts(src: str, tag: str) -> list[str]:
-    v = f"CAST({_q(src)} AS DOUBLE)"
-    return [
-        f"{v} AS __v{tag}",
-        f"({v} = floor({v}) AND abs({v}) < 1e18D) AS __w{tag}",
-        f"CASE WHEN {v} < 0 THEN '-' ELSE '' END AS __s{tag}",
-        f"CAST(abs(CAST(CASE WHEN {v} = floor({v}) AND abs({v}) < 1e18D THEN {v} END AS BIGINT)) AS STRING) AS __d{tag}",
-    ]
+STYLES = ("r", "py")
 
 
-def _mantissa(tag: str) -> list[str]:
-    return [f"regexp_replace(__d{tag}, '0+$', '') AS __m{tag}"]
-
-
-def _sci(tag: str) -> str:
-    m, d, s = f"__m{tag}", f"__d{tag}", f"__s{tag}"
-    body = f"CASE WHEN length({m}) > 1 THEN concat(substring({m}, 1, 1), '.', substring({m}, 2)) ELSE {m} END"
-    return f"concat({s}, {body}, 'e+', lpad(CAST(length({d}) - 1 AS STRING), 2, '0'))"
-
-
-def _text(tag: str, style: str) -> str:
-    v, w, s, d = f"__v{tag}", f"__w{tag}", f"__s{tag}", f"__d{tag}"
+def number_text_sql(v: str, style: str) -> str:
+    """SQL text of the double-valued SQL expression ``v`` printed in ``style``."""
+    if style not in STYLES:
+        raise ValueError(f"style must be one of {STYLES}")
+    digits = f"CAST(abs(CAST({v} AS BIGINT)) AS STRING)"
+    sign = f"CASE WHEN {v} < 0 THEN '-' ELSE '' END"
+    mant = f"regexp_replace({digits}, '0+$', '')"
+    body = f"CASE WHEN length({mant}) > 1 THEN concat(substring({mant}, 1, 1), '.', substring({mant}, 2)) ELSE {mant} END"
+    sci = f"concat({sign}, {body}, 'e+', lpad(CAST(length({digits}) - 1 AS STRING), 2, '0'))"
     if style == "r":
         whole = (
-            f"CASE WHEN {v} = 0 THEN '0' WHEN length({_sci(tag)}) < length({s}) + length({d}) "
-            f"THEN {_sci(tag)} ELSE concat({s}, {d}) END"
+            f"CASE WHEN {v} = 0 THEN '0' WHEN length({sci}) < length({sign}) + length({digits}) "
+            f"THEN {sci} ELSE concat({sign}, {digits}) END"
         )
         missing = "'NA'"
     else:
-        whole = f"CASE WHEN abs({v}) >= 1e16D THEN {_sci(tag)} ELSE concat({s}, {d}, '.0') END"
+        whole = f"CASE WHEN abs({v}) >= 1e16D THEN {sci} ELSE concat({sign}, {digits}, '.0') END"
         missing = "'None'"
-    return f"CASE WHEN {v} IS NULL THEN {missing} WHEN {w} THEN {whole} ELSE CAST({v} AS STRING) END"
+    is_whole = f"({v} = floor({v}) AND abs({v}) < 1e18D)"
+    return f"CASE WHEN {v} IS NULL THEN {missing} WHEN {is_whole} THEN {whole} ELSE CAST({v} AS STRING) END"
+
+
+def coord_text_sql(x: str, y: str, style: str) -> str:
+    """SQL text of '(x, y)' for two double-valued SQL expressions."""
+    return f"concat('(', {number_text_sql(x, style)}, ', ', {number_text_sql(y, style)}, ')')"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def coord_text(x: str, y: str, style: str) -> Column:
+    """'(x, y)' for columns named ``x`` and ``y``, printed in ``style``."""
+    return F.expr(coord_text_sql(f"CAST({_q(x)} AS DOUBLE)", f"CAST({_q(y)} AS DOUBLE)", style))
 
 
 def with_coord_text(df: DataFrame, x: str, y: str, style: str, name: str) -> DataFrame:
-    """Add column ``name`` = '(x, y)' printed in ``style`` ('r' or 'py')."""
+    """Add column ``name`` = '(x, y)'; the coordinates are cast to double once, in a first projection."""
     cols = [_q(c) for c in df.columns]
-    staged = df.selectExpr(*cols, *_parts(x, "x"), *_parts(y, "y"))
-    staged = staged.selectExpr("*", *_mantissa("x"), *_mantissa("y"))
-    text = f"concat('(', {_text('x', style)}, ', ', {_text('y', style)}, ')') AS {_q(name)}"
-    return staged.selectExpr(*cols, text)
-
-
-def coord_text(x, y, style: str) -> Column:
-    """The same text as one column expression, for use inside other projections."""
-    xs = (F.col(x) if isinstance(x, str) else x).cast("double")
-    ys = (F.col(y) if isinstance(y, str) else y).cast("double")
-    return F.concat(F.lit("("), _one(xs, style), F.lit(", "), _one(ys, style), F.lit(")"))
-
-
-def _one(v: Column, style: str) -> Column:
-    whole = (v == F.floor(v)) & (F.abs(v) < F.lit(1e18))
-    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    digits = F.abs(F.when(whole, v).cast("long")).cast("string")
-    mant = F.regexp_replace(digits, "0+$", "")
-    body = F.when(F.length(mant) > 1, F.concat(F.substring(mant, 1, 1), F.lit("."), F.substring(mant, 2, 1 << 20))).otherwise(mant)
-    sci = F.concat(sign, body, F.lit("e+"), F.lpad((F.length(digits) - 1).cast("string"), 2, "0"))
-    if style == "r":
-        text = F.when(v == 0, F.lit("0")).when(F.length(sci) < F.length(sign) + F.length(digits), sci).otherwise(F.concat(sign, digits))
-        missing = "NA"
-    else:
-        text = F.when(F.abs(v) >= F.lit(1e16), sci).otherwise(F.concat(sign, digits, F.lit(".0")))
-        missing = "None"
-    return F.when(v.isNull(), F.lit(missing)).when(whole, text).otherwise(v.cast("string"))
+    staged = df.selectExpr(*cols, f"CAST({_q(x)} AS DOUBLE) AS __cx", f"CAST({_q(y)} AS DOUBLE) AS __cy")
+    return staged.selectExpr(*cols, f"{coord_text_sql('__cx', '__cy', style)} AS {_q(name)}")

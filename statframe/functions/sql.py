@@ -11,28 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-
-def _whole_text(v: str, style: str) -> str:
-    digits = f"CAST(abs(CAST({v} AS BIGINT)) AS STRING)"
-    sign = f"CASE WHEN {v} < 0 THEN '-' ELSE '' END"
-    mant = f"regexp_replace({digits}, '0+$', '')"
-    body = f"CASE WHEN length({mant}) > 1 THEN concat(substring({mant}, 1, 1), '.', substring({mant}, 2)) ELSE {mant} END"
-    sci = f"concat({sign}, {body}, 'e+', lpad(CAST(length({digits}) - 1 AS STRING), 2, '0'))"
-    if style == "r":
-        whole = f"CASE WHEN {v} = 0 THEN '0' WHEN length({sci}) < length({sign}) + length({digits}) THEN {sci} ELSE concat({sign}, {digits}) END"
-        missing = "'NA'"
-    else:
-        whole = f"CASE WHEN abs({v}) >= 1e16D THEN {sci} ELSE concat({sign}, {digits}, '.0') END"
-        missing = "'None'"
-    is_whole = f"({v} = floor({v}) AND abs({v}) < 1e18D)"
-    return f"CASE WHEN {v} IS NULL THEN {missing} WHEN {is_whole} THEN {whole} ELSE CAST({v} AS STRING) END"
+from statframe.functions.formatting import coord_text_sql
 
 
 _NON_NULL = "filter(a, x -> x IS NOT NULL)"
 
 FUNCTIONS = {
-    "coord_r": ("x DOUBLE, y DOUBLE", "STRING", f"concat('(', {_whole_text('x', 'r')}, ', ', {_whole_text('y', 'r')}, ')')"),
-    "coord_py": ("x DOUBLE, y DOUBLE", "STRING", f"concat('(', {_whole_text('x', 'py')}, ', ', {_whole_text('y', 'py')}, ')')"),
+    "coord_r": ("x DOUBLE, y DOUBLE", "STRING", coord_text_sql("x", "y", "r")),
+    "coord_py": ("x DOUBLE, y DOUBLE", "STRING", coord_text_sql("x", "y", "py")),
     "array_mean": (
         "a ARRAY<DOUBLE>", "DOUBLE",
         f"CASE WHEN size({_NON_NULL}) > 0 THEN aggregate({_NON_NULL}, 0D, (acc, x) -> acc + x) / size({_NON_NULL}) END",
