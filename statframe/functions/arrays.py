@@ -1,8 +1,8 @@
 """Per-row statistics and arithmetic on numeric array columns.
 
 All functions are built from Spark's higher-order array functions
-(``aggregate``, ``zip_with``, ``filter``), so they compile into generated JVM
-code.  Null elements are skipped by the statistics; element-wise operations
+(``aggregate``, ``zip_with``, ``filter``), so they run inside the JVM next to
+the scan, with no Python worker.  Null elements are skipped by the statistics; element-wise operations
 refuse arrays of unequal length (returning null) instead of padding.
 """
 
@@ -100,15 +100,6 @@ def squared_distance(a, b) -> Column:
     return F.when(_same_length(a, b), F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
 
 
-def squared_distance_to(arr, point: list[float]) -> Column:
-    """Squared Euclidean distance from each row's array to a fixed point."""
-    terms = [(_col(arr)[i] - F.lit(float(v))) * (_col(arr)[i] - F.lit(float(v))) for i, v in enumerate(point)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def complete_vector(arr, dim: int) -> Column:
     """True when the array is non-null, has ``dim`` elements and none is null."""
     c = _col(arr)
