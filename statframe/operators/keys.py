@@ -14,12 +14,13 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     ``num_rows`` counts the rows carrying it and ``num_distinct`` the
     distinct full rows among them (nulls equal nulls), so 1 means pure
     repeats.  A first aggregation counts rows per key (partial aggregation
-    keeps a hot key cheap); only rows of offending keys are then compared in
-    full.  When the offending keys are few they are broadcast into a
+    keeps a hot key cheap, and reading the key column alone is cheap enough
+    to repeat rather than cache); only rows of offending keys are then
+    compared in full.  When the offending keys are few they are broadcast into a
     semi-join; otherwise all rows are compared in one two-level aggregation.
     """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("num_rows"))
-    bad = per_key.where(F.col(key).isNull() | (F.col("num_rows") > 1)).persist()
+    bad = per_key.where(F.col(key).isNull() | (F.col("num_rows") > 1))
     n_bad = bad.count()
     if n_bad <= BROADCAST_ROWS:
         keys = F.broadcast(bad.select(F.col(key).alias("__k")))
