@@ -12,13 +12,17 @@ JVM arithmetic on the k centroids; per cluster the count and per-dimension
 sums give the new means (an empty cluster keeps its centre).  The same pass
 assigns under the previous centroids too, so the share of vectors that
 changed cluster, and the objective, need no extra pass.  Only k centroids
-travel to the driver between rounds.
+travel to the driver between rounds.  For many centroid coordinates the
+assignment runs per Arrow batch with NumPy instead of as one long JVM
+expression; the per-cluster sums stay a JVM aggregation either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,34 @@ def _nearest_sql(col: str, centres: Sequence[Sequence[float]]) -> tuple[str, str
     return f"array_position({arr}, array_min({arr})) - 1", f"array_min({arr})"
 
 
+# Up to this many centroid coordinates the distances are written out as JVM
+# arithmetic on literals; beyond it each Arrow batch is assigned with NumPy.
+MAX_LITERAL_COORDS = 2048
+
+
+def _assign_with_numpy(vecs: DataFrame, col: str, dim: int, current, previous) -> DataFrame:
+    """(col, a, d2, prev) per vector, computed batch-wise with NumPy in ``mapInPandas``."""
+    cur = np.asarray(current, dtype=float)
+    prev = None if previous is None else np.asarray(previous, dtype=float)
+
+    def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        d = (x * x).sum(1)[:, None] - 2.0 * x @ c.T + (c * c).sum(1)[None, :]
+        idx = d.argmin(1)
+        diff = x - c[idx]
+        return idx, (diff * diff).sum(1)
+
+    def run(batches):
+        for pdf in batches:
+            x = np.stack(pdf[col].to_numpy()) if len(pdf) else np.empty((0, dim))
+            a, d2 = nearest(x, cur)
+            p = nearest(x, prev)[0] if prev is not None else np.full(len(pdf), -1)
+            yield pd.DataFrame({col: pdf[col], "a": a.astype("int32"), "d2": d2, "prev": p.astype("int32")})
+
+    schema = T.StructType([vecs.schema[col], T.StructField("a", T.IntegerType()), T.StructField("d2", T.DoubleType()),
+                           T.StructField("prev", T.IntegerType())])
+    return vecs.select(col).mapInPandas(run, schema)
+
+
 def _seed(vecs: DataFrame, col: str, key: str, k: int, seed: int) -> tuple[int, list[list[float]]]:
     """(number of vectors, k seeds); the count rides on the first seeding pass."""
     head = vecs.agg(F.count(F.lit(1)).alias("n"), F.min_by(col, keyed_uniform(seed, F.col(key), salt="kmeans-0")).alias("c")).first()
@@ -87,10 +119,13 @@ def kmeanspp(
         previous = None
         rounds = 0
         while True:
-            assign, d2 = _nearest_sql(col, current)
-            exprs = [f"{assign} AS a", f"{d2} AS d2"]
-            exprs.append(f"{_nearest_sql(col, previous)[0]} AS prev" if previous else "-1 AS prev")
-            rows = vecs.selectExpr(f"`{col}`", *exprs)
+            if k * dim <= MAX_LITERAL_COORDS:
+                assign, d2 = _nearest_sql(col, current)
+                exprs = [f"{assign} AS a", f"{d2} AS d2"]
+                exprs.append(f"{_nearest_sql(col, previous)[0]} AS prev" if previous else "-1 AS prev")
+                rows = vecs.selectExpr(f"`{col}`", *exprs)
+            else:
+                rows = _assign_with_numpy(vecs, col, dim, current, previous)
             sums = [F.sum(F.col(col)[i]).alias(f"s{i}") for i in range(dim)]
             stats = rows.groupBy("a").agg(
                 F.count(F.lit(1)).alias("n"), F.sum("d2").alias("obj"), F.count_if(F.col("a") != F.col("prev")).alias("moved"), *sums

@@ -43,3 +43,14 @@ def test_vector_mean(spark):
     rows = [(1, "x", [1.0, 2.0]), (2, "x", [3.0, 4.0]), (3, "x", [5.0, None]), (4, "y", None), (5, "y", [1.0])]
     out = vector_mean(spark.createDataFrame(rows, "id int, g string, v array<double>"), "v", 2, ["g"]).collect()
     assert [(r.g, r.mean_vector, r.num_vectors) for r in out] == [("x", [2.0, 3.0], 2)]
+
+
+def test_vectorised_assignment_matches_expressions(spark, monkeypatch):
+    import statframe.operators.kmeans as K
+
+    df = frame(spark, KM_SAMPLE, KM_SCHEMA)
+    a = kmeanspp(df, "points", 2, 13, key="pid", seed=4)
+    monkeypatch.setattr(K, "MAX_LITERAL_COORDS", 0)
+    b = kmeanspp(df, "points", 2, 13, key="pid", seed=4)
+    assert np.allclose(a["centroids"], b["centroids"]) and a["num_iterations"] == b["num_iterations"]
+    assert a["objective"] == pytest.approx(b["objective"], rel=1e-9)
