@@ -45,12 +45,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def _digest(*identity: str) -> str:
+    return hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
+
+
+def keyed_table_path(spark: SparkSession, name: str, *identity: str) -> str:
+    """Table folder ``<root>/<name>-<digest of identity>``.
+
+    Streaming jobs key their output by what they read, so two sources never
+    share (and never resume into) one output table.
+    """
+    return f"{tables_root(spark)}/{name}-{_digest(*identity)}"
+
+
 def stream_checkpoint(spark: SparkSession, name: str, *identity: str) -> str:
     """Progress folder of a streaming job, keyed by what it reads and writes.
 
     A restart with the same source and sink resumes from the same folder; a
     job pointed at other data gets a fresh one.
     """
-    digest = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
+    digest = _digest(*identity)
     base = spark.conf.get("spark.checkpoint.dir", None) or f"{tables_root(spark)}/_checkpoints"
     return f"{base.rstrip('/')}/streams/{name}-{digest}"

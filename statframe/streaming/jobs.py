@@ -12,6 +12,8 @@ counted twice.
   merge exactly, so the state after any sequence of batches equals the batch
   aggregate over all rows read.  After each batch the current model is
   solved from the state and published, replacing the previous one.
+* Output tables are keyed by their source (``<table>-<digest>``), so a job
+  pointed at other data writes, and resumes, elsewhere.
 * The tokenizer is stateless and appends each batch's words to a Parquet
   table through the file sink, whose commit log makes the append exactly
   once.
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 
 from statframe.operators.linear import design_moments, models_from_moments
 from statframe.operators.tokens import tokenize
-from statframe.session import stream_checkpoint, table_path
+from statframe.session import keyed_table_path, stream_checkpoint
 
 MODEL_COLUMNS = ["coef", "std_err", "t_stats", "p_values", "r2", "num_rows"]
 
@@ -62,7 +64,7 @@ def stream_linear_model(
 ) -> DataFrame:
     """Keep ``label ~ 1 + features`` current over a streamed source; return the published model."""
     moments = design_moments(_source(spark, source, schema, max_files_per_trigger), label, features)
-    sink = table_path(spark, table)
+    sink = keyed_table_path(spark, table, source)
     checkpoint = stream_checkpoint(spark, table, source, sink)
     n_features = len(features)
 
@@ -93,7 +95,7 @@ def stream_tokens(
 ) -> DataFrame:
     """Append the words of each newly arrived row to a token table; return the table."""
     tokens = tokenize(_source(spark, source, schema, max_files_per_trigger), id_col, text_col)
-    sink = table_path(spark, table)
+    sink = keyed_table_path(spark, table, source)
     checkpoint = stream_checkpoint(spark, table, source, sink)
     query = (
         tokens.writeStream.format("parquet")

@@ -41,3 +41,17 @@ def test_streamed_tokens_equal_batch(spark, data_dir, scratch_dir):
     want = tokenize(sents, "sentence_id", "words")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert again.count() == want.count()
+
+
+def test_streams_over_different_sources_do_not_mix(spark, data_dir, scratch_dir):
+    schema = SCHEMAS["census_records"]
+    census = spark.read.schema(schema).parquet(str(data_dir / "odd" / "census_records.parquet"))
+    first, second = scratch_dir / "first", scratch_dir / "second"
+    _split_into_files(spark, census.where("survey_year < 2021"), first, 2)
+    _split_into_files(spark, census.where("survey_year >= 2021"), second, 2)
+    args = (schema, "earns", ["hours", "bachelor", "married"], "mixing_case_model")
+    a1 = stream_linear_model(spark, str(first), *args).first()
+    stream_linear_model(spark, str(second), *args).first()
+    a2 = stream_linear_model(spark, str(first), *args).first()
+    want = fit_ols(census.where("survey_year < 2021"), "earns", ["hours", "bachelor", "married"]).first()
+    assert a1.num_rows == a2.num_rows == want.num_rows and np.allclose(a2.coef, want.coef, rtol=1e-9)
