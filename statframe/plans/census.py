@@ -250,3 +250,11 @@ UNION ALL SELECT 1, ba FROM b
 UNION ALL SELECT 2, bb FROM b
 UNION ALL SELECT 3, bc FROM b
 """
+
+CENSUS_EARNINGS_OLS_SUMMARY_SQL = """
+SELECT 'linregr' AS method, 'earns' AS dependent, ['1', 'hours', 'bachelor', 'married'] AS features,
+       CAST(NULL AS VARCHAR) AS grouping, CAST(1 AS BIGINT) AS n_groups,
+       count(*) FILTER (WHERE earns IS NOT NULL AND hours IS NOT NULL AND bachelor IS NOT NULL AND married IS NOT NULL) AS rows_used,
+       count(*) FILTER (WHERE earns IS NULL OR hours IS NULL OR bachelor IS NULL OR married IS NULL) AS rows_skipped
+FROM census_records
+"""

@@ -263,3 +263,18 @@ UNION ALL SELECT 3, bc FROM b
 def house_price_bagged_ols(spark: SparkSession, folder: str) -> DataFrame:
     """The price regression fitted on 500 bootstrap bags of 750 usable listings, summarised per term."""
     return bagged_ols(listings(spark, folder), LABEL, FEATURES, TERMS, bags=BAGS, bag_size=BAG_SIZE, seed=0)
+
+HOUSE_LISTINGS_SORTED_SQL = """
+SELECT row_number() OVER (ORDER BY listing_id ASC NULLS LAST) AS position, *
+FROM house_listings
+"""
+
+HOUSE_PRICE_OLS_BY_BEDROOM_SUMMARY_SQL = """
+SELECT 'linregr' AS method, 'price' AS dependent, ['intercept', 'tax', 'bath', 'size'] AS features,
+       'bedroom' AS grouping,
+       (SELECT count(*) FROM (SELECT DISTINCT bedroom FROM house_listings
+         WHERE price IS NOT NULL AND tax IS NOT NULL AND bath IS NOT NULL AND size IS NOT NULL)) AS n_groups,
+       count(*) FILTER (WHERE price IS NOT NULL AND tax IS NOT NULL AND bath IS NOT NULL AND size IS NOT NULL) AS rows_used,
+       count(*) FILTER (WHERE price IS NULL OR tax IS NULL OR bath IS NULL OR size IS NULL) AS rows_skipped
+FROM house_listings
+"""

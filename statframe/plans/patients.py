@@ -135,3 +135,15 @@ FROM per_row
 GROUP BY patient_id
 HAVING patient_id IS NULL OR sum(copies) > 1
 """
+
+HEART_ATTACK_LOGISTIC_SUMMARY_SQL = """
+SELECT 'logregr' AS method, 'second_attack' AS dependent, ['intercept', 'treatment', 'trait_anxiety'] AS features,
+       CAST(NULL AS VARCHAR) AS grouping, CAST(1 AS BIGINT) AS n_groups,
+       count(*) FILTER (WHERE second_attack IS NOT NULL AND treatment IS NOT NULL AND trait_anxiety IS NOT NULL) AS rows_used,
+       count(*) FILTER (WHERE second_attack IS NULL OR treatment IS NULL OR trait_anxiety IS NULL) AS rows_skipped
+FROM heart_patients
+"""
+
+PATIENT_ROW_IDS_SQL = """
+SELECT generate_series AS id FROM generate_series(1, (SELECT count(*) FROM heart_patients))
+"""

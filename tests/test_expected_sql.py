@@ -1,5 +1,6 @@
 """Jobs compared with their expected-result SQL, run by DuckDB over the same Parquet files."""
 
+import datetime
 import math
 
 import duckdb
@@ -23,11 +24,18 @@ CASES = [
     (houses.house_coord_text_py, houses.HOUSE_COORD_TEXT_PY_SQL),
     (houses.house_coord_text_r, houses.HOUSE_COORD_TEXT_R_SQL),
     (houses.house_price_lm_coefficients, houses.HOUSE_PRICE_LM_COEFFICIENTS_SQL),
+    (houses.house_listings_sorted, houses.HOUSE_LISTINGS_SORTED_SQL),
+    (houses.house_price_ols_by_bedroom_summary, houses.HOUSE_PRICE_OLS_BY_BEDROOM_SUMMARY_SQL),
+    (census.census_earnings_ols_summary, census.CENSUS_EARNINGS_OLS_SUMMARY_SQL),
+    (patients.heart_attack_logistic_summary, patients.HEART_ATTACK_LOGISTIC_SUMMARY_SQL),
+    (patients.patient_row_ids, patients.PATIENT_ROW_IDS_SQL),
 ]
 TABLES = ["census_records", "house_listings", "heart_patients", "assay_vectors", "reading_pairs", "sentences"]
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
