@@ -122,8 +122,7 @@ def solve_ols(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
         vr, wr = v[:, k - rank:], w[k - rank:]
         pinv = (vr / wr) @ vr.T
         coef = pinv @ xty
-        b0, b = coef[0], coef[1:]
-        rss = n * max(vy - 2.0 * b @ cxy + b @ cxx @ b + (my - b0 - mx @ b) ** 2, 0.0)
+        rss = residual_sum_of_squares(n, mean, cov, coef)
         diag = np.diag(pinv)
     dof = n - rank
     r2 = 1.0 - rss / (n * vy) if vy > 0 else None

@@ -2,12 +2,18 @@
 
 Each Newton step is one aggregation pass over the persisted usable rows: per
 group, the gradient X'(y - p), the Hessian X'WX, the log-likelihood and the
-row count, all as JVM aggregate expressions.  The per-group model state
-(coefficients, step count, previous log-likelihood) is a small table joined
-to the rows by group key - broadcast while its row count is bounded - and
-checkpointed after each step so the lineage never grows with the number of
-iterations.  The step itself (a k-by-k pseudo-inverse per group) runs in
-``mapInPandas`` on the per-group aggregate rows.
+row count, as JVM aggregate expressions over per-row terms projected once.
+All groups step together, so a grouped fit costs one pass per step, not one
+per group.
+
+The per-group state (coefficients, step count, previous log-likelihood) is
+model-sized.  A single model passes its coefficients into the pass as
+literals.  Up to ``DRIVER_GROUPS`` groups, the state is a small table
+broadcast-joined to the rows by group key, and the k-by-k pseudo-inverse
+steps run on the driver over the collected aggregate rows.  Beyond that the
+state stays distributed: it is joined by key (broadcast while bounded),
+stepped in ``mapInPandas`` and checkpointed each pass, so the lineage never
+grows with the number of iterations.
 
 Stopping: a group stops when its log-likelihood changes by less than ``tol``
 or after ``max_iter`` steps.  ``converged`` is false at the cap, and also
