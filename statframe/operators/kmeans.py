@@ -45,11 +45,11 @@ def _nearest_sql(col: str, centres: Sequence[Sequence[float]]) -> tuple[str, str
 
 # Up to this many centroid coordinates the distances are written out as JVM
 # arithmetic on literals; beyond it each Arrow batch is assigned with NumPy.
-MAX_LITERAL_COORDS = 2048
+MAX_LITERAL_COORDS = 256
 
 
-def _assign_with_numpy(vecs: DataFrame, col: str, dim: int, current, previous) -> DataFrame:
-    """(col, a, d2, prev) per vector, computed batch-wise with NumPy in ``mapInPandas``."""
+def _assign_with_numpy(vecs: DataFrame, col: str, dim: int, current, previous, carry: Sequence[str] = ()) -> DataFrame:
+    """(carry..., col, a, d2, prev) per vector, computed batch-wise with NumPy in ``mapInPandas``."""
     cur = np.asarray(current, dtype=float)
     prev = None if previous is None else np.asarray(previous, dtype=float)
 
@@ -64,23 +64,35 @@ def _assign_with_numpy(vecs: DataFrame, col: str, dim: int, current, previous) -
             x = np.stack(pdf[col].to_numpy()) if len(pdf) else np.empty((0, dim))
             a, d2 = nearest(x, cur)
             p = nearest(x, prev)[0] if prev is not None else np.full(len(pdf), -1)
-            yield pd.DataFrame({col: pdf[col], "a": a.astype("int32"), "d2": d2, "prev": p.astype("int32")})
+            out = {c: pdf[c] for c in carry}
+            out.update({col: pdf[col], "a": a.astype("int32"), "d2": d2, "prev": p.astype("int32")})
+            yield pd.DataFrame(out)
 
-    schema = T.StructType([vecs.schema[col], T.StructField("a", T.IntegerType()), T.StructField("d2", T.DoubleType()),
-                           T.StructField("prev", T.IntegerType())])
-    return vecs.select(col).mapInPandas(run, schema)
+    schema = T.StructType([vecs.schema[c] for c in carry] + [vecs.schema[col], T.StructField("a", T.IntegerType()),
+                           T.StructField("d2", T.DoubleType()), T.StructField("prev", T.IntegerType())])
+    return vecs.select(*carry, col).mapInPandas(run, schema)
 
 
-def _seed(vecs: DataFrame, col: str, key: str, k: int, seed: int) -> tuple[int, list[list[float]]]:
+def _assigned(vecs: DataFrame, col: str, dim: int, current, previous, carry: Sequence[str] = ()) -> DataFrame:
+    """(carry..., col, a, d2, prev): nearest centre now and under ``previous`` (-1 when None)."""
+    small = len(current) * dim <= MAX_LITERAL_COORDS and (previous is None or len(previous) * dim <= MAX_LITERAL_COORDS)
+    if small:
+        assign, d2 = _nearest_sql(col, current)
+        exprs = [f"{assign} AS a", f"{d2} AS d2"]
+        exprs.append(f"{_nearest_sql(col, previous)[0]} AS prev" if previous else "-1 AS prev")
+        return vecs.selectExpr(*[f"`{c}`" for c in carry], f"`{col}`", *exprs)
+    return _assign_with_numpy(vecs, col, dim, current, previous, carry)
+
+
+def _seed(vecs: DataFrame, col: str, key: str, k: int, dim: int, seed: int) -> tuple[int, list[list[float]]]:
     """(number of vectors, k seeds); the count rides on the first seeding pass."""
     head = vecs.agg(F.count(F.lit(1)).alias("n"), F.min_by(col, keyed_uniform(seed, F.col(key), salt="kmeans-0")).alias("c")).first()
     if head["n"] == 0:
         return 0, []
     centres = [list(head["c"])]
     for j in range(1, k):
-        _, d2 = _nearest_sql(col, centres)
         u = keyed_uniform(seed, F.col(key), salt=f"kmeans-{j}")
-        scored = vecs.select(col, F.expr(d2).alias("d2"), u.alias("u"))
+        scored = _assigned(vecs, col, dim, centres, None, [key]).select(col, "d2", u.alias("u"))
         race = F.when(F.col("d2") > 0, -F.log1p(-F.col("u")) / F.col("d2"))
         row = scored.agg(F.min_by(col, race).alias("far"), F.min_by(col, F.col("u")).alias("any")).first()
         pick = row["far"] if row["far"] is not None else row["any"]
@@ -113,19 +125,13 @@ def kmeanspp(
     src = df if key else df.withColumn("__key", F.xxhash64(col))
     vecs = src.where(complete_vector(col, dim)).select(key_col, col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total, current = _seed(vecs, col, key_col, k, seed)
+        total, current = _seed(vecs, col, key_col, k, dim, seed)
         if total == 0:
             return {"centroids": [], "objective": None, "frac_reassigned": None, "num_iterations": 0}
         previous = None
         rounds = 0
         while True:
-            if k * dim <= MAX_LITERAL_COORDS:
-                assign, d2 = _nearest_sql(col, current)
-                exprs = [f"{assign} AS a", f"{d2} AS d2"]
-                exprs.append(f"{_nearest_sql(col, previous)[0]} AS prev" if previous else "-1 AS prev")
-                rows = vecs.selectExpr(f"`{col}`", *exprs)
-            else:
-                rows = _assign_with_numpy(vecs, col, dim, current, previous)
+            rows = _assigned(vecs, col, dim, current, previous)
             sums = [F.sum(F.col(col)[i]).alias(f"s{i}") for i in range(dim)]
             stats = rows.groupBy("a").agg(
                 F.count(F.lit(1)).alias("n"), F.sum("d2").alias("obj"), F.count_if(F.col("a") != F.col("prev")).alias("moved"), *sums
