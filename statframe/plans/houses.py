@@ -158,12 +158,13 @@ def house_bags_long(spark: SparkSession, folder: str) -> DataFrame:
 def house_bootstrap_bags(spark: SparkSession, folder: str) -> DataFrame:
     """500 bags of 750 listings drawn in one pass, each stored as one row of aligned arrays.
 
-    Packing groups by bag, so the write is placed by ``groupnum``: each file
-    holds whole bags of one hash range.
+    The table is placed by ``groupnum``: each file holds whole bags of one
+    hash range.  Packing already groups by bag, so the placement costs no
+    second shuffle.
     """
     bags = bootstrap_bags(listings(spark, folder), BAGS, BAG_SIZE, seed=0)
-    packed = pack_bags(bags, BAG_COLUMNS).sortWithinPartitions("groupnum")
-    return save_table(packed, "house_bootstrap_bags")
+    packed = pack_bags(bags, BAG_COLUMNS)
+    return save_table(packed, "house_bootstrap_bags", distribute_by=["groupnum"])
 
 
 def house_listings_sorted(spark: SparkSession, folder: str) -> DataFrame:

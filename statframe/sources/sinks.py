@@ -23,10 +23,19 @@ def save_table(
     *,
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
+    distribute_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing it by default) and read it back."""
+    """Write ``df`` as table ``name`` (replacing it by default) and read it back.
+
+    ``distribute_by`` places rows by hash of those columns before writing, so
+    each file holds whole keys; when ``df`` is already hash-partitioned on
+    them (for example, straight out of a grouping on the same key) Spark
+    drops the extra shuffle.
+    """
     spark = df.sparkSession
     path = table_path(spark, name)
+    if distribute_by:
+        df = df.repartition(*distribute_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
