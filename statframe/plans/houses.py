@@ -52,6 +52,7 @@ def house_price_ols(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def house_price_ols_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per term of the price regression: coefficient, standard error, t and p."""
     return term_report(price_fit(spark, folder), TERMS, stats=REPORT_STATS)
 
 
@@ -69,10 +70,12 @@ def house_price_ols_by_bedroom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def house_price_ols_by_bedroom_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per bedroom group and term; groups too small for inference keep null statistics."""
     return term_report(price_fit_by_bedroom(spark, folder), TERMS, ["bedroom"], stats=GROUP_REPORT_STATS)
 
 
 def house_price_ols_by_bedroom_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Method, label, terms, grouping, groups fitted, and rows used and skipped by the grouped fit."""
     return summary_row(price_fit_by_bedroom(spark, folder, keep_empty=True), "linregr", LABEL, TERMS, "bedroom")
 
 
@@ -87,6 +90,7 @@ def house_price_by_bedroom_scoring(spark: SparkSession, folder: str) -> DataFram
 
 
 def house_price_lm_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Named coefficient statistics of the price regression, leaving out terms collinear with earlier ones."""
     fit = fit_ols(listings(spark, folder), LABEL, FEATURES, estimable_only=True)
     names = F.array(*[F.lit(n) for n in LM_TERMS])
     rows = fit.select(F.posexplode("coef").alias("_pos", "coef_est"), "terms", "std_err", "t_stats", "p_values")
@@ -100,6 +104,7 @@ def house_price_lm_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def house_price_lm_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Intercept and slopes of the price regression as (position, coefficient) rows."""
     return price_fit(spark, folder).select(F.posexplode("coef").alias("position", "coefficient")).select(
         F.col("position").cast("int"), "coefficient"
     )

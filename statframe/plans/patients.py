@@ -48,10 +48,12 @@ def heart_attack_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heart_attack_logistic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per term: coefficient, standard error, z statistic, p-value and odds ratio."""
     return term_report(attack_fit(spark, folder), TERMS, stats=REPORT_STATS)
 
 
 def heart_attack_logistic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Method, label, terms, and rows used and skipped by the logistic fit."""
     return summary_row(attack_fit(spark, folder), "logregr", LABEL, TERMS, None)
 
 
@@ -95,6 +97,7 @@ def heart_attack_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame
 
 
 def patient_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient ids that are null or carried by more than one row."""
     return key_violations(patients(spark, folder), "patient_id")
 
 
