@@ -258,3 +258,11 @@ SELECT 'linregr' AS method, 'earns' AS dependent, ['1', 'hours', 'bachelor', 'ma
        count(*) FILTER (WHERE earns IS NULL OR hours IS NULL OR bachelor IS NULL OR married IS NULL) AS rows_skipped
 FROM census_records
 """
+
+
+def census_earnings_ols_by_state_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-state earnings regressions kept current over census records read as a stream."""
+    source = table_file(folder, "census_records")
+    return stream_linear_model(
+        spark, source, SCHEMAS["census_records"], LABEL, FEATURES, "census_earnings_ols_by_state_stream", groups=["state"]
+    )

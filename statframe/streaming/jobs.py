@@ -60,16 +60,22 @@ def stream_linear_model(
     features: Sequence[str],
     table: str,
     *,
+    groups: Sequence[str] = (),
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep ``label ~ 1 + features`` current over a streamed source; return the published model."""
-    moments = design_moments(_source(spark, source, schema, max_files_per_trigger), label, features)
+    """Keep ``label ~ 1 + features`` current over a streamed source; return the published model.
+
+    With ``groups`` the state holds one moment row per group and every
+    group's model is republished after each batch (groups without a usable
+    row are left out).
+    """
+    moments = design_moments(_source(spark, source, schema, max_files_per_trigger), label, features, groups)
     sink = keyed_table_path(spark, table, source)
     checkpoint = stream_checkpoint(spark, table, source, sink)
     n_features = len(features)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        model = models_from_moments(batch, n_features).select(*MODEL_COLUMNS)
+        model = models_from_moments(batch, n_features, groups, keep_empty=not groups).select(*groups, *MODEL_COLUMNS)
         model.write.mode("overwrite").parquet(sink)
 
     query = (

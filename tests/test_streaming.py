@@ -55,3 +55,17 @@ def test_streams_over_different_sources_do_not_mix(spark, data_dir, scratch_dir)
     a2 = stream_linear_model(spark, str(first), *args).first()
     want = fit_ols(census.where("survey_year < 2021"), "earns", ["hours", "bachelor", "married"]).first()
     assert a1.num_rows == a2.num_rows == want.num_rows and np.allclose(a2.coef, want.coef, rtol=1e-9)
+
+
+def test_grouped_stream_equals_grouped_batch(spark, data_dir, scratch_dir):
+    census = spark.read.schema(SCHEMAS["census_records"]).parquet(str(data_dir / "odd" / "census_records.parquet"))
+    landing = scratch_dir / "landing"
+    _split_into_files(spark, census, landing, 3)
+    got = {r.state: r for r in stream_linear_model(
+        spark, str(landing), SCHEMAS["census_records"], "earns", ["hours", "bachelor", "married"], "grouped_case",
+        groups=["state"], max_files_per_trigger=1).collect()}
+    want = {r.state: r for r in fit_ols(census, "earns", ["hours", "bachelor", "married"], ["state"]).collect()}
+    assert set(got) == set(want)
+    for s in want:
+        assert got[s].num_rows == want[s].num_rows
+        assert np.allclose(got[s].coef, want[s].coef, rtol=1e-7, atol=1e-6)
