@@ -36,13 +36,21 @@ def _all_present(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
+# Up to this many features the co-moments are individual ``covar_pop``
+# aggregates; beyond it they come from per-partition Gram matrices.
+WIDE_FEATURES = 24
+
+
 def design_moments(df: DataFrame, label: str, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Per group: ``rows_total``, ``n`` usable rows, means ``m{i}`` and co-moments ``c{i}_{j}``.
 
-    Variable 0 is the label, variables 1..p the features.  A row is usable
-    when the label and every feature are non-null; other rows are counted in
-    ``rows_total`` only.
+    Variable 0 is the label, variables 1..p the features; ``c{i}_{j}`` is
+    the population covariance of variables i and j (i <= j).  A row is
+    usable when the label and every feature are non-null; other rows are
+    counted in ``rows_total`` only.
     """
+    if len(features) > WIDE_FEATURES:
+        return _wide_moments(df, label, features, groups)
     names = [label, *features]
     usable = _all_present(names)
     vals = [F.when(usable, F.col(c).cast("double")) for c in names]
@@ -55,6 +63,65 @@ def design_moments(df: DataFrame, label: str, features: Sequence[str], groups: S
     return df.groupBy(*groups).agg(*aggs)
 
 
+def _wide_moments(df: DataFrame, label: str, features: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """The same moment table for many features, in two passes.
+
+    Pass 1 aggregates counts and means per group.  Pass 2 centres each usable
+    row at its group's mean and, per partition and group, accumulates the
+    Gram matrix of the centred rows with NumPy; centring at the global group
+    mean makes the partial matrices add exactly, and ``Summarizer.sum``
+    merges them element-wise in the JVM.  State is k-by-k per group and
+    partition, independent of the number of rows.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    names = [label, *features]
+    nv = len(names)
+    keys = list(groups) or ["__grp"]
+    base = df if groups else df.withColumn("__grp", F.lit(0))
+    usable = _all_present(names)
+    firsts = base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows_total"),
+        F.count_if(usable).alias("n"),
+        *[F.avg(F.when(usable, F.col(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(names)],
+    )
+    means = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.array(*[F.col(f"m{i}") for i in range(nv)]).alias("__mean"))
+    rows = base.where(usable).select(*keys, F.array(*[F.col(c).cast("double") for c in names]).alias("__v"))
+    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(means[f"__k_{k}"]) for k in keys])
+    from statframe.operators.joins import BROADCAST_ROWS
+
+    n_groups = firsts.count()
+    side = F.broadcast(means) if n_groups <= BROADCAST_ROWS else means
+    centred_in = rows.join(side, cond, "inner").select(*keys, "__v", "__mean")
+    tri = np.triu_indices(nv)
+
+    def gram(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            for key, part in pdf.groupby(keys, dropna=False, sort=False):
+                x = np.stack(part["__v"].to_numpy()) - np.asarray(part["__mean"].iloc[0])
+                g = x.T @ x
+                key = key if isinstance(key, tuple) else (key,)
+                acc[key] = acc[key] + g if key in acc else g
+        out = [dict(zip(keys, k), __g=list(g[tri])) for k, g in acc.items()]
+        yield pd.DataFrame(out, columns=[*keys, "__g"])
+
+    schema = T.StructType([rows.schema[k] for k in keys] + [T.StructField("__g", T.ArrayType(T.DoubleType()))])
+    partials = centred_in.mapInPandas(gram, schema)
+    sums = partials.groupBy(*keys).agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("__g")))).alias("__s"))
+    joined = firsts.join(sums, reduce(lambda a, b: a & b, [firsts[k].eqNullSafe(sums[k]) for k in keys]), "left")
+    cols = [firsts[k] for k in keys] + [F.col("rows_total"), F.col("n")] + [F.col(f"m{i}") for i in range(nv)]
+    pos = {(i, j): idx for idx, (i, j) in enumerate(zip(*tri))}
+    for i in range(nv):
+        for j in range(i, nv):
+            cols.append(F.when(F.col("n") > 0, F.get(F.col("__s"), pos[(i, j)]) / F.col("n")).alias(f"c{i}_{j}"))
+    out = joined.select(*cols)
+    return out if groups else out.drop("__grp")
+
+
 def moments_of(row, nvars: int) -> tuple[int, np.ndarray, np.ndarray]:
     """(n, means, covariance matrix) of one moment row (dict-like)."""
     n = int(row["n"])

@@ -91,3 +91,25 @@ def test_student_t_tail():
     assert student_t_two_sided(-0.384103, 11) == pytest.approx(0.708223, rel=1e-5)
     assert student_t_two_sided(2.0, 1e9) == pytest.approx(0.0455003, rel=1e-5)
     assert student_t_two_sided(1.0, 1) == pytest.approx(0.5, rel=1e-12)
+
+
+def test_wide_design_matches_numpy(spark, monkeypatch):
+    import statframe.operators.linear as linear
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for g in ("a", "b"):
+        for _ in range(300):
+            x = rng.normal(size=5) * [1, 10, 100, 0.1, 1] + [0, 5, 1000, 0, 0]
+            rows.append((g, float(1 + x @ [1, -2, 0.01, 30, 0.5] + rng.normal()), *map(float, x)))
+    rows.append(("a", None, 1.0, 2.0, 3.0, 4.0, 5.0))
+    df = spark.createDataFrame(rows, "g string, y double, a double, b double, c double, d double, e double")
+    narrow = {r.g: r for r in fit_ols(df, "y", list("abcde"), ["g"]).collect()}
+    monkeypatch.setattr(linear, "WIDE_FEATURES", 2)
+    wide = {r.g: r for r in fit_ols(df, "y", list("abcde"), ["g"]).collect()}
+    for g in ("a", "b"):
+        assert wide[g].num_rows == narrow[g].num_rows == 300
+        assert np.allclose(wide[g].coef, narrow[g].coef, rtol=1e-9)
+        assert np.allclose(wide[g].std_err, narrow[g].std_err, rtol=1e-9)
+    single = fit_ols(df, "y", list("abcde")).first()
+    assert single.num_rows == 600 and single.rows_total == 601
