@@ -268,6 +268,9 @@ def fit_logistic(
     data = base.where(usable).select(*keys, *names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         head = first.limit(DRIVER_GROUPS + 1).toPandas()
+        if head.empty and not groups:
+            # a single model over no rows still reports its (empty) fit
+            head = pd.DataFrame([{**{c: None for c in head.columns}, "__grp": 0, "rows_total": 0, "n": 0, "steps": 0}])
         if len(head) <= DRIVER_GROUPS:
             state = pd.concat(list(step_fn(iter([head]))), ignore_index=True)
             for _ in range(max_iter + 1):
