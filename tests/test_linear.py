@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from statframe.operators.distributions import student_t_two_sided
 from statframe.operators.linear import fit_ols, summary_row, term_report
