@@ -63,6 +63,12 @@ def heart_attack_logistic_by_clinic(spark: SparkSession, folder: str) -> DataFra
     return save_table(fit.where(F.col("num_rows") > 0).select("clinic", *MODEL_COLUMNS), "heart_attack_logistic_by_clinic")
 
 
+def heart_attack_logistic_by_clinic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per clinic and term of the per-clinic models, with the clinic's convergence flag."""
+    fit = fit_logistic(patients(spark, folder), LABEL, FEATURES, ["clinic"]).where(F.col("num_rows") > 0)
+    return term_report(fit, TERMS, ["clinic"], stats=REPORT_STATS, carry=["converged", "num_rows"])
+
+
 def _scored(rows: DataFrame, coef) -> DataFrame:
     pred = logistic_predict(coef, FEATURES)
     return rows.withColumn("logr_predict", pred).withColumn("correct", correct_flag(F.col("logr_predict"), F.col(LABEL)))
