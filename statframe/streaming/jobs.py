@@ -21,8 +21,10 @@ counted twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,6 +47,27 @@ def _as_glob(path: str) -> str:
     return f"{head}/{{{name}}}"
 
 
+def _has_output(spark: SparkSession, sink: str) -> bool:
+    try:
+        spark.read.parquet(sink).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _progress_folder(spark: SparkSession, table: str, source: str, sink: str) -> str:
+    """The checkpoint to resume from; a fresh generation when the output is missing.
+
+    Progress without its output (for example, an output folder removed by
+    hand) cannot be resumed meaningfully, so the job starts over from the
+    source into a new progress folder instead of deleting the old one.
+    """
+    checkpoint = stream_checkpoint(spark, table, source, sink)
+    if _has_output(spark, sink):
+        return checkpoint
+    return f"{checkpoint}-{uuid.uuid4().hex[:12]}"
+
+
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -71,7 +94,7 @@ def stream_linear_model(
     """
     moments = design_moments(_source(spark, source, schema, max_files_per_trigger), label, features, groups)
     sink = keyed_table_path(spark, table, source)
-    checkpoint = stream_checkpoint(spark, table, source, sink)
+    checkpoint = _progress_folder(spark, table, source, sink)
     n_features = len(features)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -102,7 +125,7 @@ def stream_tokens(
     """Append the words of each newly arrived row to a token table; return the table."""
     tokens = tokenize(_source(spark, source, schema, max_files_per_trigger), id_col, text_col)
     sink = keyed_table_path(spark, table, source)
-    checkpoint = stream_checkpoint(spark, table, source, sink)
+    checkpoint = _progress_folder(spark, table, source, sink)
     query = (
         tokens.writeStream.format("parquet")
         .outputMode("append")

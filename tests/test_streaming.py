@@ -68,3 +68,22 @@ def test_grouped_stream_equals_grouped_batch(spark, data_dir, scratch_dir):
     for s in want:
         assert got[s].num_rows == want[s].num_rows
         assert np.allclose(got[s].coef, want[s].coef, rtol=1e-7, atol=1e-6)
+
+
+def test_missing_output_starts_a_fresh_progress_generation(spark, data_dir, scratch_dir, monkeypatch):
+    import statframe.streaming.jobs as jobs
+
+    sents = spark.read.schema(SCHEMAS["sentences"]).parquet(str(data_dir / "odd" / "sentences.parquet"))
+    landing = scratch_dir / "landing"
+    _split_into_files(spark, sents, landing, 2)
+    # key progress by table and source only, so a run writing elsewhere finds the old progress
+    pinned = str(scratch_dir / "progress")
+    monkeypatch.setattr(jobs, "stream_checkpoint", lambda spark, table, source, sink: pinned)
+    first = stream_tokens(spark, str(landing), SCHEMAS["sentences"], "sentence_id", "words", "fresh_case").count()
+    old_root = spark.conf.get("spark.statframe.tablesDir")
+    spark.conf.set("spark.statframe.tablesDir", str(scratch_dir / "other_root"))
+    try:
+        again = stream_tokens(spark, str(landing), SCHEMAS["sentences"], "sentence_id", "words", "fresh_case").count()
+    finally:
+        spark.conf.set("spark.statframe.tablesDir", old_root)
+    assert again == first == tokenize(sents, "sentence_id", "words").count()
