@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from statframe.operators.distributions import normal_two_sided
 from statframe.operators.joins import BROADCAST_ROWS
+from statframe.operators.linear import WIDE_FEATURES
 from statframe.session import ensure_checkpoint_dir
 
 _ARR = T.ArrayType(T.DoubleType(), True)
@@ -99,6 +100,8 @@ def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[
         "__e / ((1.0D + __e) * (1.0D + __e)) AS __w",
         "__y * __eta - (greatest(__eta, 0.0D) + log1p(__e)) AS __ll",
     )
+    if k - 1 > WIDE_FEATURES:
+        return _wide_pass(rows, keys, k, usable, bool(step_terms), extra_aggs)
     x = ["1.0D"] + [f"__x{j}" for j in range(1, k)]
 
     def g(v: str) -> str:
@@ -119,6 +122,73 @@ def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[
     return rows.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
+def _wide_pass(rows: DataFrame, keys: Sequence[str], k: int, usable: bool, with_step: bool,
+               extra_aggs: Sequence[str]) -> DataFrame:
+    """The same pass output for many features: per-partition NumPy sums merged by ``Summarizer.sum``.
+
+    Each task accumulates, per group, the row counts, log-likelihood,
+    gradient, the upper triangle of X'WX and the separation counts into one
+    vector; the vectors add element-wise in the JVM.  ``first(...)`` columns
+    in ``extra_aggs`` are carried alongside.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    tri = np.triu_indices(k)
+    carried = [a.split(" AS ")[1] for a in extra_aggs if a.startswith("first(")]
+    xcols = [f"__x{j}" for j in range(1, k)]
+    dcols = [f"__d{j}" for j in range(k)] if with_step else []
+    width = 2 + 1 + k + len(tri[0]) + 2
+
+    def accumulate(batches):
+        acc: dict = {}
+        firsts: dict = {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            for key, part in pdf.groupby(list(keys), dropna=False, sort=False):
+                key = key if isinstance(key, tuple) else (key,)
+                use = part["__use"].to_numpy(dtype=bool) if usable else np.ones(len(part), dtype=bool)
+                sub = part[use]
+                x = np.column_stack([np.ones(len(sub))] + [sub[c].to_numpy(dtype=float) for c in xcols])
+                y = sub["__y"].to_numpy(dtype=float)
+                p = sub["__p"].to_numpy(dtype=float)
+                w = sub["__w"].to_numpy(dtype=float)
+                vec = np.zeros(width)
+                vec[0] = len(part)
+                vec[1] = len(sub)
+                vec[2] = sub["__ll"].to_numpy(dtype=float).sum()
+                vec[3:3 + k] = x.T @ (y - p)
+                vec[3 + k:3 + k + len(tri[0])] = ((x * w[:, None]).T @ x)[tri]
+                if with_step and len(sub):
+                    d = sub[dcols].to_numpy(dtype=float)
+                    margin = (2.0 * y - 1.0) * (x * d).sum(1)
+                    band = _SEP_TOL * np.sqrt((x * x).sum(1)) * sub["__dn"].to_numpy(dtype=float)
+                    vec[-2] = (margin < -band).sum()
+                    vec[-1] = (margin > band).sum()
+                elif not with_step:
+                    vec[-2] = 1.0
+                acc[key] = acc[key] + vec if key in acc else vec
+                if key not in firsts:
+                    firsts[key] = {c: part[c].iloc[0] for c in carried}
+        out = [{**dict(zip(keys, key)), **firsts[key], "__vec": list(vec)} for key, vec in acc.items()]
+        yield pd.DataFrame(out, columns=[*keys, *carried, "__vec"])
+
+    schema = T.StructType([rows.schema[c] for c in [*keys, *carried]] + [T.StructField("__vec", T.ArrayType(T.DoubleType()))])
+    partial = rows.mapInPandas(accumulate, schema)
+    merged = partial.groupBy(*keys).agg(
+        vector_to_array(Summarizer.sum(array_to_vector(F.col("__vec")))).alias("__s"), *[F.first(c).alias(c) for c in carried]
+    )
+    cols = [F.col(c) for c in keys] + [F.col(c) for c in carried]
+    if any(a.startswith("count(1) AS rows_total") for a in extra_aggs):
+        cols.append(F.get("__s", 0).cast("long").alias("rows_total"))
+    cols += [F.get("__s", 1).cast("long").alias("n"), F.get("__s", 2).alias("ll")]
+    cols += [F.get("__s", 3 + j).alias(f"g{j}") for j in range(k)]
+    cols += [F.get("__s", 3 + k + idx).alias(f"h{i}_{j}") for idx, (i, j) in enumerate(zip(*tri))]
+    cols += [F.get("__s", width - 2).cast("long").alias("viol"), F.get("__s", width - 1).cast("long").alias("agree")]
+    return merged.select(*cols)
+
+
 def _pinv_psd(h: np.ndarray) -> np.ndarray:
     """Pseudo-inverse of a PSD matrix, rank judged on its unit-diagonal scaling."""
     d = np.sqrt(np.clip(np.diag(h), 0.0, None))

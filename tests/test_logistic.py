@@ -40,3 +40,22 @@ def test_skips_nulls(spark):
     rows = PATIENTS + [(21, None, 1, 50), (22, 1, None, 50), (23, 0, 1, None)]
     m = fit_logistic(frame(spark, rows, PATIENTS_SCHEMA), "second_attack", ["treatment", "trait_anxiety"]).first()
     assert m.num_rows == 20 and m.rows_total == 23
+
+
+def test_wide_pass_matches_narrow(spark, monkeypatch):
+    import numpy as np
+
+    import statframe.operators.logistic as logistic
+
+    rows = [("a", *r[1:]) for r in PATIENTS] + [("b", *r[1:]) for r in PATIENTS[:12]] + [("b", None, 1, 40)]
+    df = spark.createDataFrame(rows, "g string, second_attack int, treatment int, trait_anxiety int")
+    narrow = {r.g: r for r in fit_logistic(df, "second_attack", ["treatment", "trait_anxiety"], ["g"]).collect()}
+    single_narrow = fit_logistic(df, "second_attack", ["treatment", "trait_anxiety"]).first()
+    monkeypatch.setattr(logistic, "WIDE_FEATURES", 1)
+    wide = {r.g: r for r in fit_logistic(df, "second_attack", ["treatment", "trait_anxiety"], ["g"]).collect()}
+    single_wide = fit_logistic(df, "second_attack", ["treatment", "trait_anxiety"]).first()
+    for g in ("a", "b"):
+        assert np.allclose(wide[g].coef, narrow[g].coef, rtol=1e-9)
+        assert (wide[g].num_rows, wide[g].rows_total, wide[g].converged, wide[g].num_iterations) == (
+            narrow[g].num_rows, narrow[g].rows_total, narrow[g].converged, narrow[g].num_iterations)
+    assert np.allclose(single_wide.std_err, single_narrow.std_err, rtol=1e-9)
