@@ -76,7 +76,9 @@ def split_exact(df: DataFrame, keys: Sequence[str], fraction: float = 0.8, seed:
     Rows are ranked by ``hash(seed, keys)``; rows sharing a key tie, and a
     tie at the boundary is broken by a second draw over each row's position.
     Rows sharing a key are exact copies in the intended inputs, so which of
-    them is chosen does not change the result.
+    them is chosen does not change the result.  The row positions are read
+    in several passes, so ``df`` must be deterministic: a table scan (with
+    filters and projections) or a checkpointed frame.
     """
     u_col, t_col = "__u", "__t"
     n = df.count()
