@@ -77,10 +77,18 @@ def _assigned(vecs: DataFrame, col: str, dim: int, current, previous, carry: Seq
     """(carry..., col, a, d2, prev): nearest centre now and under ``previous`` (-1 when None)."""
     small = len(current) * dim <= MAX_LITERAL_COORDS and (previous is None or len(previous) * dim <= MAX_LITERAL_COORDS)
     if small:
-        assign, d2 = _nearest_sql(col, current)
-        exprs = [f"{assign} AS a", f"{d2} AS d2"]
-        exprs.append(f"{_nearest_sql(col, previous)[0]} AS prev" if previous else "-1 AS prev")
-        return vecs.selectExpr(*[f"`{c}`" for c in carry], f"`{col}`", *exprs)
+        # each distance is projected once, then compared by name
+        dist = [f"({_dist_sql(col, c)}) AS __c{j}" for j, c in enumerate(current)]
+        dist += [f"({_dist_sql(col, c)}) AS __p{j}" for j, c in enumerate(previous or [])]
+        cur = "array(" + ", ".join(f"__c{j}" for j in range(len(current))) + ")"
+        exprs = [f"array_position({cur}, array_min({cur})) - 1 AS a", f"array_min({cur}) AS d2"]
+        if previous:
+            prev = "array(" + ", ".join(f"__p{j}" for j in range(len(previous))) + ")"
+            exprs.append(f"array_position({prev}, array_min({prev})) - 1 AS prev")
+        else:
+            exprs.append("-1 AS prev")
+        keep = [f"`{c}`" for c in carry] + [f"`{col}`"]
+        return vecs.selectExpr(*keep, *dist).selectExpr(*keep, *exprs)
     return _assign_with_numpy(vecs, col, dim, current, previous, carry)
 
 
