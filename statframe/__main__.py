@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PLAN_MODULES = ["census", "houses", "patients", "assays", "readings", "sentences"]
 
@@ -38,7 +38,8 @@ def list_jobs() -> list[tuple[str, str]]:
         module = importlib.import_module(f"statframe.plans.{module_name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "folder"] and fn.__doc__:
+            returns_frame = inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
+            if fn.__module__ == module.__name__ and params == ["spark", "folder"] and returns_frame and fn.__doc__:
                 jobs.append((name, inspect.getdoc(fn).splitlines()[0]))
     return jobs
 
