@@ -109,3 +109,19 @@ def test_logistic_predictions_and_accuracy(spark, folder):
     assert acc.accuracy == pytest.approx(manual[0]) and acc.num_scored == manual[1]
     summary = patients.heart_attack_logistic_summary(spark, folder).first()
     assert summary.rows_used + summary.rows_skipped == patients.patients(spark, folder).count()
+
+
+def test_per_state_fits_match_brute_force(spark, folder):
+    import pandas as pd
+
+    got = census.census_earnings_ols_by_state(spark, folder).toPandas()
+    raw = pd.read_parquet(f"{folder}/census_records.parquet")
+    use = raw.dropna(subset=["earns", "hours", "bachelor", "married"])
+    assert got["state"].nunique(dropna=False) == use["state"].nunique(dropna=False)
+    for state, part in use.groupby("state", dropna=False):
+        x = np.column_stack([np.ones(len(part)), part[["hours", "bachelor", "married"]].to_numpy(float)])
+        want = np.linalg.pinv(x) @ part["earns"].to_numpy(float)
+        rows = got[got["state"].isna()] if pd.isna(state) else got[got["state"] == state]
+        mine = rows.set_index("attribute").loc[census.TERMS, "coef"].to_numpy()
+        assert np.allclose(mine, want, rtol=1e-6, atol=1e-6 * max(1.0, abs(want).max())), state
+        assert (rows["num_rows"] == len(part)).all()
