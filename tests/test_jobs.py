@@ -125,3 +125,15 @@ def test_per_state_fits_match_brute_force(spark, folder):
         mine = rows.set_index("attribute").loc[census.TERMS, "coef"].to_numpy()
         assert np.allclose(mine, want, rtol=1e-6, atol=1e-6 * max(1.0, abs(want).max())), state
         assert (rows["num_rows"] == len(part)).all()
+
+
+def test_grouped_elastic_net_equals_separate_fits(spark, folder):
+    from statframe.operators.elastic_net import fit_elastic_net
+
+    grouped = {r.bedroom: r for r in houses.house_price_elastic_net_by_bedroom(spark, folder).collect()}
+    rows = houses.listings(spark, folder)
+    for bedroom in [b for b in grouped if b is not None][:3]:
+        alone = fit_elastic_net(rows.where(F.col("bedroom") == bedroom), "price", houses.FEATURES).first()
+        assert alone.features_selected == grouped[bedroom].features_selected
+        assert np.allclose(alone.coef_nonzero, grouped[bedroom].coef_nonzero, rtol=1e-9)
+        assert alone.intercept == pytest.approx(grouped[bedroom].intercept, rel=1e-9)
