@@ -38,9 +38,18 @@ def bag_draws(spark: SparkSession, n_candidates: int, bags: int, bag_size: int,
 
 
 def lookup_draws(numbered: DataFrame, draws: DataFrame, n_draws: int, index: str = "rownum") -> DataFrame:
-    """Join draws to the numbered candidates; a candidate drawn k times appears k times."""
-    side = F.broadcast(draws) if n_draws <= BROADCAST_DRAWS else draws
-    return numbered.join(side, index)
+    """Join draws to the numbered candidates; a candidate drawn k times appears k times.
+
+    Bounded draw tables are broadcast.  Otherwise both sides are hash
+    partitioned on the row number into at least as many partitions as the
+    candidates have input splits, so a table-sized join gets table-sized
+    parallelism; row numbers are unique, so no partition is hot.
+    """
+    if n_draws <= BROADCAST_DRAWS:
+        return numbered.join(F.broadcast(draws), index)
+    spark = numbered.sparkSession
+    parts = max(numbered.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return numbered.repartition(parts, index).join(draws.repartition(parts, index), index)
 
 
 def bootstrap_sample(df: DataFrame, n_draws: int | None = None, seed: int = 0, numbered: DataFrame | None = None) -> DataFrame:

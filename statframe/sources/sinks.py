@@ -62,7 +62,8 @@ def write_sorted(df: DataFrame, name: str, order: Sequence, position: str = "pos
     """Write ``df`` in global ``order`` with a 1-based ``position`` column.
 
     Rows are range-partitioned on the order plus a unique row tag, so a key
-    value carried by a large share of rows is still split across tasks.  The
+    value carried by a large share of rows is still split across tasks; the
+    number of ranges is at least the number of input splits.  The
     sorted frame is checkpointed, which fixes the sampled range bounds; the
     positions are then dense per-partition offsets, and the files are written
     one per range partition, so reading them in file-name order returns rows
@@ -76,7 +77,10 @@ def write_sorted(df: DataFrame, name: str, order: Sequence, position: str = "pos
     tag = "__row_tag"
     keyed = df.withColumn(tag, F.monotonically_increasing_id())
     sort_cols = [*order, F.col(tag)]
-    ordered = keyed.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    # A range partitioning cannot be split later, so size it from the input:
+    # at least one output partition per input split.
+    parts = max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = keyed.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     ordered = ordered.checkpoint(eager=True)
     numbered = dense_row_index(ordered, position).drop(tag)
     numbered = numbered.select(position, *[c for c in df.columns])

@@ -108,13 +108,22 @@ def test_key_violations_against_brute_force(spark, monkeypatch, broadcast_limit)
 def test_sorted_write_keeps_key_order_across_files(spark, scratch_dir):
     rows = [(None, "n")] + [(i % 50, f"v{i}") for i in range(500)] + [(3, "v3")] * 300
     df = spark.createDataFrame(rows, "k int, v string").repartition(5)
+    # small input: keep the six range partitions instead of letting them coalesce
     spark.conf.set("spark.sql.shuffle.partitions", "6")
-    out = write_sorted(df, "sorted_case", [F.asc_nulls_last("k")])
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = write_sorted(df, "sorted_case", [F.asc_nulls_last("k")])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = sorted(f for f in spark.read.parquet(out.inputFiles()[0].rsplit("/", 1)[0]).inputFiles())
     seq = []
+    hot_files = 0
     for f in files:
-        seq += [(r.position, r.k) for r in spark.read.parquet(f).collect()]
+        part = [(r.position, r.k) for r in spark.read.parquet(f).collect()]
+        hot_files += any(k == 3 for _, k in part)
+        seq += part
+    assert hot_files >= 2  # the key holding a third of the rows is split across tasks
     assert [p for p, _ in seq] == list(range(1, len(rows) + 1))
     keys = [k for _, k in seq]
     assert keys[-1] is None and keys[:-1] == sorted(keys[:-1])
