@@ -55,7 +55,8 @@ def pos_tag(tokens: DataFrame, word_col: str = "word", position_col: str = "posi
     """Add ``pos``, a Penn Treebank tag from a closed-class lexicon and word-shape rules.
 
     Closed-class words are looked up in a fixed map; other words are tagged
-    by shape: numbers CD, capitalised words after the first position NNP,
+    by shape: numbers CD; contractions by their ending (n't RB, 'll and 'd
+    MD, 're, 've and 'm VBP); capitalised words after the first position NNP,
     then suffixes (-ly RB, -ing VBG, -ed VBD, adjective endings JJ, plural -s
     NNS), else NN.  The lexicon is a literal map inside the projection and
     the shape rules are plain string tests, so tagging adds no join, no
@@ -71,8 +72,12 @@ def pos_tag(tokens: DataFrame, word_col: str = "word", position_col: str = "posi
         return low.endswith(suffix) & (n >= F.lit(min_len))
 
     adjective = reduce(lambda a, b: a | b, [ends(x, len(x) + 2) for x in ("able", "ible", "ful", "ous", "ive", "less", "ical", "ish")])
+    apostrophe = F.regexp_replace(low, "’", "'")
     shape = (
         F.when(w.rlike(r"^\p{Nd}+(['’]\p{Nd}+)*$"), F.lit("CD"))
+        .when(apostrophe.endswith("n't"), F.lit("RB"))
+        .when(apostrophe.endswith("'ll") | apostrophe.endswith("'d"), F.lit("MD"))
+        .when(apostrophe.endswith("'re") | apostrophe.endswith("'ve") | apostrophe.endswith("'m"), F.lit("VBP"))
         .when((F.col(position_col) > 0) & (first != F.lower(first)), F.lit("NNP"))
         .when(ends("ly", 4), F.lit("RB"))
         .when(ends("ing", 5), F.lit("VBG"))

@@ -61,6 +61,7 @@ def test_pos_tags(spark):
     df = spark.createDataFrame(TEXTS, "id int, words string")
     tags = {r.word: r.pos for r in pos_tag(tokenize(df, "id", "words")).collect()}
     assert tags["the"] == "DT" and tags["in"] == "IN" and tags["Arthur"] == "NNP" and tags["leisurely"] == "RB"
+    assert tags["didn't"] == "RB" and tags["o'clock"] == "NN"
 
 
 def test_coordinate_text(spark):
