@@ -67,3 +67,17 @@ def test_case_change_only_changes_case(spark, texts):
     same = all(len(t) == len(t.upper()) for t in texts)
     if same:
         assert sum(a.values()) == sum(b.values())
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.integers(min_value=0, max_value=30), min_size=1, max_size=80),
+    st.floats(min_value=0.0, max_value=1.0),
+    st.integers(min_value=1, max_value=4),
+)
+def test_exact_split_count_property(spark, keys, fraction, parts):
+    from statframe.operators.splitting import split_exact
+
+    df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(parts)
+    labels = Counter(r.train_test for r in split_exact(df, ["k"], fraction, seed=3).collect())
+    assert labels["train"] == int(fraction * len(keys)) and labels["train"] + labels["test"] == len(keys)
