@@ -81,3 +81,24 @@ def test_exact_split_count_property(spark, keys, fraction, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(parts)
     labels = Counter(r.train_test for r in split_exact(df, ["k"], fraction, seed=3).collect())
     assert labels["train"] == int(fraction * len(keys)) and labels["train"] + labels["test"] == len(keys)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.integers(min_value=0, max_value=120), st.integers(min_value=1, max_value=6))
+def test_dense_index_property(spark, n, parts):
+    df = spark.range(n).repartition(parts)
+    assert sorted(r.rownum for r in dense_row_index(df).collect()) == list(range(1, n + 1))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=1, max_value=40), st.integers(min_value=1, max_value=12), st.integers(min_value=1, max_value=9))
+def test_bag_size_property(spark, n, bags, size):
+    from statframe.operators.sampling import bootstrap_bags
+
+    cand = spark.range(n).withColumnRenamed("id", "x")
+    rows = bootstrap_bags(cand, bags, size, seed=1).collect()
+    per_bag = Counter(r.groupnum for r in rows)
+    assert set(per_bag) == set(range(bags)) and set(per_bag.values()) == {size}
+    carried = {}
+    for r in rows:
+        assert 1 <= r.rownum <= n and carried.setdefault(r.rownum, r.x) == r.x
