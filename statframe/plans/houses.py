@@ -269,7 +269,8 @@ def house_price_bagged_ols(spark: SparkSession, folder: str) -> DataFrame:
     return bagged_ols(listings(spark, folder), LABEL, FEATURES, TERMS, bags=BAGS, bag_size=BAG_SIZE, seed=0)
 
 HOUSE_LISTINGS_SORTED_SQL = """
-SELECT row_number() OVER (ORDER BY listing_id ASC NULLS LAST) AS position, *
+SELECT row_number() OVER (ORDER BY listing_id ASC NULLS LAST) AS position,
+       listing_id, zip, bedroom, bath, size, lot, tax, price, timezone('UTC', listed_at) AS listed_at
 FROM house_listings
 """
 
