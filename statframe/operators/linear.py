@@ -160,7 +160,8 @@ def _finite_or_none(values) -> list:
 def solve_ols(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
     """Least squares with an intercept from moments of [label, features]."""
     if n <= 0:
-        return {"coef": None, "std_err": None, "t_stats": None, "p_values": None, "r2": None, "rank": 0}
+        # no rows: the minimum-norm least-squares solution is zero
+        return {"coef": [0.0] * len(mean), "std_err": None, "t_stats": None, "p_values": None, "r2": None, "rank": 0}
     p = len(mean) - 1
     k = p + 1
     my, mx, vy = mean[0], mean[1:], cov[0, 0]
@@ -243,7 +244,7 @@ def _solve_batches(groups: Sequence[str], nvars: int, estimable_only: bool):
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                n, mean, cov = moments_of(rec, nvars) if rec["n"] else (0, None, None)
+                n, mean, cov = moments_of(rec, nvars) if rec["n"] else (0, np.zeros(nvars), None)
                 if estimable_only and n:
                     terms, fit = solve_ols_estimable(n, mean, cov)
                 else:

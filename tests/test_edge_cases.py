@@ -22,7 +22,8 @@ def empty(spark):
 
 def test_empty_inputs(spark, empty):
     single = fit_ols(empty, "y", ["a", "b"]).collect()
-    assert len(single) == 1 and single[0].coef is None and single[0].num_rows == 0
+    assert len(single) == 1 and single[0].coef == [0.0, 0.0, 0.0] and single[0].num_rows == 0
+    assert single[0].std_err is None and single[0].r2 is None
     assert fit_ols(empty, "y", ["a", "b"], ["g"]).count() == 0
     assert fit_elastic_net(empty, "y", ["a", "b"]).count() == 0
     assert fit_logistic(empty.withColumn("y", F.col("y").cast("int")), "y", ["a", "b"]).first().num_rows == 0
