@@ -304,7 +304,12 @@ def models_from_moments(
 
 
 def linear_score(coef: Sequence[float], features: Sequence[str]) -> Column:
-    """``coef[0] + sum(coef[j] * feature_j)`` as a JVM expression (null if a feature is null)."""
+    """``coef[0] + sum(coef[j] * feature_j)`` as a JVM expression (null if a feature is null).
+
+    A model without usable coefficients (null, or a null entry) predicts null.
+    """
+    if coef is None or any(c is None for c in coef):
+        return F.lit(None).cast("double")
     total = F.lit(float(coef[0]))
     for c, name in zip(coef[1:], features):
         total = total + F.lit(float(c)) * F.col(name).cast("double")

@@ -97,11 +97,7 @@ def census_earnings_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its predicted earnings and residual; saved as a table."""
     coef = earnings_coefficients(spark, folder)
     records = census(spark, folder)
-    if coef is None:
-        predict = F.lit(None).cast("double")
-    else:
-        predict = linear_score(coef, FEATURES)
-    scored = records.withColumn("predict", predict).withColumn(
+    scored = records.withColumn("predict", linear_score(coef, FEATURES)).withColumn(
         "residual", F.col(LABEL).cast("double") - F.col("predict")
     )
     return save_table(scored, "census_earnings_scored")

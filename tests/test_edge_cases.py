@@ -51,3 +51,12 @@ def test_kmeans_objective_never_rises(spark):
     df = frame(spark, KM_SAMPLE, KM_SCHEMA)
     objectives = [kmeanspp(df, "points", 3, 13, key="pid", seed=7, max_iter=r)["objective"] for r in range(0, 5)]
     assert all(b <= a + 1e-9 * a for a, b in zip(objectives, objectives[1:]))
+
+
+def test_scoring_with_unusable_model_predicts_null(spark):
+    from statframe.operators.linear import linear_score
+
+    df = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    assert df.select(linear_score(None, ["a", "b"]).alias("p")).first().p is None
+    assert df.select(linear_score([1.0, None, 2.0], ["a", "b"]).alias("p")).first().p is None
+    assert df.select(linear_score([1.0, 3.0, 2.0], ["a", "b"]).alias("p")).first().p == 8.0
