@@ -102,3 +102,34 @@ def test_bag_size_property(spark, n, bags, size):
     carried = {}
     for r in rows:
         assert 1 <= r.rownum <= n and carried.setdefault(r.rownum, r.x) == r.x
+
+
+_series = st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(min_value=-1000, max_value=1000)), max_size=8))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(_series, _series), min_size=1, max_size=12))
+def test_array_functions_match_brute_force(spark, pairs):
+    import math
+
+    from statframe.functions import arrays as A
+
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a array<int>, b array<int>")
+    got = df.select(
+        "i", A.array_mean("a").alias("mean"), A.array_stddev("a").alias("sd"), A.array_min("a").alias("mn"),
+        A.array_add("a", "b").alias("add"), A.squared_distance("a", "b").alias("sq"),
+    ).orderBy("i").collect()
+    for row, (a, b) in zip(got, pairs):
+        vals = [v for v in (a or []) if v is not None]
+        assert row.mn == (min(vals) if vals else None)
+        assert (row.mean is None) == (not vals) and (not vals or math.isclose(row.mean, sum(vals) / len(vals)))
+        if len(vals) > 1:
+            m = sum(vals) / len(vals)
+            assert math.isclose(row.sd, math.sqrt(sum((v - m) ** 2 for v in vals) / (len(vals) - 1)), rel_tol=1e-9, abs_tol=1e-9)
+        else:
+            assert row.sd is None
+        same = a is not None and b is not None and len(a) == len(b)
+        want_add = [None if x is None or y is None else x + y for x, y in zip(a, b)] if same else None
+        assert row.add == want_add
+        full = same and None not in a and None not in b
+        assert row.sq == (float(sum((x - y) ** 2 for x, y in zip(a, b))) if full else None)
