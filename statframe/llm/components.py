@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.llm.tables import stored
+from statframe.llm.tables import small_side, stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -25,8 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").distinct()
+        # Stored, so that Spark can split the join at a node with very many links.
+        smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest")
+        large = both.filter("v > u").join(small_side(smallest), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u")
         edges = stored(small.select("u", F.col("m").alias("v")).unionByName(small.select(F.col("v").alias("u"), F.col("m").alias("v"))).filter("u != v").distinct(), "links")

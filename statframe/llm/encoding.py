@@ -13,17 +13,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from statframe.llm.words import find_words
+from statframe.llm.words import SIGN, find_words
 
 MAX_CACHED_WORDS = 3_000_000
 
 # Lines other than letters with signs behind them. (A capital I with a dot turns into two characters.)
 _NOT_PLAIN = regex.compile(r"(?mV1)^(?![\p{L}--\u0130]*[!-/:-@\[-`\{-\~]*$).+$")
-_SIGN = np.zeros(256, bool)
-_SIGN[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 
 
 class TextEncoder:
@@ -75,7 +74,7 @@ class TextEncoder:
             ends = np.flatnonzero(self.ends_word[stream]) + 1
             first = np.array([words[i][0] for i in plain.tolist()])
             last = np.array([words[i][-1] for i in plain.tolist()])
-            pieces = np.cumsum(1 + (~_SIGN[first] & _SIGN[last]))
+            pieces = np.cumsum(1 + (~SIGN[first] & SIGN[last]))
             if len(ends) != pieces[-1]:
                 raise ValueError("the tokenizer splits a plain word in an unexpected way")
             ids = np.concatenate([stream, ids])
@@ -92,7 +91,10 @@ class TextEncoder:
             offsets = np.concatenate([[0], np.cumsum([len(x) + 1 for x in lists], dtype=np.int64)])
             return np.array([i for x in lists for i in (*x, end_id)], self.dtype), offsets
 
-        words = find_words(texts)
+        # Case and signs behind a word don't change its ids, but for letters with combining accents
+        # (which start with the byte CC) and for special tokens.
+        same = not any(pc.any(pc.match_substring(texts.cast(pa.large_binary()), x)).as_py() for x in (b"\xcc", b"<|"))
+        words = find_words(texts, lower=same, tails=not same)
         distinct, example, code = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > MAX_CACHED_WORDS:
             self._forget()

@@ -151,7 +151,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     first = stored(full.join(classes, (full["set_id"] == classes["set_id"]) & (full["doc_id"] == classes["first_id"]), "left_semi").drop("set_id"), "first-copies")
 
     keyed = first.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").count().filter("count > 1").select("key")
+    shared = small_side(stored(keyed.groupBy("key").count().filter("count > 1").select("key"), "common-keys"))
     rows = keyed.join(shared, "key").join(first.select("doc_id", "signature"), "doc_id")
     alike = map_groups(pair_blocks(stored(rows, "shared-keys"), "key", "doc_id", BLOCK_ROWS), ["key", "left", "right"], _signature_links, "a long, b long")
     families = connected_components(alike).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
@@ -160,7 +160,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     links = map_groups(pair_blocks(sets, "family", "doc_id", BLOCK_ROWS), ["family", "left", "right"], _set_links(percent), "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
-    own = classes.join(groups, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
+    own = stored(classes.join(groups, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component")), "classes")
     joined = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")).join(own, "set_id", "left")
     component = F.coalesce("component", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

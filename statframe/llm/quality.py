@@ -164,7 +164,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column |
 
     joined = documents.select("doc_id", "text").join(small_side(chosen), "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"), "text")
     sample = joined.mapInArrow(featured, "doc_id long, quality int, features binary").toArrow().sort_by("doc_id")
-    features = np.frombuffer(b"".join(sample.column("features").to_pylist()), "<f4").astype(float).reshape(sample.num_rows, -1)
+    features = np.frombuffer(b"".join(sample.column("features").to_pylist()), "<f4").astype(float).reshape(sample.num_rows, 2 * SIZE + 3)
     network = Network(features, sample.column("quality").to_numpy().astype(float))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,7 +89,9 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
 
     every = stored(texts.mapInArrow(find_anchors, "doc_id long, start int, windows int, seed long, passage long"), "anchors")
     seeds = every.groupBy("seed").agg(F.count("*").alias("n"), (F.min("passage") != F.max("passage")).alias("mixed")).filter("n > 1")
-    shared = stored(every.join(seeds.select("seed", "mixed"), "seed").drop("seed"), "shared-anchors")
+    # Spark splits a hot seed in a join of two tables, but not if one side is still being aggregated.
+    seeds = stored(seeds.select("seed", "mixed"), "shared-seeds")
+    shared = stored(every.join(small_side(seeds), "seed").drop("seed"), "shared-anchors")
     place = F.struct("doc_id", "start")
     firsts = stored(shared.groupBy("passage").agg(F.min(place).alias("first"), F.max("windows").alias("windows"), F.max("mixed").alias("mixed"), F.count("*").alias("n")), "passages")
     later = shared.join(firsts.filter("n > 1").select("passage", "first"), "passage").filter(place != F.col("first")).select("doc_id", "start", "windows")

@@ -25,6 +25,10 @@ _NGRAM_FACTOR = _random.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2)
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+SIGN = np.zeros(256, bool)
+SIGN[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _AS_IS = np.arange(256, dtype=np.uint8)
 _LOWER = _AS_IS.copy()
 _LOWER[65:91] += 32
@@ -84,8 +88,19 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             row = end
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split and hash all words; ``lower`` first maps A-Z to a-z. A null text has no words."""
+def _without_tails(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split ASCII signs that follow a word's last letter off as a word of their own."""
+    core = np.maximum.accumulate(np.where(SIGN[data], -1, np.arange(len(data))))[ends - 1] + 1
+    cut = core[(core > starts) & (core < ends) & _LETTER[data[core - 1]]]
+    return np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+
+
+def find_words(texts: pa.Array, lower: bool = False, tails: bool = True) -> Words:
+    """Split and hash all words. A null text has no words.
+
+    ``lower`` first maps A-Z to a-z.  Without ``tails``, signs at the end of a
+    word are words of their own.
+    """
     column = pc.fill_null(texts, "").cast(pa.large_binary())
     if column.offset:
         column = pa.concat_arrays([column])
@@ -107,6 +122,8 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     edge[1:-1] = blank[1:]
     edge[bounds] = True
     ends = np.flatnonzero(~blank & edge[1:]) + 1
+    if not tails:
+        starts, ends = _without_tails(data, starts, ends)
 
     # A word's hash is a polynomial over its bytes: a difference of prefix sums, moved to position 0.
     hashes = np.empty(len(starts), np.uint64)
