@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statframe.operators.groupkeys import KEY, packed, unpacked
 from statframe.operators.linear import design_moments, moments_of
 
 
@@ -81,7 +82,7 @@ def fit_elastic_net(
     moments = design_moments(df, label, features, groups).where(F.col("n") > 0)
     nvars = len(features) + 1
     names = list(features)
-    keys = list(groups)
+    keys = [KEY] if groups else []
 
     def run(batches):
         for pdf in batches:
@@ -101,7 +102,7 @@ def fit_elastic_net(
             yield pd.DataFrame(rows, columns=[*keys, "features_selected", "coef_nonzero", "intercept", "num_rows"])
 
     schema = T.StructType(
-        [moments.schema[g] for g in keys]
+        [T.StructField(k, T.StringType()) for k in keys]
         + [
             T.StructField("features_selected", T.ArrayType(T.StringType())),
             T.StructField("coef_nonzero", T.ArrayType(T.DoubleType())),
@@ -109,7 +110,9 @@ def fit_elastic_net(
             T.StructField("num_rows", T.LongType()),
         ]
     )
-    return moments.mapInPandas(run, schema)
+    if not groups:
+        return moments.mapInPandas(run, schema)
+    return unpacked(packed(moments, groups).mapInPandas(run, schema), [moments.schema[g] for g in groups])
 
 
 def elastic_net_report(model: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

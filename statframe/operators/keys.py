@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.operators.joins import BROADCAST_ROWS
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:
@@ -13,21 +13,13 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
 
     ``num_rows`` counts the rows carrying it and ``num_distinct`` the
     distinct full rows among them (nulls equal nulls), so 1 means pure
-    repeats.  A first aggregation counts rows per key (partial aggregation
-    keeps a hot key cheap, and reading the key column alone is cheap enough
-    to repeat rather than cache); only rows of offending keys are then
-    compared in full.  When the offending keys are few they are broadcast into a
-    semi-join; otherwise all rows are compared in one two-level aggregation.
+    repeats.  The table is read once.  Only the key and a 256-bit digest of
+    the rest of the row are shuffled, however wide the rows are, and repeats
+    are counted before they move.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("num_rows"))
-    bad = per_key.where(F.col(key).isNull() | (F.col("num_rows") > 1))
-    n_bad = bad.count()
-    if n_bad <= BROADCAST_ROWS:
-        keys = F.broadcast(bad.select(F.col(key).alias("__k")))
-        subset = df.join(keys, df[key].eqNullSafe(keys["__k"]), "left_semi")
-    else:
-        subset = df
-    per_row = subset.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    rest = [c for c in df.columns if c != key]
+    digest = F.sha2(F.to_json(F.struct(*rest), _TIMES), 256) if rest else F.lit("")
+    per_row = df.select(key, digest.alias("__row")).groupBy(key, "__row").agg(F.count(F.lit(1)).alias("__copies"))
     out = per_row.groupBy(key).agg(
         F.sum("__copies").cast("long").alias("num_rows"), F.count(F.lit(1)).cast("long").alias("num_distinct")
     )

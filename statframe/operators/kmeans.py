@@ -6,15 +6,12 @@ exact one-pass selections: each row gets a keyed uniform ``u``, and the row
 minimising ``-ln(1 - u) / D^2`` wins (an exponential race, which picks rows
 in proportion to ``D^2``), found by ``min_by`` with partial aggregation.
 
-Each Lloyd round is one aggregation pass: every vector is assigned to its
-nearest centroid (ties to the lower index) with the distances written out as
-JVM arithmetic on the k centroids; per cluster the count and per-dimension
-sums give the new means (an empty cluster keeps its centre).  The same pass
-assigns under the previous centroids too, so the share of vectors that
-changed cluster, and the objective, need no extra pass.  Only k centroids
-travel to the driver between rounds.  For many centroid coordinates the
-assignment runs per Arrow batch with NumPy instead of as one long JVM
-expression; the per-cluster sums stay a JVM aggregation either way.
+Each Lloyd round is one pass over the vectors: every task assigns its own with
+NumPy (ties to the lower centroid), adds them up and returns one row per
+cluster, so no vector leaves the task.  The sums give the new means; an empty
+cluster keeps its centre.  The same pass assigns under the previous centroids
+too, so the share of vectors that changed cluster, and the objective, need no
+extra pass.  Only k centroids travel between rounds.
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,82 +29,76 @@ from statframe.functions.arrays import complete_vector
 from statframe.functions.random import keyed_uniform
 
 
-def _dist_sql(col: str, centre: Sequence[float]) -> str:
-    return " + ".join(f"(`{col}`[{i}] - ({float(c)!r}D)) * (`{col}`[{i}] - ({float(c)!r}D))" for i, c in enumerate(centre))
+DISTANCES = ("squared_euclidean", "cosine")
 
 
-def _nearest_sql(col: str, centres: Sequence[Sequence[float]]) -> tuple[str, str]:
-    """SQL for (index of the nearest centre, ties to the lower index; its squared distance)."""
-    dists = [f"({_dist_sql(col, c)})" for c in centres]
-    arr = "array(" + ", ".join(dists) + ")"
-    return f"array_position({arr}, array_min({arr})) - 1", f"array_min({arr})"
+def _matrix(batch: pa.RecordBatch, col: str, dim: int, distance: str) -> np.ndarray:
+    x = batch.column(col).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dim)
+    return x / np.sqrt((x * x).sum(axis=1))[:, None] if distance == "cosine" else x
 
 
-# Up to this many centroid coordinates the distances are written out as JVM
-# arithmetic on literals; beyond it each Arrow batch is assigned with NumPy.
-MAX_LITERAL_COORDS = 256
+def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre of each row, ties to the lower one, and the squared distance to it."""
+    best, at = np.full(len(x), np.inf), np.zeros(len(x), np.int64)
+    for j, centre in enumerate(centres):
+        d = x - centre
+        d = np.einsum("ij,ij->i", d, d)
+        closer = d < best
+        best[closer], at[closer] = d[closer], j
+    return at, best
 
 
-def _assign_with_numpy(vecs: DataFrame, col: str, dim: int, current, previous, carry: Sequence[str] = ()) -> DataFrame:
-    """(carry..., col, a, d2, prev) per vector, computed batch-wise with NumPy in ``mapInPandas``."""
-    cur = np.asarray(current, dtype=float)
-    prev = None if previous is None else np.asarray(previous, dtype=float)
-
-    def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        d = (x * x).sum(1)[:, None] - 2.0 * x @ c.T + (c * c).sum(1)[None, :]
-        idx = d.argmin(1)
-        diff = x - c[idx]
-        return idx, (diff * diff).sum(1)
-
-    def run(batches):
-        for pdf in batches:
-            x = np.stack(pdf[col].to_numpy()) if len(pdf) else np.empty((0, dim))
-            a, d2 = nearest(x, cur)
-            p = nearest(x, prev)[0] if prev is not None else np.full(len(pdf), -1)
-            out = {c: pdf[c] for c in carry}
-            out.update({col: pdf[col], "a": a.astype("int32"), "d2": d2, "prev": p.astype("int32")})
-            yield pd.DataFrame(out)
-
-    schema = T.StructType([vecs.schema[c] for c in carry] + [vecs.schema[col], T.StructField("a", T.IntegerType()),
-                           T.StructField("d2", T.DoubleType()), T.StructField("prev", T.IntegerType())])
-    return vecs.select(*carry, col).mapInPandas(run, schema)
-
-
-def _assigned(vecs: DataFrame, col: str, dim: int, current, previous, carry: Sequence[str] = ()) -> DataFrame:
-    """(carry..., col, a, d2, prev): nearest centre now and under ``previous`` (-1 when None)."""
-    small = len(current) * dim <= MAX_LITERAL_COORDS and (previous is None or len(previous) * dim <= MAX_LITERAL_COORDS)
-    if small:
-        # each distance is projected once, then compared by name
-        dist = [f"({_dist_sql(col, c)}) AS __c{j}" for j, c in enumerate(current)]
-        dist += [f"({_dist_sql(col, c)}) AS __p{j}" for j, c in enumerate(previous or [])]
-        cur = "array(" + ", ".join(f"__c{j}" for j in range(len(current))) + ")"
-        exprs = [f"array_position({cur}, array_min({cur})) - 1 AS a", f"array_min({cur}) AS d2"]
-        if previous:
-            prev = "array(" + ", ".join(f"__p{j}" for j in range(len(previous))) + ")"
-            exprs.append(f"array_position({prev}, array_min({prev})) - 1 AS prev")
-        else:
-            exprs.append("-1 AS prev")
-        keep = [f"`{c}`" for c in carry] + [f"`{col}`"]
-        return vecs.selectExpr(*keep, *dist).selectExpr(*keep, *exprs)
-    return _assign_with_numpy(vecs, col, dim, current, previous, carry)
-
-
-def _seed(vecs: DataFrame, col: str, key: str, k: int, dim: int, seed: int) -> tuple[int, list[list[float]]]:
+def _seed(vecs: DataFrame, col: str, k: int, dim: int, seed: int, distance: str) -> tuple[int, list[list[float]]]:
     """(number of vectors, k seeds); the count rides on the first seeding pass."""
-    head = vecs.agg(F.count(F.lit(1)).alias("n"), F.min_by(col, keyed_uniform(seed, F.col(key), salt="kmeans-0")).alias("c")).first()
+    head = vecs.agg(F.count(F.lit(1)).alias("n"), F.min_by(col, keyed_uniform(seed, F.col("__key"), salt="kmeans-0")).alias("c")).first()
     if head["n"] == 0:
         return 0, []
     centres = [list(head["c"])]
     for j in range(1, k):
-        u = keyed_uniform(seed, F.col(key), salt=f"kmeans-{j}")
-        scored = _assigned(vecs, col, dim, centres, None, [key]).select(col, "d2", u.alias("u"))
-        race = F.when(F.col("d2") > 0, -F.log1p(-F.col("u")) / F.col("d2"))
-        row = scored.agg(F.min_by(col, race).alias("far"), F.min_by(col, F.col("u")).alias("any")).first()
-        pick = row["far"] if row["far"] is not None else row["any"]
-        centres.append(list(pick))
+        known = np.array(centres, float)
+        if distance == "cosine":
+            known /= np.sqrt((known * known).sum(axis=1))[:, None]
+
+        def race(batches, known=known):
+            """A task's winner of the race, and its smallest draw for when all distances are 0."""
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                u, d2 = batch.column("u").to_numpy(), nearest(_matrix(batch, col, dim, distance), known)[1]
+                time = np.divide(-np.log1p(-u), d2, out=np.full(len(u), np.inf), where=d2 > 0)
+                i, a = int(time.argmin()), int(u.argmin())
+                rows = batch.column(col).take(pa.array([i, a]))
+                yield pa.RecordBatch.from_arrays([rows, pa.array([time[i], np.inf]), pa.array([u[i], u[a]])], names=["v", "time", "u"])
+
+        drawn = vecs.select(col, keyed_uniform(seed, F.col("__key"), salt=f"kmeans-{j}").alias("u"))
+        winners = drawn.mapInArrow(race, T.StructType([T.StructField("v", vecs.schema[col].dataType), T.StructField("time", T.DoubleType()), T.StructField("u", T.DoubleType())]))
+        centres.append(list(winners.agg(F.min_by("v", F.struct("time", "u"))).first()[0]))
     return int(head["n"]), centres
 
 
+def _round(vecs: DataFrame, col: str, dim: int, current, previous, distance: str) -> list:
+    """Per cluster: ``n`` vectors, ``obj`` sum of squared distances, ``moved`` since ``previous`` and sums ``s{i}``.
+
+    Tasks add up their own vectors and return one row per cluster.
+    """
+    now, before = np.array(current, float), None if previous is None else np.array(previous, float)
+    k, names = len(now), ["a", "n", "obj", "moved", *[f"s{i}" for i in range(dim)]]
+
+    def add(batches):
+        total = np.zeros((k, dim + 3))
+        for batch in batches:
+            x = _matrix(batch, col, dim, distance)
+            at, d2 = nearest(x, now)
+            moved = at != nearest(x, before)[0] if before is not None else np.ones(len(x), bool)
+            for j, v in enumerate((np.ones(len(x)), d2, moved, *x.T)):
+                total[:, j] += np.bincount(at, v, k)
+        used = np.flatnonzero(total[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c) for c in np.ascontiguousarray(total[used].T)]], names=names)
+
+    partial = vecs.select(col).mapInArrow(add, "a long, " + ", ".join(f"{n} double" for n in names[1:]))
+    return partial.groupBy("a").agg(*[F.sum(n).alias(n) for n in names[1:]]).collect()
+
+
 def kmeanspp(
     df: DataFrame,
     col: str,
@@ -118,32 +109,38 @@ def kmeanspp(
     seed: int = 0,
     max_iter: int = 20,
     min_frac_reassigned: float = 0.001,
+    distance: str = "squared_euclidean",
 ) -> dict:
     """Cluster the complete ``dim``-element vectors of ``col`` into ``k`` groups.
 
-    Rows whose vector is null, of another length or holding a null element
-    are skipped.  ``key`` identifies rows for the seeding draws (default: the
-    vector itself).  Stops after ``max_iter`` rounds, or earlier when a
-    further round would reassign under ``min_frac_reassigned`` of the
-    vectors.  Returns ``centroids``, ``objective`` (sum of squared distances
-    to the nearest returned centroid), ``frac_reassigned`` (share of vectors
-    a further round would move) and ``num_iterations``.
+    ``distance`` is ``squared_euclidean``, with means as centroids, or
+    ``cosine``, with means of the vectors' directions scaled to length 1 (zero
+    vectors have no direction and are skipped).  Rows whose vector is null, of
+    another length or holding a null element are skipped.  ``key`` identifies
+    rows for the seeding draws; without it each row draws by its vector and its
+    place in the input.  Stops after ``max_iter`` rounds, or earlier when a
+    further round would reassign under ``min_frac_reassigned`` of the vectors.
+    Returns ``centroids``, ``objective`` (sum of distances to the nearest
+    returned centroid), ``frac_reassigned`` (share of vectors a further round
+    would move) and ``num_iterations``.
     """
-    key_col = key or "__key"
-    src = df if key else df.withColumn("__key", F.xxhash64(col))
-    vecs = src.where(complete_vector(col, dim)).select(key_col, col).persist(StorageLevel.MEMORY_AND_DISK)
+    if distance not in DISTANCES:
+        raise ValueError(f"distance must be one of {DISTANCES}")
+    identity = F.col(key) if key else F.xxhash64(F.col(col), F.monotonically_increasing_id())
+    usable = complete_vector(col, dim)
+    if distance == "cosine":
+        usable = usable & F.exists(col, lambda v: v != 0)
+    vecs = df.select(identity.alias("__key"), col).where(usable).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total, current = _seed(vecs, col, key_col, k, dim, seed)
+        total, current = _seed(vecs, col, k, dim, seed, distance)
         if total == 0:
             return {"centroids": [], "objective": None, "frac_reassigned": None, "num_iterations": 0}
+        if distance == "cosine":
+            current = [_unit(c) for c in current]
         previous = None
         rounds = 0
         while True:
-            rows = _assigned(vecs, col, dim, current, previous)
-            sums = [F.sum(F.col(col)[i]).alias(f"s{i}") for i in range(dim)]
-            stats = rows.groupBy("a").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("d2").alias("obj"), F.count_if(F.col("a") != F.col("prev")).alias("moved"), *sums
-            ).collect()
+            stats = _round(vecs, col, dim, current, previous, distance)
             objective = float(sum(r["obj"] for r in stats))
             frac = sum(r["moved"] for r in stats) / total
             if (previous is not None and frac < min_frac_reassigned) or rounds == max_iter:
@@ -152,14 +149,39 @@ def kmeanspp(
             updated = []
             for j in range(k):
                 r = by_cluster.get(j)
-                updated.append([r[f"s{i}"] / r["n"] for i in range(dim)] if r else list(current[j]))
+                mean = [r[f"s{i}"] / r["n"] for i in range(dim)] if r else list(current[j])
+                updated.append(_unit(mean) if distance == "cosine" else mean)
             previous, current = current, updated
             rounds += 1
+        if distance == "cosine":
+            objective /= 2  # half the squared distance of two directions is 1 - cosine
         return {"centroids": current, "objective": objective, "frac_reassigned": frac, "num_iterations": rounds}
     finally:
         vecs.unpersist()
 
 
+def assign_clusters(df: DataFrame, key: str, col: str, dim: int, centroids: Sequence[Sequence[float]], distance: str = "squared_euclidean") -> DataFrame:
+    """``key``, ``cluster`` and ``distance`` to its centroid for every vector that ``kmeanspp`` uses."""
+    usable = complete_vector(col, dim)
+    if distance == "cosine":
+        usable = usable & F.exists(col, lambda v: v != 0)
+    centres = np.array(centroids, float).reshape(-1, dim)
+
+    def assign(batches):
+        for batch in batches:
+            at, d2 = nearest(_matrix(batch, col, dim, distance), centres)
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(at, pa.int32()), pa.array(d2 / 2 if distance == "cosine" else d2)], names=[key, "cluster", "distance"])
+
+    schema = T.StructType([df.schema[key], T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())])
+    return df.select(key, col).where(usable).mapInArrow(assign, schema)
+
+
+def _unit(v: Sequence[float]) -> list[float]:
+    """``v`` scaled to length 1; a zero mean stays as it is."""
+    length = float(np.sqrt(np.dot(v, v)))
+    return [float(x) / length for x in v] if length else list(v)
+
+
 KMEANS_SCHEMA = T.StructType(
     [
         T.StructField("centroids", T.ArrayType(T.ArrayType(T.DoubleType()))),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statframe.operators.distributions import student_t_two_sided
+from statframe.operators.groupkeys import KEY, packed, unpacked
 
 ALIAS_TOL = 1e-12
 _ARR = T.ArrayType(T.DoubleType(), True)
@@ -50,7 +51,11 @@ def design_moments(df: DataFrame, label: str, features: Sequence[str], groups: S
     counted in ``rows_total`` only.
     """
     if len(features) > WIDE_FEATURES:
-        return _wide_moments(df, label, features, groups)
+        if df.isStreaming:
+            raise ValueError(f"a streamed fit takes at most {WIDE_FEATURES} features: more need a second pass over the rows")
+        if not groups:
+            return _wide_moments(df, label, features, groups)
+        return unpacked(_wide_moments(packed(df, groups), label, features, [KEY]), [df.schema[g] for g in groups])
     names = [label, *features]
     usable = _all_present(names)
     vals = [F.when(usable, F.col(c).cast("double")) for c in names]
@@ -297,10 +302,14 @@ def models_from_moments(
     """Solve each row of a ``design_moments`` table into a model row (see ``fit_ols``)."""
     if not keep_empty:
         moments = moments.where(F.col("n") > 0)
-    fields = _group_fields(moments, groups) + MODEL_FIELDS
+    fields = list(MODEL_FIELDS)
     if estimable_only:
         fields.append(T.StructField("terms", T.ArrayType(T.IntegerType())))
-    return moments.mapInPandas(_solve_batches(list(groups), n_features + 1, estimable_only), T.StructType(fields))
+    if not groups:
+        return moments.mapInPandas(_solve_batches([], n_features + 1, estimable_only), T.StructType(fields))
+    keyed = T.StructType([T.StructField(KEY, T.StringType()), *fields])
+    solved = packed(moments, groups).mapInPandas(_solve_batches([KEY], n_features + 1, estimable_only), keyed)
+    return unpacked(solved, _group_fields(moments, groups))
 
 
 def linear_score(coef: Sequence[float], features: Sequence[str]) -> Column:

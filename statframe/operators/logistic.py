@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statframe.operators.distributions import normal_two_sided
+from statframe.operators.groupkeys import KEY, packed, unpacked
 from statframe.operators.joins import BROADCAST_ROWS
 from statframe.operators.linear import WIDE_FEATURES
 from statframe.session import ensure_checkpoint_dir
@@ -299,6 +300,10 @@ def fit_logistic(
     ``converged``, ``num_rows`` and ``rows_total``; groups without usable
     rows have null statistics and ``num_rows`` 0.
     """
+    if groups and list(groups) != [KEY]:
+        keyed = packed(df.select(*groups, *[F.col(c).alias(f"__x{i}") for i, c in enumerate([label, *features])]), groups)
+        fit = fit_logistic(keyed, "__x0", [f"__x{i + 1}" for i in range(len(features))], [KEY], max_iter=max_iter, tol=tol)
+        return unpacked(fit, [df.schema[g] for g in groups])
     spark = df.sparkSession
     k = len(features) + 1
     names = [label, *features]

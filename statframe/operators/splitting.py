@@ -10,13 +10,17 @@ small aggregations) instead of a global sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statframe.functions.random import BITS, UNIT, keyed_bits
+from statframe.operators.joins import BROADCAST_ROWS
 
 _BUCKET_BITS = 16
+COPIES_PER_TASK = 1_000_000
 
 
 def labelled(u: Column, fraction: float) -> Column:
@@ -70,34 +74,53 @@ def kth_smallest_bits(df: DataFrame, col: str, k: int, bits: int = BITS) -> tupl
     return prefix, below
 
 
+def _one_draw_per_copy(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """``df`` with draws ``__u`` and ``__t`` that depend on the data only.
+
+    Rows with a key of their own stay in place and draw by that key.  Rows that
+    share a key are counted per distinct row; each copy then draws by the row's
+    content and its copy number.  Counting collapses a row that repeats very
+    often before it moves, and its copies are spread over tasks again.
+    """
+    columns = df.columns
+    shared = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    if shared.count() <= BROADCAST_ROWS:
+        shared = F.broadcast(shared)
+    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(shared[f"__k{i}"]) for i, k in enumerate(keys)])
+    single = df.join(shared, same, "left_anti").withColumn("__copy", F.lit(0).cast("long"))
+    counted = df.join(shared, same, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    blocks = counted.withColumn("__from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n"), F.lit(COPIES_PER_TASK).cast("long"))))
+    spread = blocks.repartition(F.xxhash64(*columns), F.col("__from"))
+    copies = spread.withColumn("__copy", F.explode(F.sequence("__from", F.least("__n", F.col("__from") + COPIES_PER_TASK - 1)))).select(*columns, "__copy")
+    content = [F.col(k) for k in keys]
+    every = single.unionByName(copies)
+    by_copy = F.when(F.col("__copy") > 0, F.xxhash64(*columns, "__copy"))
+    return every.select(
+        *columns,
+        keyed_bits(seed, *content, by_copy, salt="exact").alias("__u"),
+        keyed_bits(seed, *content, by_copy, salt="tie").alias("__t"),
+    )
+
+
 def split_exact(df: DataFrame, keys: Sequence[str], fraction: float = 0.8, seed: int = 0) -> DataFrame:
     """Label exactly ``floor(fraction * N)`` rows 'train', chosen uniformly at random.
 
-    Rows are ranked by ``hash(seed, keys)``; rows sharing a key tie, and a
-    tie at the boundary is broken by a second draw over each row's position.
-    Rows sharing a key are exact copies in the intended inputs, so which of
-    them is chosen does not change the result.  The row positions are read
-    in several passes, so ``df`` must be deterministic: a table scan (with
-    filters and projections) or a checkpointed frame.
+    Every row has a draw of its own, copies of a row included, and the rows
+    with the smallest draws are 'train'.  The outcome depends on the data and
+    the seed only, not on partitioning.  ``df`` is read in several passes, so
+    it must be deterministic: a table scan (with filters and projections) or a
+    checkpointed frame.
     """
-    u_col, t_col = "__u", "__t"
     n = df.count()
-    k = int(fraction * n)
-    ranked = df.withColumn(u_col, keyed_bits(seed, *[F.col(c) for c in keys], salt="exact"))
-    ranked = ranked.withColumn(t_col, keyed_bits(seed, F.monotonically_increasing_id(), salt="tie"))
+    k = int(Decimal(str(fraction)) * n)
+    ranked = _one_draw_per_copy(df, keys, seed)
     if k <= 0:
         cond = F.lit(False)
     elif k >= n:
         cond = F.lit(True)
     else:
-        u_star, below = kth_smallest_bits(ranked, u_col, k)
-        need = k - below
-        ties = ranked.where(F.col(u_col) == F.lit(u_star))
-        n_ties = ties.count()
-        if need >= n_ties:
-            cond = F.col(u_col) <= F.lit(u_star)
-        else:
-            t_star, _ = kth_smallest_bits(ties, t_col, need)
-            cond = (F.col(u_col) < F.lit(u_star)) | ((F.col(u_col) == F.lit(u_star)) & (F.col(t_col) <= F.lit(t_star)))
-    out = ranked.withColumn("train_test", F.when(cond, F.lit("train")).otherwise(F.lit("test")))
-    return out.select(*df.columns, "train_test")
+        u_star, below = kth_smallest_bits(ranked, "__u", k)
+        ties = ranked.where(F.col("__u") == F.lit(u_star))
+        t_star, _ = kth_smallest_bits(ties, "__t", k - below)
+        cond = (F.col("__u") < F.lit(u_star)) | ((F.col("__u") == F.lit(u_star)) & (F.col("__t") <= F.lit(t_star)))
+    return ranked.withColumn("train_test", F.when(cond, F.lit("train")).otherwise(F.lit("test"))).select(*df.columns, "train_test")

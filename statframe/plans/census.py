@@ -116,6 +116,18 @@ def census_earnings_ols_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return term_report(model, TERMS, ["state"], carry=["num_rows"])
 
 
+def census_earnings_ols_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """A separate earnings regression per survey year, one row per year and term.
+
+    The grouped model table and its summary row are saved.
+    """
+    fit = fit_ols(census(spark, folder), LABEL, FEATURES, ["survey_year"], keep_empty=True).persist()
+    model = save_table(fit.where(F.col("num_rows") > 0).select("survey_year", *MODEL_COLUMNS), "census_earnings_ols_by_year")
+    save_table(summary_row(fit, "linregr", LABEL, TERMS, "survey_year"), "census_earnings_ols_by_year_summary")
+    fit.unpersist()
+    return term_report(model, TERMS, ["survey_year"], carry=["num_rows"])
+
+
 def census_record_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of census rows, repeats and rows with nulls included."""
     return census(spark, folder).agg(F.count(F.lit(1)).alias("num_rows"))

@@ -72,6 +72,16 @@ def house_price_ols_by_bedroom(spark: SparkSession, folder: str) -> DataFrame:
     return model
 
 
+def house_price_ols_by_zip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per postal area and term, for areas with enough listings for p-values.
+
+    The models of all areas are saved.
+    """
+    fit = fit_ols(listings(spark, folder), LABEL, FEATURES, ["zip"])
+    model = save_table(fit.select("zip", *MODEL_COLUMNS), "house_price_ols_by_zip")
+    return term_report(model.where(F.col("p_values").isNotNull()), TERMS, ["zip"], stats=GROUP_REPORT_STATS)
+
+
 def house_price_ols_by_bedroom_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per bedroom group and term; groups too small for inference keep null statistics."""
     return term_report(price_fit_by_bedroom(spark, folder), TERMS, ["bedroom"], stats=GROUP_REPORT_STATS)

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from statframe.functions.random import keyed_uniform
 from statframe.operators.keys import key_violations
-from statframe.operators.linear import summary_row, term_report
+from statframe.operators.joins import attach_by_key
+from statframe.operators.linear import linear_score_from, summary_row, term_report
 from statframe.operators.logistic import correct_flag, fit_logistic, logistic_predict
 from statframe.operators.splitting import split_exact, split_seeded, split_unseeded
 from statframe.sources import append_by_position, read_table, save_table
@@ -81,6 +82,20 @@ def heart_attack_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(scored.select("patient_id", "logr_predict", LABEL, "correct"), "heart_attack_predictions")
 
 
+def heart_attack_predictions_by_clinic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every patient's prediction by the model of the patient's own clinic; saved.
+
+    Without a converged model for the clinic there is no prediction.
+    """
+    rows = patients(spark, folder)
+    fit = fit_logistic(rows, LABEL, FEATURES, ["clinic"]).where(F.col("num_rows") > 0).select("clinic", "coef", "converged")
+    scored = attach_by_key(rows, fit, ["clinic"])
+    above = linear_score_from("coef", FEATURES) > 0
+    predicted = F.when(F.col("converged") & above.isNotNull(), above.cast("int"))
+    scored = scored.withColumn("logr_predict", predicted).withColumn("correct", correct_flag(F.col("logr_predict"), F.col(LABEL)))
+    return save_table(scored.select("patient_id", "clinic", "logr_predict", LABEL, "correct", "converged"), "heart_attack_predictions_by_clinic")
+
+
 def heart_attack_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Training accuracy: the mean of the correctness flag over scored rows."""
     coef = attack_fit(spark, folder).first()["coef"]

@@ -5,7 +5,7 @@ point them at shared storage:
 
 * ``spark.statframe.tablesDir`` - root folder of written tables; defaults to
   ``spark.sql.warehouse.dir``.
-* ``spark.checkpoint.dir`` - reliable checkpoints and streaming progress;
+* ``spark.checkpoint.dir`` - reliable checkpoints and intermediate tables;
   defaults to ``<tables root>/_checkpoints`` when the session has none.
 """
 
@@ -56,14 +56,3 @@ def keyed_table_path(spark: SparkSession, name: str, *identity: str) -> str:
     share (and never resume into) one output table.
     """
     return f"{tables_root(spark)}/{name}-{_digest(*identity)}"
-
-
-def stream_checkpoint(spark: SparkSession, name: str, *identity: str) -> str:
-    """Progress folder of a streaming job, keyed by what it reads and writes.
-
-    A restart with the same source and sink resumes from the same folder; a
-    job pointed at other data gets a fresh one.
-    """
-    digest = _digest(*identity)
-    base = spark.conf.get("spark.checkpoint.dir", None) or f"{tables_root(spark)}/_checkpoints"
-    return f"{base.rstrip('/')}/streams/{name}-{digest}"

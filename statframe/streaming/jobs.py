@@ -1,17 +1,18 @@
 """Streaming versions of the regression fit and the tokenizer.
 
-Both read a Parquet source incrementally (``readStream``), keep their
-progress in a checkpoint folder keyed by source and sink, and run with an
+Both read a Parquet source incrementally (``readStream``) and run with an
 ``availableNow`` trigger: everything that has arrived is processed in one or
-more micro-batches, then the query stops.  A restart with the same folders
-resumes where the last committed batch ended, so rows are neither lost nor
-counted twice.
+more micro-batches, then the query stops.  Each output table keeps its job's
+progress in a folder of its own (``_progress``, which readers of the table
+skip), so a restart resumes where the last committed batch ended and rows are
+neither lost nor counted twice.  Removing a table removes its progress too.
 
 * The regression keeps its per-group moments (count, means, centred
   co-moments) in Spark's state store as a streaming aggregation; moments
   merge exactly, so the state after any sequence of batches equals the batch
   aggregate over all rows read.  After each batch the current model is
-  solved from the state and published, replacing the previous one.
+  solved from the state and published as a new version next to the earlier
+  ones, so that a complete model can be read at any time.
 * Output tables are keyed by their source (``<table>-<digest>``), so a job
   pointed at other data writes, and resumes, elsewhere.
 * The tokenizer is stateless and appends each batch's words to a Parquet
@@ -21,17 +22,17 @@ counted twice.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statframe.operators.linear import design_moments, models_from_moments
 from statframe.operators.tokens import tokenize
-from statframe.session import keyed_table_path, stream_checkpoint
+from statframe.session import keyed_table_path
 
+VERSION = "version"
 MODEL_COLUMNS = ["coef", "std_err", "t_stats", "p_values", "r2", "num_rows"]
 
 
@@ -47,25 +48,8 @@ def _as_glob(path: str) -> str:
     return f"{head}/{{{name}}}"
 
 
-def _has_output(spark: SparkSession, sink: str) -> bool:
-    try:
-        spark.read.parquet(sink).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _progress_folder(spark: SparkSession, table: str, source: str, sink: str) -> str:
-    """The checkpoint to resume from; a fresh generation when the output is missing.
-
-    Progress without its output (for example, an output folder removed by
-    hand) cannot be resumed meaningfully, so the job starts over from the
-    source into a new progress folder instead of deleting the old one.
-    """
-    checkpoint = stream_checkpoint(spark, table, source, sink)
-    if _has_output(spark, sink):
-        return checkpoint
-    return f"{checkpoint}-{uuid.uuid4().hex[:12]}"
+def _progress_folder(sink: str) -> str:
+    return f"{sink}/_progress"
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -94,22 +78,24 @@ def stream_linear_model(
     """
     moments = design_moments(_source(spark, source, schema, max_files_per_trigger), label, features, groups)
     sink = keyed_table_path(spark, table, source)
-    checkpoint = _progress_folder(spark, table, source, sink)
     n_features = len(features)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         model = models_from_moments(batch, n_features, groups, keep_empty=not groups).select(*groups, *MODEL_COLUMNS)
-        model.write.mode("overwrite").parquet(sink)
+        # One file, so that the version appears as a whole; a repeated batch replaces its own version only.
+        model.coalesce(1).write.mode("overwrite").parquet(f"{sink}/{VERSION}={batch_id}")
 
     query = (
         moments.writeStream.outputMode("complete")
         .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", _progress_folder(sink))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    versions = spark.read.parquet(sink)
+    latest = versions.agg(F.max(VERSION)).first()[0]
+    return versions.where(F.col(VERSION) == latest).drop(VERSION)
 
 
 def stream_tokens(
@@ -125,12 +111,11 @@ def stream_tokens(
     """Append the words of each newly arrived row to a token table; return the table."""
     tokens = tokenize(_source(spark, source, schema, max_files_per_trigger), id_col, text_col)
     sink = keyed_table_path(spark, table, source)
-    checkpoint = _progress_folder(spark, table, source, sink)
     query = (
         tokens.writeStream.format("parquet")
         .outputMode("append")
         .option("path", sink)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", _progress_folder(sink))
         .trigger(availableNow=True)
         .start()
     )

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statframe.operators.linear import fit_ols
-from statframe.plans import assays, census, houses, patients
+from statframe.operators.logistic import fit_logistic
+from statframe.plans import assays, census, embeddings, houses, patients
 
 FOLDERS = ["odd", "sf0.01"]
 
@@ -137,3 +138,37 @@ def test_grouped_elastic_net_equals_separate_fits(spark, folder):
         assert alone.features_selected == grouped[bedroom].features_selected
         assert np.allclose(alone.coef_nonzero, grouped[bedroom].coef_nonzero, rtol=1e-9)
         assert alone.intercept == pytest.approx(grouped[bedroom].intercept, rel=1e-9)
+
+
+def test_per_year_and_per_zip_fits_match_separate_fits(spark, folder):
+    rows = census.census(spark, folder)
+    report = census.census_earnings_ols_by_year(spark, folder).collect()
+    assert {r.survey_year for r in report} == {r[0] for r in rows.select("survey_year").distinct().collect()}
+    year = report[0].survey_year
+    alone = fit_ols(rows.where(F.col("survey_year") == year), "earns", ["hours", "bachelor", "married"]).first()
+    got = {r.attribute: r for r in report if r.survey_year == year}
+    assert np.allclose([got[a].coef for a in ("1", "hours", "bachelor", "married")], alone.coef, rtol=1e-8)
+    assert got["1"].num_rows == alone.num_rows
+    areas = houses.house_price_ols_by_zip_report(spark, folder).collect()
+    assert all(n == 4 for n in Counter(r.zip for r in areas).values())
+    assert areas and all(r.standard_error is not None for r in areas)
+
+
+def test_predictions_by_clinic_follow_the_clinics_own_model(spark, folder):
+    rows = patients.heart_attack_predictions_by_clinic(spark, folder)
+    assert rows.count() == patients.patients(spark, folder).count()
+    clinic = rows.where("converged").groupBy("clinic").count().orderBy(F.desc("count")).first()["clinic"]
+    own = patients.patients(spark, folder).where(F.col("clinic") == clinic)
+    alone = patients._scored(own, fit_logistic(own, "second_attack", ["treatment", "trait_anxiety"]).first().coef)
+    columns = ["patient_id", "logr_predict", "second_attack", "correct"]
+    assert Counter(map(tuple, rows.where(F.col("clinic") == clinic).select(columns).collect())) == Counter(map(tuple, alone.select(columns).collect()))
+
+
+def test_direction_clusters_match_their_centroids(spark, folder):
+    found = embeddings.embedding_direction_clusters(spark, folder).orderBy("cluster").collect()
+    used = [np.array(r[0], float) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("embedding").collect() if r[0] is not None and len(r[0]) == 64 and None not in r[0]]
+    units = np.stack([v / np.linalg.norm(v) for v in used if np.isfinite(v).all() and v.any()])
+    cosine = units @ np.array([r.centroid for r in found]).T
+    assert [r.cluster for r in found] == list(range(10))
+    assert np.bincount(cosine.argmax(1), minlength=10).tolist() == [r.num_vectors for r in found]
+    assert np.isclose(sum(r.num_vectors * (r.mean_distance or 0) for r in found), (1 - cosine.max(1)).sum())

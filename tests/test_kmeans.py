@@ -45,12 +45,20 @@ def test_vector_mean(spark):
     assert [(r.g, r.mean_vector, r.num_vectors) for r in out] == [("x", [2.0, 3.0], 2)]
 
 
-def test_vectorised_assignment_matches_expressions(spark, monkeypatch):
-    import statframe.operators.kmeans as K
-
-    df = frame(spark, KM_SAMPLE, KM_SCHEMA)
-    a = kmeanspp(df, "points", 2, 13, key="pid", seed=4)
-    monkeypatch.setattr(K, "MAX_LITERAL_COORDS", 0)
-    b = kmeanspp(df, "points", 2, 13, key="pid", seed=4)
-    assert np.allclose(a["centroids"], b["centroids"]) and a["num_iterations"] == b["num_iterations"]
-    assert a["objective"] == pytest.approx(b["objective"], rel=1e-9)
+def test_far_from_the_origin_gives_the_same_clusters(spark):
+    rng = np.random.default_rng(1)
+    points = np.round(rng.standard_normal((400, 3)) * 64) / 64 + np.repeat([[0, 0, 0], [8, 8, 8]], 200, axis=0)
+    near, far = ([(i, (p + shift).tolist()) for i, p in enumerate(points)] for shift in (0.0, 2.0**30))
+    results = [kmeanspp(spark.createDataFrame(rows, "pid int, points array<double>"), "points", 2, 3, key="pid") for rows in (near, far)]
+    assert results[0]["num_iterations"] == results[1]["num_iterations"] < 20
+    assert np.isclose(results[0]["objective"], results[1]["objective"], rtol=1e-6)
+
+
+def test_cosine_clusters_directions(spark):
+    rng = np.random.default_rng(2)
+    ways = np.repeat([[1.0, 0, 0], [0, 1.0, 0]], 50, axis=0) + rng.standard_normal((100, 3)) * 0.05
+    rows = [(i, (v * 10.0 ** rng.integers(-3, 4)).tolist()) for i, v in enumerate(ways)] + [(100, [0.0, 0.0, 0.0])]
+    found = kmeanspp(spark.createDataFrame(rows, "pid int, points array<double>"), "points", 2, 3, key="pid", distance="cosine")
+    assert np.allclose(np.linalg.norm(found["centroids"], axis=1), 1)
+    assert sorted(int(np.argmax(c)) for c in found["centroids"]) == [0, 1]
+    assert found["objective"] < 1

@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-import statframe.operators.keys as keys_mod
 from statframe.operators.indexing import dense_row_index, round_robin_groups
 from statframe.operators.keys import key_violations
 from statframe.operators.sampling import bootstrap_bags, bootstrap_sample, pack_bags
@@ -97,9 +96,17 @@ def test_kth_smallest_matches_sort(spark, k):
     assert value == ordered[k - 1] and below == sum(1 for v in vals if v < value)
 
 
-@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
-def test_key_violations_against_brute_force(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(keys_mod, "BROADCAST_ROWS", broadcast_limit)
+def test_exact_split_mixes_copies_whatever_the_partitioning(spark):
+    rows = [(i, f"v{i}") for i in range(300)] * 2 + [(i, f"v{i}") for i in range(1000, 1400)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    results = [Counter(map(tuple, split_exact(df.repartition(p), ["k"], 0.8, seed=1).collect())) for p in (1, 7)]
+    assert results[0] == results[1] and sum(results[0].values()) == 1000
+    mixed = sum(results[0][i, f"v{i}", "train"] == 1 for i in range(300))
+    assert 0.22 < mixed / 300 < 0.42  # 2 * 0.8 * 0.2 of the pairs
+    assert split_exact(df.limit(100), ["k"], 0.29).where("train_test = 'train'").count() == 29
+
+
+def test_key_violations_against_brute_force(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e"), (4, None), (4, None), (5, None)]
     got = {r.k: (r.num_rows, r.num_distinct) for r in key_violations(spark.createDataFrame(rows, "k int, v string"), "k").collect()}
     assert got == {1: (2, 1), 2: (2, 2), None: (2, 1), 4: (2, 1)}

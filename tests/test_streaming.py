@@ -1,4 +1,8 @@
+import json
+from pathlib import Path
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from statframe.operators.linear import fit_ols
@@ -70,20 +74,35 @@ def test_grouped_stream_equals_grouped_batch(spark, data_dir, scratch_dir):
         assert np.allclose(got[s].coef, want[s].coef, rtol=1e-7, atol=1e-6)
 
 
-def test_missing_output_starts_a_fresh_progress_generation(spark, data_dir, scratch_dir, monkeypatch):
-    import statframe.streaming.jobs as jobs
+def _reads(sink_frame):
+    """How many source files each batch of the job behind a table has read."""
+    root = sink_frame.inputFiles()[0].removeprefix("file://").split("/version=")[0]
+    root = root if "/part-" not in root else root.rsplit("/", 1)[0]
+    logs = [p for p in Path(f"{root}/_progress/sources/0").iterdir() if not p.name.startswith(".")]
+    return sorted({json.loads(line)["path"] for p in logs for line in p.read_text().splitlines()[1:]}), sum(len(p.read_text().splitlines()) - 1 for p in logs)
+
 
+def test_files_that_land_between_restarts_are_read_once(spark, data_dir, scratch_dir):
     sents = spark.read.schema(SCHEMAS["sentences"]).parquet(str(data_dir / "odd" / "sentences.parquet"))
-    landing = scratch_dir / "landing"
-    _split_into_files(spark, sents, landing, 2)
-    # key progress by table and source only, so a run writing elsewhere finds the old progress
-    pinned = str(scratch_dir / "progress")
-    monkeypatch.setattr(jobs, "stream_checkpoint", lambda spark, table, source, sink: pinned)
-    first = stream_tokens(spark, str(landing), SCHEMAS["sentences"], "sentence_id", "words", "fresh_case").count()
-    old_root = spark.conf.get("spark.statframe.tablesDir")
-    spark.conf.set("spark.statframe.tablesDir", str(scratch_dir / "other_root"))
-    try:
-        again = stream_tokens(spark, str(landing), SCHEMAS["sentences"], "sentence_id", "words", "fresh_case").count()
-    finally:
-        spark.conf.set("spark.statframe.tablesDir", old_root)
-    assert again == first == tokenize(sents, "sentence_id", "words").count()
+    census = spark.read.schema(SCHEMAS["census_records"]).parquet(str(data_dir / "odd" / "census_records.parquet"))
+    words, records = scratch_dir / "words", scratch_dir / "records"
+    features = ["hours", "bachelor", "married"]
+    for part in range(4):
+        for frame, folder in ((sents, words), (census, records)):
+            frame.where(F.pmod(F.xxhash64(*frame.columns), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(str(folder))
+        tokens = stream_tokens(spark, str(words), SCHEMAS["sentences"], "sentence_id", "words", "landing_tokens")
+        so_far = spark.read.schema(SCHEMAS["sentences"]).parquet(str(words))
+        assert sorted(map(tuple, tokens.collect())) == sorted(map(tuple, tokenize(so_far, "sentence_id", "words").collect()))
+        model = stream_linear_model(spark, str(records), SCHEMAS["census_records"], "earns", features, "landing_model")
+        expected = fit_ols(spark.read.schema(SCHEMAS["census_records"]).parquet(str(records)), "earns", features).first()
+        assert model.count() == 1 and model.first().num_rows == expected.num_rows
+        assert np.allclose(model.first().coef, expected.coef, rtol=1e-9)
+    files, read = _reads(model)
+    assert len(files) == read == 4
+
+
+def test_too_wide_streamed_fit_says_so(spark, scratch_dir):
+    names = [f"x{i}" for i in range(25)]
+    spark.range(4).select(*[F.rand(i).alias(n) for i, n in enumerate([*names, "y"])]).write.parquet(str(scratch_dir / "wide"))
+    with pytest.raises(ValueError, match="at most 24 features"):
+        stream_linear_model(spark, str(scratch_dir / "wide"), spark.read.parquet(str(scratch_dir / "wide")).schema, "y", names, "wide_model")
