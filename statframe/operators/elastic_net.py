@@ -115,6 +115,47 @@ def fit_elastic_net(
     return unpacked(packed(moments, groups).mapInPandas(run, schema), [moments.schema[g] for g in groups])
 
 
+def lambda_path(mean: np.ndarray, cov: np.ndarray, alpha: float, last: float, steps: int) -> list[float]:
+    """``steps`` penalties in constant ratio, from the least that leaves no feature down to ``last``.
+
+    If ``last`` leaves none either, it is the whole path.
+    """
+    var = np.diag(cov)[1:]
+    live = var > 0
+    first = float(np.max(np.abs(cov[1:, 0][live]) / np.sqrt(var[live]), initial=0.0)) / alpha
+    if first <= last or steps < 2:
+        return [last]
+    return [first, *[first * (last / first) ** (i / (steps - 1)) for i in range(1, steps - 1)], last]
+
+
+def fit_elastic_net_path(df: DataFrame, label: str, features: Sequence[str], *, alpha: float = 0.5, last: float = 0.1, steps: int = 3) -> DataFrame:
+    """Fits along a falling penalty: one row per ``step`` (from 1) and feature, with ``lambda``, ``coef`` and ``intercept``.
+
+    All steps are solved from the same moments, so the path costs one pass
+    over the rows whatever its length.  ``alpha`` must be above 0: a pure
+    ridge penalty never removes every feature.  No usable row gives no rows.
+    """
+    if not 0 < alpha <= 1:
+        raise ValueError("alpha must be above 0 and at most 1")
+    names = list(features)
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for rec in pdf.to_dict("records"):
+                n, mean, cov = moments_of(rec, len(names) + 1)
+                path = lambda_path(mean, cov, alpha, last, steps)
+                for step, lam in enumerate(path, 1):
+                    # The first of several penalties is where every coefficient just reaches zero.
+                    at_edge = step == 1 and len(path) > 1
+                    w, b = (np.zeros(len(names)), float(mean[0])) if at_edge else solve_elastic_net(n, mean, cov, alpha, lam)
+                    rows += [(step, lam, name, float(c), b) for name, c in zip(names, w, strict=True)]
+            yield pd.DataFrame(rows, columns=["step", "lambda", "feature", "coef", "intercept"])
+
+    moments = design_moments(df, label, names).where(F.col("n") > 0)
+    return moments.mapInPandas(run, "step int, lambda double, feature string, coef double, intercept double")
+
+
 def elastic_net_report(model: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One row per selected feature plus an 'intercept' row, duplicates removed."""
     terms = model.select(*groups, F.inline(F.arrays_zip(F.col("features_selected").alias("attributes"), F.col("coef_nonzero").alias("coef"))))

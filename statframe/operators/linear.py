@@ -197,8 +197,38 @@ def solve_ols(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
         coef = pinv @ xty
         rss = residual_sum_of_squares(n, mean, cov, coef)
         diag = np.diag(pinv)
+    return _with_inference(n, coef, rank, rss, diag, 1.0 - rss / (n * vy) if vy > 0 else None)
+
+
+def solve_ols_through_origin(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
+    """Least squares without an intercept from moments of [label, features].
+
+    ``r2`` is the share of the label's sum of squares about zero that the fit
+    explains, since without an intercept there is no mean to compare with.
+    """
+    if n <= 0:
+        return {"coef": [0.0] * (len(mean) - 1), "std_err": None, "t_stats": None, "p_values": None, "r2": None, "rank": 0}
+    second = cov + np.outer(mean, mean)
+    syy, sxy, sxx = second[0, 0], second[1:, 0], second[1:, 1:]
+    size = np.sqrt(np.diag(sxx))
+    unit = np.where(size > 0, size, 1.0)
+    scaled = sxx / np.outer(unit, unit)
+    strengths = np.linalg.eigvalsh(scaled)
+    rank = int((strengths > ALIAS_TOL * max(strengths.max(), 0.0)).sum())
+    if rank == len(size):
+        inverse = np.linalg.inv(scaled) / np.outer(unit, unit)
+    else:
+        w, v = np.linalg.eigh(sxx)
+        vr, wr = v[:, len(size) - rank:], w[len(size) - rank:]
+        inverse = (vr / wr) @ vr.T
+    coef = inverse @ sxy
+    rss = n * max(float(syy - 2.0 * coef @ sxy + coef @ sxx @ coef), 0.0)
+    return _with_inference(n, coef, rank, rss, np.diag(inverse) / n, 1.0 - rss / (n * syy) if syy > 0 else None)
+
+
+def _with_inference(n: int, coef: np.ndarray, rank: int, rss: float, diag: np.ndarray, r2: float | None) -> dict:
+    """Model fields of a fit; ``diag`` is the diagonal of the (pseudo-)inverse of X'X."""
     dof = n - rank
-    r2 = 1.0 - rss / (n * vy) if vy > 0 else None
     out = {"coef": _finite_or_none(coef), "r2": r2, "rank": rank}
     if dof <= 0:
         out.update(std_err=None, t_stats=None, p_values=None)
@@ -244,7 +274,7 @@ def _group_fields(moments: DataFrame, groups: Sequence[str]) -> list[T.StructFie
     return [moments.schema[g] for g in groups]
 
 
-def _solve_batches(groups: Sequence[str], nvars: int, estimable_only: bool):
+def _solve_batches(groups: Sequence[str], nvars: int, estimable_only: bool, intercept: bool):
     def run(batches):
         for pdf in batches:
             rows = []
@@ -252,6 +282,8 @@ def _solve_batches(groups: Sequence[str], nvars: int, estimable_only: bool):
                 n, mean, cov = moments_of(rec, nvars) if rec["n"] else (0, np.zeros(nvars), None)
                 if estimable_only and n:
                     terms, fit = solve_ols_estimable(n, mean, cov)
+                elif not intercept:
+                    terms, fit = None, solve_ols_through_origin(n, mean, cov)
                 else:
                     terms, fit = list(range(nvars)), solve_ols(n, mean, cov)
                 row = {g: rec[g] for g in groups}
@@ -277,6 +309,7 @@ def fit_ols(
     *,
     estimable_only: bool = False,
     keep_empty: bool | None = None,
+    intercept: bool = True,
 ) -> DataFrame:
     """Fit ``label ~ 1 + features`` per group (or once) in one pass over ``df``.
 
@@ -289,26 +322,31 @@ def fit_ols(
 
     With ``estimable_only`` each fit leaves out features collinear with
     earlier terms, and a ``terms`` array lists the kept term positions.
+
+    Without ``intercept`` the model is ``label ~ features``: the arrays have
+    one entry per feature, and ``r2`` is measured about zero.
     """
     moments = design_moments(df, label, features, groups)
     if keep_empty is None:
         keep_empty = not groups
-    return models_from_moments(moments, len(features), groups, estimable_only=estimable_only, keep_empty=keep_empty)
+    return models_from_moments(moments, len(features), groups, estimable_only=estimable_only, keep_empty=keep_empty, intercept=intercept)
 
 
 def models_from_moments(
-    moments: DataFrame, n_features: int, groups: Sequence[str] = (), *, estimable_only: bool = False, keep_empty: bool = True
+    moments: DataFrame, n_features: int, groups: Sequence[str] = (), *, estimable_only: bool = False, keep_empty: bool = True, intercept: bool = True
 ) -> DataFrame:
     """Solve each row of a ``design_moments`` table into a model row (see ``fit_ols``)."""
+    if estimable_only and not intercept:
+        raise ValueError("estimable_only needs an intercept")
     if not keep_empty:
         moments = moments.where(F.col("n") > 0)
     fields = list(MODEL_FIELDS)
     if estimable_only:
         fields.append(T.StructField("terms", T.ArrayType(T.IntegerType())))
     if not groups:
-        return moments.mapInPandas(_solve_batches([], n_features + 1, estimable_only), T.StructType(fields))
+        return moments.mapInPandas(_solve_batches([], n_features + 1, estimable_only, intercept), T.StructType(fields))
     keyed = T.StructType([T.StructField(KEY, T.StringType()), *fields])
-    solved = packed(moments, groups).mapInPandas(_solve_batches([KEY], n_features + 1, estimable_only), keyed)
+    solved = packed(moments, groups).mapInPandas(_solve_batches([KEY], n_features + 1, estimable_only, intercept), keyed)
     return unpacked(solved, _group_fields(moments, groups))
 
 

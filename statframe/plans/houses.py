@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.formatting import with_coord_text
 from statframe.operators.bagging import bagged_ols
-from statframe.operators.elastic_net import elastic_net_report, fit_elastic_net
+from statframe.operators.elastic_net import elastic_net_report, fit_elastic_net, fit_elastic_net_path
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import fit_ols, linear_score_from, summary_row, term_report
 from statframe.operators.sampling import bootstrap_bags, bootstrap_sample, pack_bags
@@ -59,6 +59,12 @@ def house_price_ols_report(spark: SparkSession, folder: str) -> DataFrame:
     return term_report(price_fit(spark, folder), TERMS, stats=REPORT_STATS)
 
 
+def house_price_ols_through_origin_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The price regression without a base price: what each unit of tax, bath and size adds from zero."""
+    fit = fit_ols(listings(spark, folder), LABEL, FEATURES, intercept=False)
+    return term_report(fit, FEATURES, stats=REPORT_STATS)
+
+
 def house_price_ols_by_bedroom(spark: SparkSession, folder: str) -> DataFrame:
     """One price regression per bedroom count (null bedroom is its own group).
 
@@ -200,6 +206,11 @@ def house_price_elastic_net_report(spark: SparkSession, folder: str) -> DataFram
     return elastic_net_report(price_elastic_net(spark, folder))
 
 
+def house_price_elastic_net_path(spark: SparkSession, folder: str) -> DataFrame:
+    """How the elastic-net coefficients of price grow as the penalty falls to 0.1, in three steps."""
+    return fit_elastic_net_path(listings(spark, folder), LABEL, FEATURES, alpha=0.5, last=0.1, steps=3)
+
+
 def house_price_elastic_net_by_bedroom(spark: SparkSession, folder: str) -> DataFrame:
     """Elastic net per bedroom count, each group standardised by its own moments."""
     model = price_elastic_net(spark, folder, ["bedroom"])

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from statframe.operators.elastic_net import elastic_net_objective, elastic_net_report, fit_elastic_net, solve_elastic_net
+from statframe.operators.elastic_net import elastic_net_objective, elastic_net_report, fit_elastic_net, fit_elastic_net_path, solve_elastic_net
 from statframe.operators.linear import design_moments, moments_of
 from tests.fixtures import HOUSES, HOUSES_SCHEMA, frame
 
@@ -44,3 +44,22 @@ def test_report_rows_are_distinct(spark):
 def test_one_row_group_is_its_price(spark):
     fits = {r.bedroom: r for r in fit_elastic_net(frame(spark, HOUSES, HOUSES_SCHEMA), "price", ["tax", "bath", "size"], ["bedroom"]).collect()}
     assert fits[4].features_selected == [] and fits[4].intercept == pytest.approx(240000.0)
+
+
+def test_path_starts_where_the_last_feature_goes_and_ends_at_the_plain_fit(spark):
+    df = frame(spark, HOUSES, HOUSES_SCHEMA)
+    rows = fit_elastic_net_path(df, "price", ["tax", "bath", "size"]).collect()
+    steps = {s: [r for r in rows if r.step == s] for s in (1, 2, 3)}
+    assert len(rows) == 9 and all(r.coef == 0.0 for r in steps[1])
+    first, middle, last = (steps[s][0]["lambda"] for s in (1, 2, 3))
+    assert last == 0.1 and middle / first == pytest.approx(last / middle)
+    just_below = fit_elastic_net(df, "price", ["tax", "bath", "size"], lam=first * 0.9999).first()
+    assert len(just_below.features_selected) == 1
+    plain = fit_elastic_net(df, "price", ["tax", "bath", "size"], lam=0.1).first()
+    assert [r.coef for r in steps[3]] == plain.coef_nonzero and steps[3][0].intercept == plain.intercept
+
+
+def test_path_of_constant_features_or_no_rows(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, 2.0)], "y double, x double")
+    assert [tuple(r) for r in fit_elastic_net_path(df, "y", ["x"]).collect()] == [(1, 0.1, "x", 0.0, 2.0)]
+    assert fit_elastic_net_path(df.where("y is null"), "y", ["x"]).count() == 0

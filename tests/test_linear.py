@@ -112,3 +112,21 @@ def test_wide_design_matches_numpy(spark, monkeypatch):
         assert np.allclose(wide[g].std_err, narrow[g].std_err, rtol=1e-9)
     single = fit_ols(df, "y", list("abcde")).first()
     assert single.num_rows == 600 and single.rows_total == 601
+
+
+def test_without_intercept_against_numpy(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(80, 2)) * [1.0, 50.0] + [3.0, -20.0]
+    y = x @ [2.0, 0.3] + 1.5 + rng.normal(size=80)
+    df = spark.createDataFrame([(float(v), float(a), float(b)) for v, (a, b) in zip(y, x)], "y double, a double, b double")
+    m = fit_ols(df, "y", ["a", "b"], intercept=False).first()
+    coef, rss = np.linalg.lstsq(x, y, rcond=None)[:2]
+    std_err = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * rss[0] / 78)
+    assert close(m.coef, list(coef), 1e-9) and close(m.std_err, list(std_err), 1e-9)
+    assert close(m.r2, 1 - rss[0] / (y @ y), 1e-9) and m.rank == 2
+
+
+def test_without_intercept_of_repeated_feature_and_of_no_rows(spark):
+    df = spark.createDataFrame([(2.0, 1.0, 1.0), (4.0, 2.0, 2.0), (6.0, 3.0, 3.0)], "y double, a double, b double")
+    assert close(fit_ols(df, "y", ["a", "b"], intercept=False).first().coef, [1.0, 1.0], 1e-9)
+    assert fit_ols(df.where("y is null"), "y", ["a", "b"], intercept=False).first().coef == [0.0, 0.0]
