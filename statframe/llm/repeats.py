@@ -89,9 +89,10 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
 
     every = stored(texts.mapInArrow(find_anchors, "doc_id long, start int, windows int, seed long, passage long"), "anchors")
     seeds = every.groupBy("seed").agg(F.count("*").alias("n"), (F.min("passage") != F.max("passage")).alias("mixed")).filter("n > 1")
-    # Spark splits a hot seed in a join of two tables, but not if one side is still being aggregated.
+    # Shared seeds grow with the corpus, so they are merged, not broadcast.  Spark splits a hot seed
+    # in a join of two tables, but not if one side is still being aggregated.
     seeds = stored(seeds.select("seed", "mixed"), "shared-seeds")
-    shared = stored(every.join(small_side(seeds), "seed").drop("seed"), "shared-anchors")
+    shared = stored(every.join(seeds.hint("merge"), "seed").drop("seed"), "shared-anchors")
     place = F.struct("doc_id", "start")
     firsts = stored(shared.groupBy("passage").agg(F.min(place).alias("first"), F.max("windows").alias("windows"), F.max("mixed").alias("mixed"), F.count("*").alias("n")), "passages")
     later = shared.join(firsts.filter("n > 1").select("passage", "first"), "passage").filter(place != F.col("first")).select("doc_id", "start", "windows")
@@ -111,7 +112,7 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
 
     spans = firsts.filter("mixed").select("first.*", "windows").groupBy("doc_id").agg(F.collect_list(F.expr("shiftleft(cast(start as long), 16) + windows")).alias("passages"))
     compared = stored(texts.join(small_side(stored(spans, "mixed-passages")), "doc_id").mapInArrow(windows_of, "doc_id long, start int, window long"), "windows")
-    earliest = compared.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    earliest = stored(compared.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"), "repeated-windows")
     inner = compared.join(earliest, "window").filter(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
