@@ -51,8 +51,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packed_documents(docs, tokenizer_path(), 0, SEQUENCE_TOKENS)[1]
+    """The training sequences: the token ids of each piece of each document, and where in which sequence they lie."""
+    return packed_documents(docs, tokenizer_path(), 0, SEQUENCE_TOKENS, with_ids=True)[1]
 
 
 STAGES = [

@@ -116,14 +116,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return ranked.mapInArrow(place, schema)
 
 
-def packed_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048) -> tuple[DataFrame, DataFrame]:
+def packed_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048, with_ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """Encode and pack a corpus.
 
     Returns the stored pieces with their ids, and each piece's place:
-    doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    doc_id, piece, start, length, ids_crc32, sequence_id and offset.  With
+    ``with_ids`` the places hold the ids too, so that they are the training
+    sequences by themselves: the ids of a ``sequence_id``, by ``offset``.
     """
     pieces = stored(token_pieces(documents, tokenizer_file, end_id, capacity), "token-pieces", "zstd")
-    return pieces, pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    marked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pieces, pack(marked if with_ids else marked.drop("ids"), capacity)
 
 
 def sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:

@@ -291,6 +291,21 @@ def test_pipeline_stages_keep_clean_documents(spark):
     assert unchanged > 0.9 * before.count()
 
 
+def test_pipeline_ends_with_the_tokens_of_each_sequence(spark):
+    import corpus_pipeline
+
+    # Made-up rows, one without an id and two that share one.
+    texts = [(1, "one two three"), (None, "four five"), (2, "six"), (2, "seven " * 3000), (3, None)]
+    rows = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    sequences = defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert len(sequences[r["sequence_id"]]) == 4 * r["offset"]
+        sequences[r["sequence_id"]] += r["ids"]
+    plain = Tokenizer.from_file(jobs.tokenizer_path())
+    expected = sorted(i for _, text in texts for i in [*plain.encode(text or "", add_special_tokens=False).ids, 0])
+    assert sorted(np.frombuffer(b"".join(sequences.values()), "<u4").tolist()) == expected
+
+
 def test_digest_of_no_items_is_that_of_an_empty_string(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     row = jobs.benchmark_contamination(spark, folder).filter("not contaminated").first()
