@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.llm.decontamination import contamination
@@ -22,6 +22,11 @@ from statframe.llm.tables import read_table, small_side, stored
 from statframe.session import checkpoint_root
 
 
+def text_id() -> Column:
+    """A digest that names the text of a row, whatever its ``doc_id``: that may be null or shared."""
+    return F.sha2(F.col("text").cast("binary"), 256)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return quality_scores(docs, read_table(spark, sf_dir, "labels")).filter(F.col("score") >= LEAST_QUALITY).drop("score")
@@ -41,13 +46,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced."""
-    found = stored(find_secrets(docs).filter("size(spans) > 0"), "secrets")
-    joined = docs.join(small_side(found), "doc_id", "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    masked = joined.withColumn("text", text)
+    spans = stored(find_secrets(docs.select(text_id().alias("doc_id"), "text")).filter("size(spans) > 0"), "secrets")
+    found = spans.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("text_id"), "spans")
+    joined = docs.select(F.struct("*").alias("document"), text_id().alias("text_id")).join(small_side(found), "text_id", "left")
+    masked = joined.select("document", F.when(F.col("spans").isNotNull(), redact(F.col("document.text"), F.col("spans"))).alias("masked"))
+    changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+        changed["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)
+    hidden = F.col("masked").isNotNull()
+    return masked.select([(F.when(hidden, changed[c]).otherwise(F.col("document")[c]) if c in changed else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -306,6 +306,19 @@ def test_pipeline_ends_with_the_tokens_of_each_sequence(spark):
     assert sorted(np.frombuffer(b"".join(sequences.values()), "<u4").tolist()) == expected
 
 
+def test_secrets_are_masked_without_unique_ids(spark):
+    import corpus_pipeline
+
+    # Made-up credentials, in rows without an id and in rows that share one.
+    key = "AKIA" + "Q7" * 8
+    rows = [(None, f"a {key}", 22, "x"), (1, f"{key} b", 22, "x"), (1, f"long before {key}", 32, "y"), (1, f"{key} b", 22, "x"), (2, "plain", 5, None), (None, None, None, "z")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, spans string")
+    masked = corpus_pipeline.mask_secrets(spark, documents, "")
+    assert masked.dtypes == documents.dtypes
+    expected = [(None, "a [secret]", 10, "x"), (1, "[secret] b", 10, "x"), (1, "long before [secret]", 20, "y"), (1, "[secret] b", 10, "x"), *rows[4:]]
+    assert sorted(map(tuple, masked.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_digest_of_no_items_is_that_of_an_empty_string(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     row = jobs.benchmark_contamination(spark, folder).filter("not contaminated").first()
