@@ -33,15 +33,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    dropped = stored(near_duplicate_groups(docs).filter("not kept").select("doc_id"), "near-copies")
-    return docs.join(small_side(dropped), "doc_id", "left_anti")
+    """One document of each group of near duplicates: that with the smallest id, and of rows that share it the first.
+
+    Rows are numbered and stored first, since ids may be null or shared.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "documents", "zstd")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    groups = stored(groups.select(F.col("doc_id").alias("row"), "component_id"), "near-copies")
+    shared = groups.groupBy("component_id").count().filter("count > 1").select("component_id")
+    copies = groups.join(small_side(shared), "component_id").join(rows.select("row", F.col("document.doc_id").alias("id")), "row")
+    copies = stored(copies.select("component_id", F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("place")), "copies")
+    first = copies.groupBy("component_id").agg(F.min("place").alias("first"))
+    dropped = copies.join(small_side(first), "component_id").filter("place.row != first.row").select("place.row")
+    return rows.join(small_side(dropped), "row", "left_anti").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = stored(contamination(docs, read_table(spark, sf_dir, "benchmark")).filter("contaminated").select("doc_id"), "contaminated")
-    return docs.join(small_side(found), "doc_id", "left_anti")
+    checked = contamination(docs.select(text_id().alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    found = stored(checked.filter("contaminated").select(F.col("doc_id").alias("text_id")), "contaminated").distinct()
+    return docs.select(F.struct("*").alias("document"), text_id().alias("text_id")).join(small_side(found), "text_id", "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

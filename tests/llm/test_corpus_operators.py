@@ -319,6 +319,22 @@ def test_secrets_are_masked_without_unique_ids(spark):
     assert sorted(map(tuple, masked.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_copies_and_benchmark_passages_go_without_unique_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    copied, other = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(40))
+    rows = [(None, copied, 0), (7, copied, 1), (5, copied + " end", 2), (5, copied, 3), (None, other, 4), (None, other, 5), (5, "alone here", 6), (None, None, 7), (None, None, 8)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row int").coalesce(1)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(r["row"] for r in kept.collect()) == [2, 4, 6, 7, 8]
+
+    spark.createDataFrame([(1, other)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path))
+    assert clean.columns == documents.columns
+    assert sorted(r["row"] for r in clean.collect()) == [0, 1, 2, 3, 6, 7, 8]
+
+
 def test_digest_of_no_items_is_that_of_an_empty_string(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     row = jobs.benchmark_contamination(spark, folder).filter("not contaminated").first()
