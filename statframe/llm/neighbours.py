@@ -25,7 +25,7 @@ from statframe.llm.tables import small_side, stored
 
 SAMPLE_ROWS = 10_000
 TREES, DEPTH = 8, 8
-# Leaves opened per query, of TREES * 2**DEPTH.  Vectors without any structure need this many for a
+# Leaves with vectors opened per query, of TREES * 2**DEPTH.  Vectors without any structure need this many for a
 # recall above 0.9; for clustered embeddings far fewer do.
 OPENED = 288
 BLOCK_ROWS = 4096
@@ -62,18 +62,27 @@ class Forest:
             out[:, tree] = tree * (self.inner + 1) + node - self.inner
         return out
 
-    def search(self, unit: np.ndarray, opened: int) -> list[int]:
-        """The ``opened`` most promising leaves of all trees."""
+    def search(self, unit: np.ndarray, opened: int, held: np.ndarray, least: int) -> list[int]:
+        """The most promising leaves of all trees, leaving out empty ones.
+
+        ``held`` has the number of vectors in each leaf.  ``opened`` leaves are
+        returned, or as many more as it takes to reach ``least`` different
+        vectors; all of them if there are no more.
+        """
         side = self.planes @ unit - self.middle
         queue = [(0.0, tree, 0) for tree in range(len(self.planes))]
         found: list[int] = []
-        while queue and len(found) < opened:
+        reached = [0] * len(self.planes)  # leaves of one tree have no vector in common
+        while queue and (len(found) < opened or max(reached) < least):
             distance, tree, node = heapq.heappop(queue)
             while node < self.inner:
                 right = side[tree, node] >= 0
                 heapq.heappush(queue, (max(distance, abs(side[tree, node])), tree, 2 * node + 2 - right))
                 node = 2 * node + 1 + right
-            found.append(tree * (self.inner + 1) + node - self.inner)
+            leaf = tree * (self.inner + 1) + node - self.inner
+            if held[leaf]:
+                found.append(leaf)
+                reached[tree] += held[leaf]
         return found
 
 
@@ -136,23 +145,35 @@ def nearest_neighbours(vectors: DataFrame, queried: Column, count: int = 5, open
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow().column("vector")
     forest = Forest(_units(_matrix(sample))) if len(sample) else None
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def units_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                units = _units(_matrix(batch.column("vector")))
-                asking = np.flatnonzero(batch.column("asked").fill_null(False).to_numpy(zero_copy_only=False))
-                searched = [forest.search(units[i], opened) for i in asking]
-                row = np.concatenate([np.repeat(np.arange(len(units)), TREES), np.repeat(asking, [len(x) for x in searched]).astype(np.int64)])
-                leaf = np.concatenate([forest.leaves(units).ravel(), np.array([x for s in searched for x in s], np.int64)])
-                asks = np.arange(len(row)) >= len(units) * TREES
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(leaf), pa.array(asks)], names=["id", "vector", "leaf", "asks"])
-
-    kind = dict(classes.dtypes)["vector"]
-    routed = stored(classes.select("id", "vector", "asked").mapInArrow(route, f"id long, vector {kind}, leaf long, asks boolean"), "leaves")
+                yield batch, _units(_matrix(batch.column("vector")))
+
+    def routed(batch: pa.RecordBatch, row: np.ndarray, leaf: np.ndarray, asks: bool) -> pa.RecordBatch:
+        taken = [batch.column(c).take(pa.array(row)) for c in ("id", "vector")]
+        return pa.RecordBatch.from_arrays([*taken, pa.array(leaf), pa.array(np.full(len(row), asks))], names=["id", "vector", "leaf", "asks"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, units in units_of(batches):
+            yield routed(batch, np.repeat(np.arange(len(units)), TREES), forest.leaves(units).ravel(), False)
+
+    schema = f"id long, vector {dict(classes.dtypes)['vector']}, leaf long, asks boolean"
+    placed = stored(classes.select("id", "vector").mapInArrow(place, schema), "leaves")
+    held = np.zeros(TREES << DEPTH, np.int64)
+    for r in placed.groupBy("leaf").count().collect():
+        held[r["leaf"]] = r["count"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, units in units_of(batches):
+            searched = [forest.search(unit, opened, held, count + 1) for unit in units]
+            yield routed(batch, np.repeat(np.arange(len(units)), [len(x) for x in searched]), np.concatenate(searched), True)
+
+    routed_rows = placed.unionByName(stored(classes.filter("asked").select("id", "vector").mapInArrow(ask, schema), "opened-leaves"))
     # Leaves of any size: both sides are dealt into blocks, and each block of queries meets each block of rows.
-    blocks = routed.groupBy("leaf").agg(*[F.ceil((F.count_if(c) + 1) / BLOCK_ROWS).cast("int").alias(n) for c, n in ((F.col("asks"), "a"), (~F.col("asks"), "b"))])
-    dealt = routed.join(small_side(blocks), "leaf")
+    blocks = routed_rows.groupBy("leaf").agg(*[F.ceil((F.count_if(c) + 1) / BLOCK_ROWS).cast("int").alias(n) for c, n in ((F.col("asks"), "a"), (~F.col("asks"), "b"))])
+    dealt = routed_rows.join(small_side(blocks), "leaf")
     for side, stays in (("a", F.col("asks")), ("b", ~F.col("asks"))):
         own = F.array(F.pmod(F.xxhash64("id"), F.col(side)).cast("int"))
         dealt = dealt.withColumn(side, F.explode(F.when(stays, own).otherwise(F.sequence(F.lit(0), F.col(side) - 1))))

@@ -262,6 +262,15 @@ def test_neighbours_recall_and_ties(spark):
     assert nearest_neighbours(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_few_different_vectors_are_all_found(spark):
+    rng = np.random.default_rng(4)
+    few = rng.standard_normal((4, 64)).tolist()
+    for vectors in ([[1.0] + [0.0] * 63, [0.01, 1.0] + [0.0] * 62], few, [few[0]] * 3 + few[1:3]):
+        rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+        found = nearest_neighbours(rows, F.lit(True)).collect()
+        assert {(r["query_id"], r["vec_id"]) for r in found} == {(a, b) for a in range(len(vectors)) for b in range(len(vectors)) if a != b}
+
+
 def test_quality_scores_separate_held_out_rows(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.1"
     scored = jobs.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("held_out").toPandas()
