@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from statframe.llm import packing, sharding, token_files
 from statframe.llm.decontamination import contamination
+from statframe.llm.licences import find_licences
 from statframe.llm.near_duplicates import near_duplicate_groups
 from statframe.llm.neighbours import nearest_neighbours
 from statframe.llm.quality import quality_scores
 from statframe.llm.repeats import without_repeats
+from statframe.llm.resampling import importance_sample
 from statframe.llm.secret_scan import described, find_secrets
 from statframe.llm.tables import read_table
 from statframe.session import checkpoint_root
@@ -26,6 +28,8 @@ TOKENIZER = "word_bpe_49k.json"
 LEAST_QUALITY = 0.3
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
+# Notices that are counted and placed by themselves.
+COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -89,3 +93,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = quality_scores(documents, read_table(spark, folder, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, preferring words that benchmarks use."""
+    drawn = importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in each document, where three common notices stand, and how freely the text may be reused."""
+    found = find_licences(read_table(spark, folder, "documents"))
+    counted = F.filter("notices", lambda notice: notice["phrase"].isin(*COUNTED_NOTICES))
+    found = found.withColumn("counted", counted)
+    starts = F.col("counted")["start"]
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("counted").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.col("counted")["licence"])), ",").alias("base_labels"),
+        F.array_join("licences", ",").alias("labels"),
+        F.col("freedom").alias("score"),
+    )
