@@ -18,27 +18,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from statframe.llm.encoding import TextEncoder
-from statframe.llm.tables import numbered, stored
+from statframe.llm.tables import numbered, small_side, stored
 from statframe.llm.words import chunks
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, nth long"
+
+
+def _nth_of_length(length: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Number each piece among those of its length, going on from the counts in ``seen``, which are updated."""
+    order = np.argsort(length, kind="stable")
+    ascending = length[order]
+    nth = np.empty(len(length), np.int64)
+    nth[order] = np.arange(len(length)) - np.searchsorted(ascending, ascending) + seen[ascending]
+    seen += np.bincount(length, minlength=len(seen))
+    return nth
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and cut what exceeds ``capacity`` tokens.
 
     One row per piece: ``piece`` counts from 0, ``start`` is the number of the
-    document's ids before it, ``ids`` holds little-endian unsigned 32-bit ids.
-    A null or empty text gives one piece with the end id only.
+    document's ids before it, ``ids`` holds little-endian unsigned 32-bit ids, and
+    ``nth`` counts the pieces of its length that its task made before it.  A null
+    or empty text gives one piece with the end id only.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_file)
+        seen = np.zeros(capacity + 1, np.int64)
         for rows in chunks(batches):
             ids, offsets = encoder.encode(rows.column("text"), end_id)
             sizes = np.diff(offsets)
@@ -49,8 +61,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
             length = np.minimum(capacity, sizes[row] - start)
             raw, first = ids.astype("<u4").tobytes(), (offsets[:-1][row] + start) * 4
             cut = [raw[a:b] for a, b in zip(first.tolist(), (first + length * 4).tolist(), strict=True)]
-            columns = [rows.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(cut, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids"])
+            columns = [rows.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(cut, pa.binary()), pa.array(_nth_of_length(length, seen))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids", "nth"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, PIECES)
 
@@ -98,7 +110,28 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     are kept, and repeated rows are placed one by one.  Equal lengths are
     ranked by ``doc_id`` and ``piece``.
     """
-    ranked = numbered(pieces, [F.desc("length"), F.col("doc_id"), F.col("piece")], "position", "pieces")
+    return _placed(numbered(pieces, [F.desc("length"), F.col("doc_id"), F.col("piece")], "position", "pieces"), capacity)
+
+
+def pack_in_place(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``pack``, for stored rows that carry their ``task`` and ``nth``; the rows stay where they lie.
+
+    A piece's rank by length follows from how many pieces of each length every
+    task made, so only those counts are moved and not the ids.  The result is
+    without ``task`` and ``nth``.
+    """
+    counts = pieces.groupBy("task", "length").count()
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    longer = Window.orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)  # of at most ``capacity`` rows
+    lengths = counts.groupBy("length").agg(F.sum("count").alias("total")).select("length", F.coalesce(F.sum("total").over(longer), F.lit(0)).alias("longer"))
+    firsts = counts.withColumn("earlier", F.coalesce(F.sum("count").over(earlier), F.lit(0))).join(F.broadcast(lengths), "length")
+    firsts = firsts.select("task", "length", (F.col("longer") + F.col("earlier")).alias("first"))
+    ranked = pieces.join(small_side(firsts), ["task", "length"]).withColumn("position", F.col("first") + F.col("nth"))
+    return _placed(ranked.select(*[c for c in pieces.columns if c not in ("task", "nth")], "position"), capacity)
+
+
+def _placed(ranked: DataFrame, capacity: int) -> DataFrame:
+    """Place rows by their ``position`` among all rows from long to short."""
     runs = best_fit_runs({r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}, capacity)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +157,10 @@ def packed_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 0,
     ``with_ids`` the places hold the ids too, so that they are the training
     sequences by themselves: the ids of a ``sequence_id``, by ``offset``.
     """
-    pieces = stored(token_pieces(documents, tokenizer_file, end_id, capacity), "token-pieces", "zstd")
+    pieces = stored(token_pieces(documents, tokenizer_file, end_id, capacity).withColumn("task", F.spark_partition_id()), "token-pieces", "zstd")
     marked = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pieces, pack(marked if with_ids else marked.drop("ids"), capacity)
+    places = pack_in_place(marked, capacity) if with_ids else pack(marked.drop("ids", "task", "nth"), capacity)
+    return pieces.drop("task", "nth"), places
 
 
 def sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
