@@ -24,7 +24,7 @@ from statframe.operators.groupkeys import KEY, packed, unpacked
 from statframe.operators.linear import design_moments, moments_of
 
 
-def _soft(v: float, t: float) -> float:
+def soft_threshold(v: float, t: float) -> float:
     return np.sign(v) * max(abs(v) - t, 0.0)
 
 
@@ -46,7 +46,7 @@ def solve_elastic_net(n: int, mean: np.ndarray, cov: np.ndarray, alpha: float, l
             biggest = 0.0
             for j in range(len(live)):
                 partial = q[j] - corr[j] @ ws + corr[j, j] * ws[j]
-                new = _soft(partial, l1) / (corr[j, j] + l2)
+                new = soft_threshold(partial, l1) / (corr[j, j] + l2)
                 biggest = max(biggest, abs(new - ws[j]))
                 ws[j] = new
             if biggest <= tol * max(1.0, np.abs(ws).max()):

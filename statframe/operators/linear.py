@@ -200,9 +200,12 @@ def solve_ols(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
     return _with_inference(n, coef, rank, rss, diag, 1.0 - rss / (n * vy) if vy > 0 else None)
 
 
-def solve_ols_through_origin(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
+def solve_ols_through_origin(n: int, mean: np.ndarray, cov: np.ndarray, absorbed: int = 0) -> dict:
     """Least squares without an intercept from moments of [label, features].
 
+    ``absorbed`` counts parameters that were removed beforehand, such as the
+    means of groups; they take up degrees of freedom.
+
     ``r2`` is the share of the label's sum of squares about zero that the fit
     explains, since without an intercept there is no mean to compare with.
     """
@@ -223,7 +226,7 @@ def solve_ols_through_origin(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
         inverse = (vr / wr) @ vr.T
     coef = inverse @ sxy
     rss = n * max(float(syy - 2.0 * coef @ sxy + coef @ sxx @ coef), 0.0)
-    return _with_inference(n, coef, rank, rss, np.diag(inverse) / n, 1.0 - rss / (n * syy) if syy > 0 else None)
+    return _with_inference(n - absorbed, coef, rank, rss, np.diag(inverse) / n, 1.0 - rss / (n * syy) if syy > 0 else None)
 
 
 def _with_inference(n: int, coef: np.ndarray, rank: int, rss: float, diag: np.ndarray, r2: float | None) -> dict:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.operators.bagging import bagged_ols
+from statframe.operators.clustered import fit_weighted_clustered, fit_within
 from statframe.operators.elastic_net import fit_elastic_net
 from statframe.operators.indexing import dense_row_index, round_robin_groups
 from statframe.operators.keys import key_violations
@@ -25,6 +26,7 @@ from statframe.operators.linear import (
     summary_row,
     term_report,
 )
+from statframe.operators.penalised_logistic import fit_logistic_levels
 from statframe.operators.sampling import draw_indices
 from statframe.operators.splitting import split_seeded
 from statframe.sources import SCHEMAS, read_table, save_table, table_file
@@ -128,6 +130,22 @@ def census_earnings_ols_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return term_report(model, TERMS, ["survey_year"], carry=["num_rows"])
 
 
+def census_earnings_survey_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """The earnings regression of the population: rows count by survey weight, and a person's answers as dependent."""
+    fit = fit_weighted_clustered(census(spark, folder), LABEL, FEATURES, "weight", "person_id")
+    return fit.withColumnRenamed("num_clusters", "num_persons")
+
+
+def census_earnings_within_person(spark: SparkSession, folder: str) -> DataFrame:
+    """How earnings move when the same person's hours, degree or marriage change: a constant for every person."""
+    return fit_within(census(spark, folder), LABEL, FEATURES, "person_id").withColumnRenamed("num_clusters", "num_persons")
+
+
+def census_degree_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which occupations go with a bachelor degree, beyond age and hours; saved."""
+    return save_table(fit_logistic_levels(census(spark, folder), "bachelor", ["age", "hours"], "occupation"), "census_degree_by_occupation")
+
+
 def census_record_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of census rows, repeats and rows with nulls included."""
     return census(spark, folder).agg(F.count(F.lit(1)).alias("num_rows"))
@@ -274,3 +292,38 @@ def census_earnings_ols_by_state_streaming(spark: SparkSession, folder: str) ->
     return stream_linear_model(
         spark, source, SCHEMAS["census_records"], LABEL, FEATURES, "census_earnings_ols_by_state_stream", groups=["state"]
     )
+
+# The regression with a constant for every person, from the columns less each person's own means.
+CENSUS_EARNINGS_WITHIN_PERSON_SQL = """
+WITH used AS (
+    SELECT person_id, earns::DOUBLE AS y, hours::DOUBLE AS a, bachelor::DOUBLE AS b, married::DOUBLE AS c
+    FROM census_records
+    WHERE earns IS NOT NULL AND hours IS NOT NULL AND bachelor IS NOT NULL AND married IS NOT NULL
+), centred AS (
+    SELECT person_id,
+           y - avg(y) OVER person AS y, a - avg(a) OVER person AS a, b - avg(b) OVER person AS b, c - avg(c) OVER person AS c
+    FROM used
+    WINDOW person AS (PARTITION BY person_id)
+), m AS (
+    SELECT count(*) AS n, count(DISTINCT person_id) AS g, sum(y * y) AS yy,
+           sum(a * a) AS aa, sum(b * b) AS bb, sum(c * c) AS cc, sum(a * b) AS ab, sum(a * c) AS ac, sum(b * c) AS bc,
+           sum(a * y) AS ay, sum(b * y) AS hy, sum(c * y) AS cy
+    FROM centred
+), inverse AS (
+    SELECT *, aa * (bb * cc - bc * bc) - ab * (ab * cc - bc * ac) + ac * (ab * bc - bb * ac) AS det
+    FROM m
+), i AS (
+    SELECT *, (bb * cc - bc * bc) / det AS i11, (aa * cc - ac * ac) / det AS i22, (aa * bb - ab * ab) / det AS i33,
+           (ac * bc - ab * cc) / det AS i12, (ab * bc - ac * bb) / det AS i13, (ab * ac - aa * bc) / det AS i23
+    FROM inverse
+), fit AS (
+    SELECT *, i11 * ay + i12 * hy + i13 * cy AS b1, i12 * ay + i22 * hy + i23 * cy AS b2, i13 * ay + i23 * hy + i33 * cy AS b3
+    FROM i
+), scaled AS (
+    SELECT *, (yy - b1 * ay - b2 * hy - b3 * cy) / (n - g - 3) AS s2
+    FROM fit
+)
+SELECT 'hours' AS attribute, b1 AS coef, sqrt(s2 * i11) AS std_err, n AS num_rows, g AS num_persons FROM scaled
+UNION ALL SELECT 'bachelor', b2, sqrt(s2 * i22), n, g FROM scaled
+UNION ALL SELECT 'married', b3, sqrt(s2 * i33), n, g FROM scaled
+"""

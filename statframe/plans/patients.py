@@ -16,8 +16,10 @@ from pyspark.sql import types as T
 from statframe.functions.random import keyed_uniform
 from statframe.operators.keys import key_violations
 from statframe.operators.joins import attach_by_key
-from statframe.operators.linear import linear_score_from, summary_row, term_report
+from statframe.operators.linear import linear_score, linear_score_from, summary_row, term_report
 from statframe.operators.logistic import correct_flag, fit_logistic, logistic_predict
+from statframe.operators.penalised_logistic import fit_elastic_net_logistic
+from statframe.operators.ranking import area_under_roc
 from statframe.operators.splitting import split_exact, split_seeded, split_unseeded
 from statframe.sources import append_by_position, read_table, save_table
 
@@ -117,6 +119,21 @@ def heart_attack_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def heart_attack_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Right and wrong predictions per class, and the exact area under the ROC curve, over the rows the model was fitted on."""
+    coef = attack_fit(spark, folder).first()["coef"]
+    scored = patients(spark, folder).select(F.col(LABEL).alias("label"), linear_score(coef, FEATURES).alias("score")).filter("label is not null and score is not null")
+    counts = [F.count_if((F.col("score") > 0).eqNullSafe(predicted) & (F.col("label") == label)).alias(name) for name, predicted, label in (
+        ("true_positives", True, 1), ("false_positives", True, 0), ("false_negatives", False, 1), ("true_negatives", False, 0))]
+    return scored.agg(*counts).withColumn("auc", F.lit(area_under_roc(scored, "score", "label")).cast("double"))
+
+
+def heart_attack_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of treatment and anxiety remain in the model once weak effects are penalised; saved."""
+    fit = fit_elastic_net_logistic(patients(spark, folder), LABEL, FEATURES, alpha=0.5, lam=0.1)
+    return save_table(fit.select("features_selected", "coef_nonzero", "intercept"), "heart_attack_elastic_net")
+
+
 def patient_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Patient ids that are null or carried by more than one row."""
     return key_violations(patients(spark, folder), "patient_id")
