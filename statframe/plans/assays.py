@@ -7,8 +7,10 @@ them is null; other rows are skipped.  Dimensions are not rescaled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statframe.operators.kmeans import kmeans_result_frame, kmeanspp, vector_mean
+from statframe.operators.kmedians import kmedians, median_clusters
 from statframe.sources import read_table, save_table
 
 DIM = 13
@@ -29,6 +31,14 @@ def assay_kmeanspp(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(kmeans_result_frame(spark, result), "assay_kmeanspp")
 
 
+def assay_median_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Two groups of samples around medians, so that outlying measurements don't drag the centres; these are saved."""
+    vectors = assays(spark, folder)
+    fit = kmedians(vectors, "features", 2, DIM, key="sample_id")
+    save_table(spark.createDataFrame(list(enumerate(fit["centres"])), "cluster int, centre array<double>"), "assay_median_centres")
+    return median_clusters(vectors, "sample_id", "features", DIM, fit).withColumn("num_iterations", F.lit(fit["num_iterations"]))
+
+
 # Expected-result SQL (DuckDB dialect) for the per-batch mean vectors.
 ASSAY_VECTOR_MEAN_SQL = """
 SELECT batch,
