@@ -67,7 +67,7 @@ def _sql_terms(value, k: int) -> list[str] | None:
 
 
 def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[str], coef,
-          step, usable: bool, extra_aggs: Sequence[str] = (), step_norm=None) -> DataFrame:
+          step, usable: bool, extra_aggs: Sequence[str] = (), step_norm=None, intercept: bool = True) -> DataFrame:
     """Aggregate one Newton pass per group: gradient, Hessian, log-likelihood, counts.
 
     ``coef`` and ``step`` are the current coefficients and the last step:
@@ -78,14 +78,14 @@ def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[
     expressions are written as SQL text so that building a pass costs a few
     calls into the JVM, not thousands.
     """
-    k = len(features) + 1
-    xs = ["1.0D"] + [f"CAST({_q(f)} AS DOUBLE)" for f in features]
+    xs = ["1.0D"] * intercept + [f"CAST({_q(f)} AS DOUBLE)" for f in features]
+    k = len(xs)
     coef_terms = _sql_terms(coef, k)
     step_terms = _sql_terms(step, k)
     eta = " + ".join(f"{c} * {x}" for c, x in zip(coef_terms, xs)) if coef_terms else "0.0D"
     carried = [c for c in frame.columns if c in ("coef", "steps", "ll_prev", "rows_total")]
     row_exprs = [*[_q(c) for c in keys], *carried, f"{eta} AS __eta", f"CAST({_q(label)} AS DOUBLE) AS __y"]
-    row_exprs += [f"{x} AS __x{j}" for j, x in enumerate(xs) if j > 0]
+    row_exprs += [f"{x} AS __x{j}" for j, x in enumerate(xs) if j >= intercept]
     if usable:
         present = " AND ".join(f"{_q(c)} IS NOT NULL" for c in [label, *features])
         row_exprs.append(f"({present}) AS __use")
@@ -101,9 +101,9 @@ def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[
         "__e / ((1.0D + __e) * (1.0D + __e)) AS __w",
         "__y * __eta - (greatest(__eta, 0.0D) + log1p(__e)) AS __ll",
     )
-    if k - 1 > WIDE_FEATURES:
-        return _wide_pass(rows, keys, k, usable, bool(step_terms), extra_aggs)
-    x = ["1.0D"] + [f"__x{j}" for j in range(1, k)]
+    if len(features) > WIDE_FEATURES:
+        return _wide_pass(rows, keys, k, usable, bool(step_terms), extra_aggs, intercept)
+    x = ["1.0D"] * intercept + [f"__x{j}" for j in range(intercept, k)]
 
     def g(v: str) -> str:
         return f"CASE WHEN __use THEN {v} END" if usable else v
@@ -124,7 +124,7 @@ def _pass(frame: DataFrame, keys: Sequence[str], label: str, features: Sequence[
 
 
 def _wide_pass(rows: DataFrame, keys: Sequence[str], k: int, usable: bool, with_step: bool,
-               extra_aggs: Sequence[str]) -> DataFrame:
+               extra_aggs: Sequence[str], intercept: bool) -> DataFrame:
     """The same pass output for many features: per-partition NumPy sums merged by ``Summarizer.sum``.
 
     Each task accumulates, per group, the row counts, log-likelihood,
@@ -137,7 +137,7 @@ def _wide_pass(rows: DataFrame, keys: Sequence[str], k: int, usable: bool, with_
 
     tri = np.triu_indices(k)
     carried = [a.split(" AS ")[1] for a in extra_aggs if a.startswith("first(")]
-    xcols = [f"__x{j}" for j in range(1, k)]
+    xcols = [f"__x{j}" for j in range(intercept, k)]
     dcols = [f"__d{j}" for j in range(k)] if with_step else []
     width = 2 + 1 + k + len(tri[0]) + 2
 
@@ -151,7 +151,7 @@ def _wide_pass(rows: DataFrame, keys: Sequence[str], k: int, usable: bool, with_
                 key = key if isinstance(key, tuple) else (key,)
                 use = part["__use"].to_numpy(dtype=bool) if usable else np.ones(len(part), dtype=bool)
                 sub = part[use]
-                x = np.column_stack([np.ones(len(sub))] + [sub[c].to_numpy(dtype=float) for c in xcols])
+                x = np.column_stack([np.ones(len(sub))] * intercept + [sub[c].to_numpy(dtype=float) for c in xcols])
                 y = sub["__y"].to_numpy(dtype=float)
                 p = sub["__p"].to_numpy(dtype=float)
                 w = sub["__w"].to_numpy(dtype=float)
@@ -291,9 +291,12 @@ def fit_logistic(
     *,
     max_iter: int = 20,
     tol: float = 1e-8,
+    intercept: bool = True,
 ) -> DataFrame:
     """Fit ``P(label = 1) = sigmoid(b0 + b . features)`` per group (or once).
 
+    Without ``intercept`` there is no b0, and the arrays have one entry per feature.
+
     Rows with a null label or feature are skipped and counted.  Returns one
     row per group with ``coef``, ``std_err``, ``z_stats``, ``p_values`` (two
     sided, normal), ``odds_ratios``, ``log_likelihood``, ``num_iterations``,
@@ -302,17 +305,17 @@ def fit_logistic(
     """
     if groups and list(groups) != [KEY]:
         keyed = packed(df.select(*groups, *[F.col(c).alias(f"__x{i}") for i, c in enumerate([label, *features])]), groups)
-        fit = fit_logistic(keyed, "__x0", [f"__x{i + 1}" for i in range(len(features))], [KEY], max_iter=max_iter, tol=tol)
+        fit = fit_logistic(keyed, "__x0", [f"__x{i + 1}" for i in range(len(features))], [KEY], max_iter=max_iter, tol=tol, intercept=intercept)
         return unpacked(fit, [df.schema[g] for g in groups])
     spark = df.sparkSession
-    k = len(features) + 1
+    k = len(features) + intercept
     names = [label, *features]
     keys = list(groups) or ["__grp"]
     base = df if groups else df.withColumn("__grp", F.lit(0))
     usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in names])
 
     # Pass 1: all coefficients zero; also counts every row of each group.
-    first = _pass(base, keys, label, features, None, None, True, ["count(1) AS rows_total"]).select(
+    first = _pass(base, keys, label, features, None, None, True, ["count(1) AS rows_total"], intercept=intercept).select(
         "*", F.lit(None).cast(_ARR).alias("coef"), F.lit(0).alias("steps"), F.lit(None).cast("double").alias("ll_prev")
     )
     key_fields = [first.schema[c] for c in keys]
@@ -329,12 +332,12 @@ def fit_logistic(
         cond = reduce(lambda a, b: a & b, [data[c].eqNullSafe(side[f"__k_{c}"]) for c in keys])
         joined = data.join(side, cond, "inner").withColumnRenamed("last_step", "__last")
         firsts = [f"first({c}) AS {c}" for c in carried if c != "last_step"]
-        return _pass(joined, keys, label, features, "coef", "__last", False, firsts, step_norm="step_norm")
+        return _pass(joined, keys, label, features, "coef", "__last", False, firsts, step_norm="step_norm", intercept=intercept)
 
     def literal_stats(data: DataFrame, row: dict) -> pd.DataFrame:
         step = row["last_step"]
         norm = float(np.sqrt(np.dot(step, step)))
-        stats = _pass(data, keys, label, features, row["coef"], step, False, step_norm=norm).toPandas()
+        stats = _pass(data, keys, label, features, row["coef"], step, False, step_norm=norm, intercept=intercept).toPandas()
         for c in carried:
             if c != "last_step":
                 stats[c] = [row[c]] * len(stats)

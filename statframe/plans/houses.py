@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from statframe.functions.formatting import with_coord_text
 from statframe.operators.bagging import bagged_ols
 from statframe.operators.elastic_net import elastic_net_report, fit_elastic_net, fit_elastic_net_path
+from statframe.operators.group_functions import quartiles
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import fit_ols, linear_score_from, summary_row, term_report
 from statframe.operators.sampling import bootstrap_bags, bootstrap_sample, pack_bags
@@ -161,6 +162,12 @@ def house_tax_bedroom_total_by_zip(spark: SparkSession, folder: str) -> DataFram
     return listings(spark, folder).groupBy("zip").agg(_tax_bedroom_total())
 
 
+def house_price_quartiles_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """What living space costs per postal area: quartiles of price per square foot, over listings that state both."""
+    per_foot = F.when(F.col("size") > 0, F.col("price") / F.col("size"))
+    return quartiles(listings(spark, folder).select("zip", per_foot.alias("per_foot")), "per_foot", ["zip"])
+
+
 def house_bootstrap_sample(spark: SparkSession, folder: str) -> DataFrame:
     """One bootstrap resample of all listings (N draws with replacement), saved."""
     rows = listings(spark, folder)
@@ -304,3 +311,11 @@ SELECT 'linregr' AS method, 'price' AS dependent, ['intercept', 'tax', 'bath', '
        count(*) FILTER (WHERE price IS NULL OR tax IS NULL OR bath IS NULL OR size IS NULL) AS rows_skipped
 FROM house_listings
 """
+
+# Exact for postal areas of any size.
+HOUSE_PRICE_QUARTILES_BY_ZIP_SQL = """
+SELECT zip, count(v) AS num_rows,
+       quantile_disc(v, 0.25) AS lower_quartile, quantile_disc(v, 0.5) AS median, quantile_disc(v, 0.75) AS upper_quartile
+FROM (SELECT zip, CASE WHEN size > 0 THEN price::DOUBLE / size END AS v FROM house_listings)
+GROUP BY zip
+"""

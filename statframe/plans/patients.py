@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statframe.functions.random import keyed_uniform
+from statframe.operators.effects import average_effect
 from statframe.operators.keys import key_violations
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import linear_score, linear_score_from, summary_row, term_report
@@ -119,6 +120,26 @@ def heart_attack_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def heart_attack_arm_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """A baseline for each treatment arm instead of a common constant, beside anxiety; model and summary are saved."""
+    terms = ["untreated", "treated", "trait_anxiety"]
+    arms = patients(spark, folder).withColumns({"treated": F.col("treatment"), "untreated": 1 - F.col("treatment")})
+    fit = fit_logistic(arms, LABEL, terms, intercept=False).persist()
+    model = save_table(fit.filter("num_rows > 0").select(*MODEL_COLUMNS), "heart_attack_arm_baselines")
+    save_table(summary_row(fit, "logregr", LABEL, terms, None), "heart_attack_arm_baselines_summary")
+    fit.unpersist()
+    return term_report(model, terms, stats=REPORT_STATS, carry=["converged"])
+
+
+def heart_attack_treatment_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Average fitted risk of a second attack with and without the treatment, and the standard error of the difference."""
+    fit = attack_fit(spark, folder).first()
+    used = patients(spark, folder).filter(F.col(LABEL).isNotNull())
+    effect = average_effect(used, fit["coef"], FEATURES, "treatment") if fit["coef"] else None
+    rows = [(effect["risk_with"], effect["risk_without"], effect["risk_with"] - effect["risk_without"], effect["std_error"], fit["converged"], effect["num_rows"])] if effect else []
+    return spark.createDataFrame(rows, "risk_treated double, risk_untreated double, risk_difference double, std_error double, converged boolean, num_rows long")
+
+
 def heart_attack_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Right and wrong predictions per class, and the exact area under the ROC curve, over the rows the model was fitted on."""
     coef = attack_fit(spark, folder).first()["coef"]

@@ -21,6 +21,7 @@ CASES = [
     (census.census_earnings_lm_coefficients, census.CENSUS_EARNINGS_LM_COEFFICIENTS_SQL),
     (houses.house_tax_bedroom_total, houses.HOUSE_TAX_BEDROOM_TOTAL_SQL),
     (houses.house_tax_bedroom_total_by_zip, houses.HOUSE_TAX_BEDROOM_TOTAL_BY_ZIP_SQL),
+    (houses.house_price_quartiles_by_zip, houses.HOUSE_PRICE_QUARTILES_BY_ZIP_SQL),
     (houses.house_coord_text_py, houses.HOUSE_COORD_TEXT_PY_SQL),
     (houses.house_coord_text_r, houses.HOUSE_COORD_TEXT_R_SQL),
     (houses.house_price_lm_coefficients, houses.HOUSE_PRICE_LM_COEFFICIENTS_SQL),
