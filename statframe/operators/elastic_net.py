@@ -29,7 +29,7 @@ def soft_threshold(v: float, t: float) -> float:
 
 
 def solve_elastic_net(n: int, mean: np.ndarray, cov: np.ndarray, alpha: float, lam: float,
-                      max_sweeps: int = 100_000, tol: float = 1e-15) -> tuple[np.ndarray, float]:
+                      max_sweeps: int = 100_000, tol: float = 1e-15, standardise: bool = True) -> tuple[np.ndarray, float]:
     """(w on the original scale, intercept) from moments of [label, features]."""
     my, mx = mean[0], mean[1:]
     p = len(mx)
@@ -37,7 +37,7 @@ def solve_elastic_net(n: int, mean: np.ndarray, cov: np.ndarray, alpha: float, l
     live = np.where(var > 0)[0]
     w = np.zeros(p)
     if len(live):
-        sd = np.sqrt(var[live])
+        sd = np.sqrt(var[live]) if standardise else np.ones(len(live))
         corr = cov[1:, 1:][np.ix_(live, live)] / np.outer(sd, sd)
         q = cov[1:, 0][live] / sd
         l1, l2 = lam * alpha, lam * (1.0 - alpha)
@@ -73,9 +73,12 @@ def fit_elastic_net(
     *,
     alpha: float = 0.5,
     lam: float = 0.1,
+    standardise: bool = True,
 ) -> DataFrame:
     """Per group (or once): ``features_selected``, ``coef_nonzero``, ``intercept``, ``num_rows``.
 
+    Unless ``standardise``, the penalty applies to the coefficients in the features' own units.
+
     Rows with a null label or feature are skipped; groups without a usable
     row give no row.  Selected features keep the order of ``features``.
     """
@@ -89,7 +92,7 @@ def fit_elastic_net(
             rows = []
             for rec in pdf.to_dict("records"):
                 n, mean, cov = moments_of(rec, nvars)
-                w, b = solve_elastic_net(n, mean, cov, alpha, lam)
+                w, b = solve_elastic_net(n, mean, cov, alpha, lam, standardise=standardise)
                 picked = [j for j in range(len(names)) if w[j] != 0.0]
                 row = {g: rec[g] for g in keys}
                 row.update(

@@ -138,6 +138,13 @@ def moments_of(row, nvars: int) -> tuple[int, np.ndarray, np.ndarray]:
     return n, mean, cov
 
 
+def merged_moments(parts: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, means, covariance matrix) of all rows of several parts, each with one row or more."""
+    n = sum(part[0] for part in parts)
+    mean = sum(part[0] * part[1] for part in parts) / n
+    return n, mean, sum(k * (cov + np.outer(m - mean, m - mean)) for k, m, cov in parts) / n
+
+
 def estimable_features(mean_x: np.ndarray, cov_x: np.ndarray, tol: float = ALIAS_TOL) -> list[int]:
     """Features not collinear with the intercept and the earlier kept features.
 

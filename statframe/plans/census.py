@@ -8,6 +8,7 @@ earnings top code is an ordinary value.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from statframe.operators.linear import (
     design_moments,
     fit_ols,
     linear_score,
+    merged_moments,
     moments_of,
     residual_sum_of_squares,
     solve_ols,
@@ -218,6 +220,28 @@ def census_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(n_train, n_test, rmse_train, rmse_test)], schema)
 
 
+def census_earnings_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the earnings regression predicts each survey year from the records that had arrived before it began.
+
+    A record can be learned from in all years after both its survey year and
+    its arrival (UTC).  One pass computes the moments per survey year and first such year;
+    fits and errors of all years follow from them.
+    """
+    arrived = F.year(F.convert_timezone(None, F.lit("UTC"), F.col("recorded_at")))
+    rows = census(spark, folder).withColumn("known_from", F.greatest("survey_year", arrived) + 1)
+    parts = [(r["survey_year"], r["known_from"], moments_of(r, len(FEATURES) + 1)) for r in design_moments(rows, LABEL, FEATURES, ["survey_year", "known_from"]).filter("n > 0").collect()]
+    out = []
+    for year in sorted({p[0] for p in parts}):
+        if not (known := [m for _, known_from, m in parts if known_from <= year]):
+            continue
+        train, test = merged_moments(known), merged_moments([m for own, _, m in parts if own == year])
+        coef = solve_ols(*train)["coef"]
+        error = float(test[1][0] - coef[0] - np.dot(coef[1:], test[1][1:]))
+        rmse, baseline = ((residual_sum_of_squares(*test, c) / test[0]) ** 0.5 for c in (coef, [train[1][0], *[0.0] * len(FEATURES)]))
+        out.append((year, train[0], test[0], float(rmse), error, float(baseline)))
+    return spark.createDataFrame(out, "survey_year int, num_train long, num_test long, rmse double, mean_error double, baseline_rmse double")
+
+
 def census_bagged_ols(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the earnings regression on 500 bootstrap bags of 750 usable records; summarise per term.
 
@@ -327,3 +351,32 @@ SELECT 'hours' AS attribute, b1 AS coef, sqrt(s2 * i11) AS std_err, n AS num_row
 UNION ALL SELECT 'bachelor', b2, sqrt(s2 * i22), n, g FROM scaled
 UNION ALL SELECT 'married', b3, sqrt(s2 * i33), n, g FROM scaled
 """
+
+CENSUS_EARNINGS_BACKTEST_SQL = """
+WITH used AS (
+    SELECT survey_year AS y, recorded_at AS at, earns::DOUBLE AS e, hours::DOUBLE AS a, bachelor::DOUBLE AS b, married::DOUBLE AS c
+    FROM census_records
+    WHERE earns IS NOT NULL AND hours IS NOT NULL AND bachelor IS NOT NULL AND married IS NOT NULL
+), train AS (
+    SELECT t.y, count(*) AS n, avg(e) AS me, avg(a) AS ma, avg(b) AS mb, avg(c) AS mc,
+           var_pop(a) AS aa, var_pop(b) AS bb, var_pop(c) AS cc, covar_pop(a, b) AS ab, covar_pop(a, c) AS ac, covar_pop(b, c) AS bc,
+           covar_pop(a, e) AS ae, covar_pop(b, e) AS be, covar_pop(c, e) AS ce
+    FROM (SELECT DISTINCT y FROM used) t JOIN used u ON u.y < t.y AND u.at < make_timestamp(t.y, 1, 1, 0, 0, 0)
+    GROUP BY t.y
+), det AS (
+    SELECT *, aa * (bb * cc - bc * bc) - ab * (ab * cc - bc * ac) + ac * (ab * bc - bb * ac) AS d
+    FROM train
+), slopes AS (
+    SELECT *,
+           ((bb * cc - bc * bc) * ae + (ac * bc - ab * cc) * be + (ab * bc - ac * bb) * ce) / d AS sa,
+           ((ac * bc - ab * cc) * ae + (aa * cc - ac * ac) * be + (ab * ac - aa * bc) * ce) / d AS sb,
+           ((ab * bc - ac * bb) * ae + (ab * ac - aa * bc) * be + (aa * bb - ab * ab) * ce) / d AS sc
+    FROM det
+), errors AS (
+    SELECT s.y, s.n, u.e - (me + sa * (u.a - ma) + sb * (u.b - mb) + sc * (u.c - mc)) AS r, u.e - me AS r0
+    FROM slopes s JOIN used u ON u.y = s.y
+)
+SELECT y AS survey_year, n AS num_train, count(*) AS num_test, sqrt(avg(r * r)) AS rmse, avg(r) AS mean_error, sqrt(avg(r0 * r0)) AS baseline_rmse
+FROM errors
+GROUP BY y, n
+"""

@@ -60,10 +60,13 @@ def house_price_ols_report(spark: SparkSession, folder: str) -> DataFrame:
     return term_report(price_fit(spark, folder), TERMS, stats=REPORT_STATS)
 
 
-def house_price_ols_through_origin_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The price regression without a base price: what each unit of tax, bath and size adds from zero."""
-    fit = fit_ols(listings(spark, folder), LABEL, FEATURES, intercept=False)
-    return term_report(fit, FEATURES, stats=REPORT_STATS)
+def house_price_ols_no_intercept(spark: SparkSession, folder: str) -> DataFrame:
+    """The price regression without a base price: what each unit of tax, bath and size adds from zero; saved."""
+    fit = fit_ols(listings(spark, folder), LABEL, FEATURES, intercept=False).persist()
+    model = save_table(fit.filter("num_rows > 0").select(*MODEL_COLUMNS), "house_price_ols_no_intercept")
+    save_table(summary_row(fit, "linregr", LABEL, FEATURES, None), "house_price_ols_no_intercept_summary")
+    fit.unpersist()
+    return term_report(model, FEATURES, stats=GROUP_REPORT_STATS, carry=["num_rows"])
 
 
 def house_price_ols_by_bedroom(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,6 +211,12 @@ def house_price_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(model, "house_price_elastic_net")
 
 
+def house_price_elastic_net_unscaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic net of price with tax, bathrooms and living area in their own units; model saved."""
+    model = fit_elastic_net(listings(spark, folder), LABEL, FEATURES, alpha=0.5, lam=0.1, standardise=False)
+    return save_table(model.select("features_selected", "coef_nonzero", "intercept"), "house_price_elastic_net_unscaled")
+
+
 def house_price_elastic_net_report(spark: SparkSession, folder: str) -> DataFrame:
     """The elastic-net model as one row per selected feature plus an intercept row."""
     return elastic_net_report(price_elastic_net(spark, folder))

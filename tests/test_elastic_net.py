@@ -63,3 +63,18 @@ def test_path_of_constant_features_or_no_rows(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 2.0)], "y double, x double")
     assert [tuple(r) for r in fit_elastic_net_path(df, "y", ["x"]).collect()] == [(1, 0.1, "x", 0.0, 2.0)]
     assert fit_elastic_net_path(df.where("y is null"), "y", ["x"]).count() == 0
+
+
+def test_unscaled_penalty_meets_its_optimality_conditions(spark):
+    """The slope of the squared error equals that of a penalty on the coefficients as they are."""
+    draw = np.random.default_rng(9)
+    x = np.column_stack([draw.normal(3, 40, 400), draw.normal(0, 0.02, 400), np.full(400, 2.0)])
+    y = 5 + 0.3 * x[:, 0] + 4 * x[:, 1] + draw.normal(0, 1, 400)
+    table = spark.createDataFrame([(float(a), *map(float, r)) for a, r in zip(y, x, strict=True)], "y double, a double, b double, c double")
+    fit = fit_elastic_net(table, "y", ["a", "b", "c"], alpha=0.5, lam=0.1, standardise=False).first()
+    coef = dict(zip(fit["features_selected"], fit["coef_nonzero"], strict=True))
+    assert list(coef) == ["a"]
+    residual = y - fit["intercept"] - x[:, 0] * coef["a"]
+    assert abs(residual.mean()) < 1e-9
+    assert abs((x[:, 0] * residual).mean() - 0.05 * coef["a"] - 0.05) < 1e-6
+    assert abs((x[:, 1] * residual).mean()) <= 0.05

@@ -27,6 +27,7 @@ CASES = [
     (houses.house_price_lm_coefficients, houses.HOUSE_PRICE_LM_COEFFICIENTS_SQL),
     (houses.house_listings_sorted, houses.HOUSE_LISTINGS_SORTED_SQL),
     (houses.house_price_ols_by_bedroom_summary, houses.HOUSE_PRICE_OLS_BY_BEDROOM_SUMMARY_SQL),
+    (census.census_earnings_backtest, census.CENSUS_EARNINGS_BACKTEST_SQL),
     (census.census_earnings_ols_summary, census.CENSUS_EARNINGS_OLS_SUMMARY_SQL),
     (patients.heart_attack_logistic_summary, patients.HEART_ATTACK_LOGISTIC_SUMMARY_SQL),
     (patients.patient_row_ids, patients.PATIENT_ROW_IDS_SQL),
