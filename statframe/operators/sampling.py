@@ -8,10 +8,14 @@ pass and looked up with one join against the densely numbered candidates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statframe.functions.random import keyed_uniform, uniform_index
 from statframe.operators.indexing import dense_row_index
@@ -66,6 +70,36 @@ def bootstrap_sample(df: DataFrame, n_draws: int | None = None, seed: int = 0, n
     return lookup_draws(numbered, draws, m)
 
 
+def resample_in_place(df: DataFrame, seed: int = 0) -> DataFrame:
+    """As many rows as ``df`` has, drawn uniformly with replacement, without moving any.
+
+    One multinomial draw gives each input partition its share of the draws, and
+    each task then draws that many of its own rows and repeats them where
+    they lie.  Together this is the same as drawing from the whole table.
+
+    Adds ``rownum``, the drawn row's number as in ``dense_row_index``.  Like that
+    number, the draws are a function of the partitions of ``df``, which must be
+    the same each time it is computed: a scan or a checkpointed frame.
+    """
+    sizes = {r["part"]: r["count"] for r in df.groupBy(F.spark_partition_id().alias("part")).count().collect()}
+    parts = sorted(sizes)
+    rows = np.array([sizes[p] for p in parts], np.int64)
+    shares = np.random.default_rng(seed).multinomial(rows.sum(), rows / max(rows.sum(), 1)) if parts else rows
+    plan = dict(zip(parts, zip((np.cumsum(rows) - rows).tolist(), rows.tolist(), shares.tolist(), strict=True), strict=True))
+
+    def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        before, size, draws = plan.get(part, (0, 0, 0))
+        times = np.bincount(np.random.default_rng([seed, part]).integers(0, max(size, 1), draws), minlength=size)
+        place = 0
+        for batch in batches:
+            drawn = np.repeat(np.arange(batch.num_rows), times[place : place + batch.num_rows])
+            yield pa.RecordBatch.from_arrays([pa.array(before + place + drawn + 1), *batch.take(pa.array(drawn)).columns], names=["rownum", *batch.schema.names])
+            place += batch.num_rows
+
+    return df.mapInArrow(repeat, T.StructType([T.StructField("rownum", T.LongType()), *df.schema]))
+
+
 def bootstrap_bags(df: DataFrame, bags: int, bag_size: int, seed: int = 0) -> DataFrame:
     """``bags`` bootstrap bags of ``bag_size`` draws each, in long form.
 

@@ -19,7 +19,7 @@ from statframe.operators.elastic_net import elastic_net_report, fit_elastic_net,
 from statframe.operators.group_functions import quartiles
 from statframe.operators.joins import attach_by_key
 from statframe.operators.linear import fit_ols, linear_score_from, summary_row, term_report
-from statframe.operators.sampling import bootstrap_bags, bootstrap_sample, pack_bags
+from statframe.operators.sampling import bootstrap_bags, pack_bags, resample_in_place
 from statframe.sources import read_table, save_table, write_sorted
 
 LABEL = "price"
@@ -173,8 +173,7 @@ def house_price_quartiles_by_zip(spark: SparkSession, folder: str) -> DataFrame:
 
 def house_bootstrap_sample(spark: SparkSession, folder: str) -> DataFrame:
     """One bootstrap resample of all listings (N draws with replacement), saved."""
-    rows = listings(spark, folder)
-    sample = bootstrap_sample(rows, seed=0)
+    sample = resample_in_place(listings(spark, folder), seed=0)
     return save_table(sample.select("rownum", *LISTING_COLUMNS), "house_bootstrap_sample")
 
 
