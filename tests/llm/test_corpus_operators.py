@@ -348,3 +348,18 @@ def test_digest_of_no_items_is_that_of_an_empty_string(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     row = jobs.benchmark_contamination(spark, folder).filter("not contaminated").first()
     assert row["items_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_packing_in_place_keeps_the_ids_and_laws(documents, no_documents):
+    """Pieces that are ranked where they lie fill sequences as well as sorted ones, and carry their own ids."""
+    pieces, places = packing.packed_documents(documents, jobs.tokenizer_path(), 0, 256, with_ids=True)
+    rows = places.collect()
+    _, sorted_places = packing.packed_documents(documents, jobs.tokenizer_path(), 0, 256)
+    own = {(r["doc_id"], r["piece"]): bytes(r["ids"]) for r in pieces.collect()}
+    assert len(rows) == len(own) and all(own[r["doc_id"], r["piece"]] == bytes(r["ids"]) and len(r["ids"]) == 4 * r["length"] for r in rows)
+    ends = defaultdict(int)
+    for row in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert row["offset"] == ends[row["sequence_id"]]
+        ends[row["sequence_id"]] += row["length"]
+    assert max(ends.values()) <= 256 and len(ends) == sorted_places.select("sequence_id").distinct().count()
+    assert packing.packed_documents(no_documents, jobs.tokenizer_path(), with_ids=True)[1].count() == 0
