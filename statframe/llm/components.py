@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from statframe.llm.tables import small_side, stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1_000_003)).first())
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the links ``a``, ``b``.
 
@@ -19,19 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours, then the smaller ones, until every component is a star.
     The number of passes grows with the logarithm of the component size.  The
     smallest neighbour comes from a combined aggregate, so a node with very
-    many links is no burden.
+    many links is no burden.  The same aggregate shows whether a node is still
+    out of place: it has two smaller neighbours, or both smaller and larger ones.
     """
-    edges = stored(links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    state = _state(edges)
-    while state[0]:
+    edges = links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    while True:
+        edges = stored(edges, "links")
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Stored, so that Spark can split the join at a node with very many links.
-        smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest")
-        large = both.filter("v > u").join(small_side(smallest), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u")
-        edges = stored(small.select("u", F.col("m").alias("v")).unionByName(small.select(F.col("v").alias("u"), F.col("m").alias("v"))).filter("u != v").distinct(), "links")
-        before, state = state, _state(edges)
-        if state == before:
-            break
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        found = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count_if(F.col("v") < F.col("u")).alias("below"), F.count("*").alias("all"))
+        smallest = stored(found.select("u", "m", ((F.col("below") > 0) & (F.col("all") > 1)).alias("astray")), "smallest")
+        if smallest.filter("astray").isEmpty():
+            return smallest.select(F.col("u").alias("node"), F.col("m").alias("component"))
+        large = both.filter("v > u").join(small_side(smallest.select("u", "m")), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").distinct()
+        small = large.join(large.groupBy("u").agg(F.min("v").alias("m")), "u")
+        edges = small.select("u", F.col("m").alias("v")).unionByName(small.select(F.col("v").alias("u"), F.col("m").alias("v"))).filter("u != v").distinct()
