@@ -16,12 +16,14 @@ connect.
 4. Links are confirmed on the families' full shingle sets.
 
 Steps 3 and 4 compare rows inside tasks and return only links that connect
-something, never all pairs of a group.  Groups of any size are cut into blocks.
+something, never all pairs of a group.  Groups of any size are cut into blocks
+that share one leader, so that a family of copies costs work in proportion to
+its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.llm.components import connected_components
-from statframe.llm.groups import map_groups, pair_blocks, spanning_links
+from statframe.llm.groups import Near, group_links
 from statframe.llm.tables import small_side, stored
 from statframe.llm.words import chunks, find_words, mix, ngram_hashes
 
 SHINGLE_WORDS = 5
 SLOTS, CHUNKS, CHUNK = 64, 8, 4
 MAX_DISTANCE = SLOTS // 2
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 256
 
 _FACTORS = np.random.Generator(np.random.PCG64(77)).integers(1, 1 << 63, SLOTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEPT = [(c, [c * CHUNK + i for i in range(CHUNK) if i != wrong]) for c in range(CHUNKS) for wrong in range(CHUNK)]
@@ -84,22 +86,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _signature_links(group: pa.Table) -> dict[str, np.ndarray] | None:
-    """Links that connect signatures within the distance."""
-    if group.num_rows < 2:
-        return None
-    nodes = group.column("doc_id").to_numpy()
+def _near_signatures(group: pa.Table) -> Near:
+    """Which signatures are within the distance of one of them."""
     table = np.frombuffer(b"".join(group.column("signature").to_pylist()), "<u2").reshape(-1, SLOTS)
-    a, b = spanning_links(len(nodes), lambda i, others: (table[others] != table[i]).sum(axis=1) <= MAX_DISTANCE)
-    return {"a": nodes[a], "b": nodes[b]} if len(a) else None
+    return lambda i, others: (table[others] != table[i]).sum(axis=1) <= MAX_DISTANCE
 
 
-def _set_links(percent: int):
-    def links(group: pa.Table) -> dict[str, np.ndarray] | None:
-        """Links that connect sets with 100 * intersection >= percent * union."""
-        if group.num_rows < 2:
-            return None
-        nodes = group.column("doc_id").to_numpy()
+def _near_sets(percent: int) -> Callable[[pa.Table], Near]:
+    def compare(group: pa.Table) -> Near:
+        """Which sets have 100 * intersection >= percent * union with one of them."""
         sets = [np.frombuffer(x, "<u8") for x in group.column("shingles").to_pylist()]
         sizes = np.array([len(x) for x in sets])
         distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
@@ -122,10 +117,9 @@ def _set_links(percent: int):
             out[possible] = 100 * common >= percent * (lengths + sizes[i] - common)
             return out
 
-        a, b = spanning_links(len(nodes), near)
-        return {"a": nodes[a], "b": nodes[b]} if len(a) else None
+        return near
 
-    return links
+    return compare
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +147,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     keyed = first.select("doc_id", F.explode("keys").alias("key"))
     shared = small_side(stored(keyed.groupBy("key").count().filter("count > 1").select("key"), "common-keys"))
     rows = keyed.join(shared, "key").join(first.select("doc_id", "signature"), "doc_id")
-    alike = map_groups(pair_blocks(stored(rows, "shared-keys"), "key", "doc_id", BLOCK_ROWS), ["key", "left", "right"], _signature_links, "a long, b long")
+    alike = group_links(stored(rows, "shared-keys"), "key", "doc_id", "signature", _near_signatures, BLOCK_ROWS)
     families = connected_components(alike).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
     sets = stored(texts.join(small_side(stored(families, "families")), "doc_id").mapInArrow(_shingles, "doc_id long, family long, shingles binary"), "family-sets")
-    links = map_groups(pair_blocks(sets, "family", "doc_id", BLOCK_ROWS), ["family", "left", "right"], _set_links(percent), "a long, b long")
+    links = group_links(sets, "family", "doc_id", "shingles", _near_sets(percent), BLOCK_ROWS)
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
     own = stored(classes.join(groups, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component")), "classes")

@@ -17,6 +17,7 @@ from statframe.llm import chat, jobs, packing, token_files
 from statframe.llm.components import connected_components
 from statframe.llm.decontamination import contamination
 from statframe.llm.encoding import TextEncoder
+from statframe.llm.groups import group_links
 from statframe.llm.near_duplicates import near_duplicate_groups
 from statframe.llm.neighbours import nearest_neighbours
 from statframe.llm.quality import quality_scores
@@ -139,6 +140,22 @@ def test_near_duplicates_match_all_pairs(documents, no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
 
+def test_links_within_large_groups_reach_everything(spark):
+    """Made-up places on a line; two are linked if they are at most 3 apart."""
+
+    def compare(block):
+        places = np.array([int(v) for v in block.column("place").to_pylist()])
+        return lambda i, others: np.abs(places[others] - places[i]) <= 3
+
+    rng = random.Random(8)
+    places = {0: [rng.randrange(4) for _ in range(60)], 1: [3 * i for i in range(70)], 2: [10 * (i % 9) for i in range(50)], 3: [0, 2], 4: [0, 9], 5: [7]}
+    rows = [(g, 1000 * g + i, str(v).encode()) for g, values in places.items() for i, v in enumerate(values)]
+    links = group_links(spark.createDataFrame(rows, "team long, id long, place binary"), "team", "id", "place", compare, 4)
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    expected = {i: 0 for i in range(60)} | {1000 + i: 1000 for i in range(70)} | {2000 + i: 2000 + i % 9 for i in range(50)} | {3000: 3000, 3001: 3000}
+    assert found == expected
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201), (201, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
