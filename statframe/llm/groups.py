@@ -136,4 +136,4 @@ def group_links(rows: DataFrame, group: str, member: str, value: str, compare: C
     asked = all_rows.withColumns({"asks": F.lit(False), "block": own}).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     asks = all_rows.filter("first is not null").withColumns({"asks": F.lit(True), "part": part}).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = asked.unionByName(asks.select(asked.columns)).select(group, "part", "block", value, "known", "asks")
-    return links.unionByName(map_groups(pairs, [group, "part", "block"], across, "a long, b long").distinct())
+    return links.unionByName(map_groups(pairs, [group, "part", "block"], across, "a long, b long"))
