@@ -8,6 +8,7 @@ column's own UTF-8 buffer, so no Python object is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 HASH_BYTES = 1 << 18  # hashed at once, so that the arrays stay in the processor's cache
+POLYNOMIAL_BYTES = 256  # polynomials modulo 2^64 confuse certain patterns of 1,024 bytes and more, so long words get a digest
 
 _random = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -139,7 +141,11 @@ def find_words(texts: pa.Array, lower: bool = False, tails: bool = True) -> Word
         at = starts[word:stop] - left
         hashes[word:stop] = (sums[ends[word:stop] - left] - sums[at]) * inverse[at]
         word = stop
-    return Words(data, starts, ends, mix(hashes), np.searchsorted(starts, offsets).astype(np.int64))
+    hashes = mix(hashes)
+    for word in np.flatnonzero(ends - starts > POLYNOMIAL_BYTES).tolist():
+        span = data[starts[word] : ends[word]]
+        hashes[word] = int.from_bytes(blake2b((_LOWER[span] if lower else span).tobytes(), digest_size=8).digest(), "little")
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets).astype(np.int64))
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -62,6 +62,17 @@ def blank_words(text):
     return re.findall(r"[^\x20\x09-\x0d]+", text or "")
 
 
+def test_patterned_long_words_keep_their_own_ids():
+    """Two made-up words that a polynomial modulo 2^64 can't tell apart: b stands at the places of odd, or even, bit count."""
+    odd = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [odd, odd.translate(str.maketrans("ab", "ba")), odd.upper()]
+    path = jobs.tokenizer_path()
+    ids, offsets = TextEncoder(path).encode(pa.array(texts), 0)
+    tokenizer = Tokenizer.from_file(path)
+    for text, a, b in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        assert ids[a:b].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_word_cache_gives_the_tokenizers_own_ids():
     path = jobs.tokenizer_path()
     encoder, plain = TextEncoder(path), Tokenizer.from_file(path)
