@@ -1,9 +1,10 @@
 """Document quality from random-indexing word vectors and a small neural network.
 
-Every word has a fixed sparse index vector, drawn by its hash.  Its word vector
-is that, and next to it the mean of the index vectors that its neighbours have
-anywhere in the corpus, those on the left and right told apart.  Words share
-4,096 vectors by hash, so the table has the same size for every corpus.
+Every word has its own sparse index vector, drawn from its hash.  Next to it, its
+word vector holds the mean of the index vectors that its neighbours have
+anywhere in the corpus, those on the left and right told apart.  Words rarer
+than one in ``COMMON`` have the index vector only, so at most ``COMMON`` words
+have contexts to keep, whatever the size of the corpus.
 
 A document is the mean of its words' vectors, with three figures on repetition
 and length.  A two-layer network, written in NumPy, scores it, and a
@@ -13,29 +14,39 @@ temperature fitted on rows that the network has not seen calibrates the score.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statframe.llm.tables import small_side
-from statframe.llm.words import Words, chunks, find_words
+from statframe.llm.tables import small_side, stored
+from statframe.llm.words import Words, chunks, find_words, mix
 
-WORDS, SIZE, NONZERO = 4096, 64, 4
+SIZE, NONZERO = 64, 4
+COMMON = 20_000
 TRAINING_ROWS = 20_000
 BATCH_ROWS = 256
 
-_draw = np.random.default_rng(11)
-_PLACES = _draw.integers(0, SIZE, (NONZERO, WORDS))
-_SIGNS = _draw.choice([-1.0, 1.0], (NONZERO, WORDS))
-_INDEX = np.zeros((WORDS, SIZE))
-for _places, _signs in zip(_PLACES, _SIGNS, strict=True):
-    _INDEX[np.arange(WORDS), _places] += _signs
 
+def index_vectors(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The places and signs of each word's few entries, read from the bits of its hash."""
+    bits = hashes.view(np.int64)
+    return [((bits >> 7 * k) & (SIZE - 1), 1.0 - 2 * ((bits >> (7 * k + 6)) & 1)) for k in range(NONZERO)]
 
-def _codes(words: Words) -> np.ndarray:
-    return (words.hashes % np.uint64(WORDS)).astype(np.int64)
+
+class WordContexts(NamedTuple):
+    words: np.ndarray  # sorted hashes of the common words
+    means: np.ndarray  # one row of SIZE for each
+
+
+def _places(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash stands in the sorted ``known`` ones; -1 if it doesn't."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
 
 
 def _same_document(words: Words) -> np.ndarray:
@@ -45,46 +56,72 @@ def _same_document(words: Words) -> np.ndarray:
     return inner[1:-1]
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the neighbours' index vectors over all of a task's texts."""
-    total, count = np.zeros(WORDS * SIZE), np.zeros(WORDS)
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in chunks(batches):
-        words = find_words(rows.column("text"))
-        code, inner = _codes(words), _same_document(words)
-        left, right = code[:-1][inner], code[1:][inner]
-        for places, signs in zip(_PLACES, _SIGNS, strict=True):
-            total += np.bincount(left * SIZE + places[right], signs[right], WORDS * SIZE)
-            total += np.bincount(right * SIZE + (places[left] + 1) % SIZE, signs[left], WORDS * SIZE)
-        count += np.bincount(code, minlength=WORDS)
-    used = np.flatnonzero(count)
-    sums = np.column_stack([total.reshape(WORDS, SIZE), count])[used]
-    yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c) for c in np.ascontiguousarray(sums.T)]], names=["word", *_SUMS])
+        words, counts = np.unique(find_words(rows.column("text")).hashes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+
+
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that are at least one in ``COMMON`` of all words; there are ``COMMON`` at most."""
+    counts = stored(texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return np.sort(counts.filter(F.col("n") * COMMON >= total).select("word").toArrow().column("word").to_numpy().view(np.uint64))
 
 
 _SUMS = [f"s{i}" for i in range(SIZE + 1)]
 
 
-def word_vectors(texts: DataFrame) -> np.ndarray:
-    """The word vectors, with contexts from every text."""
-    sums = texts.select("text").mapInArrow(_contexts, "word long, " + ", ".join(f"{c} double" for c in _SUMS))
-    table = sums.groupBy("word").agg(*[F.sum(c).alias(c) for c in _SUMS]).toArrow()
-    contexts = np.zeros((WORDS, SIZE))
-    if table.num_rows:
+def word_contexts(texts: DataFrame) -> WordContexts:
+    """Contexts of the common words, from every text."""
+    common = common_words(texts)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of the neighbours' index vectors over all of a task's texts."""
+        total, count = np.zeros(len(common) * SIZE), np.zeros(len(common))
+        for rows in chunks(batches):
+            words = find_words(rows.column("text"))
+            place, inner = _places(common, words.hashes), _same_document(words)
+            for word, neighbour, shift in ((place[:-1], words.hashes[1:], 0), (place[1:], words.hashes[:-1], 1)):
+                used = inner & (word >= 0)
+                for entry, sign in index_vectors(neighbour[used]):
+                    total += np.bincount(word[used] * SIZE + (entry + shift) % SIZE, sign, len(total))
+            count += np.bincount(place[place >= 0], minlength=len(common))
+        used = np.flatnonzero(count)
+        table = np.column_stack([total.reshape(-1, SIZE), count])[used]
+        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c) for c in np.ascontiguousarray(table.T)]], names=["word", *_SUMS])
+
+    means = np.zeros((len(common), SIZE), np.float32)
+    if len(common):
+        parts = texts.select("text").mapInArrow(sums, "word long, " + ", ".join(f"{c} double" for c in _SUMS))
+        table = parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in _SUMS]).toArrow()
         values = np.column_stack([table.column(c).to_numpy() for c in _SUMS])
-        contexts[table.column("word").to_numpy()] = values[:, :-1] / values[:, -1:]
-    return np.hstack([_INDEX, contexts]).astype(np.float32)
+        means[table.column("word").to_numpy()] = values[:, :-1] / values[:, -1:]
+    return WordContexts(common, means)
 
 
-def document_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def document_features(texts: pa.Array, contexts: WordContexts) -> np.ndarray:
     """One row of features per text; a text without words has zeros."""
     words = find_words(texts)
-    code, sizes = _codes(words), np.diff(words.first)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    counts = np.bincount(row * WORDS + code, minlength=len(sizes) * WORDS).reshape(-1, WORDS).astype(np.float32)
-    share = counts / np.maximum(sizes, 1).astype(np.float32)[:, None]
-    again = _same_document(words) & (code[1:] == code[:-1]) if len(code) else np.zeros(0, bool)
-    stutter = np.bincount(row[1:][again], minlength=len(sizes)) / np.maximum(sizes, 1)
-    return np.column_stack([share @ vectors, np.einsum("ij,ij->i", share, share), stutter, np.log1p(sizes) / 10])
+    sizes, hashes = np.diff(words.first), words.hashes
+    row, known = np.repeat(np.arange(len(sizes)), sizes), _places(contexts.words, hashes)
+    own = np.zeros(len(sizes) * SIZE)
+    for entry, sign in index_vectors(hashes):
+        own += np.bincount(row * SIZE + entry, sign, len(own))
+
+    around = np.zeros((len(sizes), SIZE))
+    if (known >= 0).any():
+        pairs, times = np.unique((row * len(contexts.words) + known)[known >= 0], return_counts=True)
+        document, word = np.divmod(pairs, len(contexts.words))
+        first = np.flatnonzero(np.diff(document, prepend=-1))
+        around[document[first]] = np.add.reduceat(contexts.means[word] * times[:, None].astype(np.float32), first)
+
+    _, example, times = np.unique(hashes ^ mix(row.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+    repeated = np.bincount(row[example], times.astype(float) ** 2, len(sizes))
+    again = _same_document(words) & (hashes[1:] == hashes[:-1]) if len(hashes) else np.zeros(0, bool)
+    stutter = np.bincount(row[1:][again], minlength=len(sizes))
+    n = np.maximum(sizes, 1)
+    return np.column_stack([own.reshape(-1, SIZE) / n[:, None], around / n[:, None], repeated / n**2.0, stutter / n, np.log1p(sizes) / 10])
 
 
 class Network:
@@ -153,13 +190,13 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column |
     as texts of no words.  All columns and repeated rows are kept; a column
     named ``score`` is replaced.
     """
-    vectors = word_vectors(documents)
+    contexts = word_contexts(documents)
     usable = labels.filter("quality in (0, 1)").filter(F.lit(True) if learn_from is None else learn_from)
     chosen = usable.select("doc_id", "quality").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _small_slices(batches):
-            features = document_features(rows.column("text"), vectors).astype("<f4")
+            features = document_features(rows.column("text"), contexts).astype("<f4")
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("quality"), pa.array([x.tobytes() for x in features], pa.binary())], names=["doc_id", "quality", "features"])
 
     joined = documents.select("doc_id", "text").join(small_side(chosen), "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"), "text")
@@ -169,7 +206,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn_from: Column |
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _small_slices(batches):
-            scores = network.scores(document_features(rows.column("text"), vectors))
+            scores = network.scores(document_features(rows.column("text"), contexts))
             kept = [c for c in rows.schema.names if c != "score"]
             yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in kept], pa.array(scores, pa.float64())], names=[*kept, "score"])
 
