@@ -9,6 +9,9 @@ A match must also agree in place, and since there is one edit only, in all
 letters on one side of the surviving pair and in half of those on the other.
 All of this goes into the join key, so that common letter pairs make no large
 groups; what the join then finds is verified by edit distance.
+
+All joins are by sorting.  Spark judges a side by the size of the word table it
+comes from, though a word has dozens of keys, and would broadcast them all.
 """
 
 from __future__ import annotations
@@ -109,7 +112,7 @@ def near_words(words: DataFrame) -> DataFrame:
         return words.select("word", "n").mapInArrow(run, "word string, n long, key string").withColumn("key", F.xxhash64("key"))
 
     left, right = keyed(False), keyed(True).toDF("other", "other_n", "key")
-    found = left.join(right, "key").filter(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n").distinct()
+    found = left.join(right.hint("merge"), "key").filter(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n").distinct()
     both = found.select("word", F.col("other").alias("near"), F.col("other_n").alias("near_n"))
     return both.union(found.select("other", "word", "n")).distinct()
 
@@ -122,7 +125,7 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = forms.select("word", F.col("form").alias("root"))
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        reached = stored(reached.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
+        reached = stored(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
         if reached.filter("moved").isEmpty():
             return reached.select("word", "root")
         reached = reached.select("word", "root")
@@ -145,8 +148,8 @@ def spelling_variants(documents: DataFrame, *, least_letters: int = 6, least_cou
     words = stored(word_counts(documents, least_letters, least_count), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
-    judged = words.join(near, "word", "left").withColumn("is_variant", -F.col("best.less") >= dominance * F.col("n"))
+    judged = words.join(near.hint("merge"), "word", "left").withColumn("is_variant", -F.col("best.less") >= dominance * F.col("n"))
     judged = judged.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(F.col("is_variant"), F.col("best.near")).alias("form"), F.when(F.col("is_variant"), -F.col("best.less")).alias("form_n"))
     judged = stored(judged, "spelling-forms")
-    rooted = judged.join(roots(judged.filter("form is not null")), "word", "left")
+    rooted = judged.join(roots(judged.filter("form is not null")).hint("merge"), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

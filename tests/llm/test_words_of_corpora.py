@@ -142,6 +142,14 @@ def test_near_words_equal_brute_force(spark, letters):
     assert {(r["word"], r["near"]) for r in got} == {(a, b) for a in words for b in words if one_apart(a, b)}
 
 
+def test_spelling_joins_broadcast_no_words(spark):
+    words = spark.createDataFrame([("received", 9), ("recieved", 1), ("receivd", 1)], "word string, n long")
+    texts = spark.createDataFrame([(1, "received " * 9 + "receivd")], "doc_id long, text string")
+    for found in (near_words(words), spelling_variants(texts, least_count=1)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_forms_and_roots(spark):
     # Made-up misspellings, each of which leads to a more frequent one.
     counts = {"received": 250, "recieved": 2, "receivd": 50, "recivd": 10, "recivdd": 2, "walked": 9, "walkad": 2, "talked": 9, "Étages": 10, "étages": 2, "short": 99}
