@@ -1,8 +1,8 @@
 """Regressions that know which rows belong together, such as the answers of one person.
 
-Both fits reduce each cluster to a row of sums, by partial aggregation, so that
-neither the number of clusters nor a cluster with many rows matters.  Only sums
-over all clusters, of the size of the model, reach the driver.
+Both fits reduce each cluster to a row of sums or means, by partial aggregation, so
+that neither the number of clusters nor a cluster with many rows matters.  Only
+sums over all clusters, of the size of the model, reach the driver.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.distributions import student_t_two_sided
-from statframe.operators.linear import WIDE_FEATURES, design_moments, estimable_features, solve_ols_through_origin
+from statframe.operators.linear import WIDE_FEATURES, estimable_features, solve_ols_through_origin
 
 TERMS = "attribute string, coef double, std_err double, t_stats double, p_values double, num_rows long, num_clusters long"
+EPSILON = float(np.finfo(float).eps)
 
 
 def _check_width(features: Sequence[str]) -> None:
@@ -118,25 +119,41 @@ def fit_weighted_clustered(df: DataFrame, label: str, features: Sequence[str], w
 def fit_within(df: DataFrame, label: str, features: Sequence[str], cluster: str) -> DataFrame:
     """Least squares with a constant of its own for every cluster.
 
-    The constants are not estimated but removed: around each cluster's means,
-    the co-moments of all clusters add up to those of one regression without an
-    intercept.  It has n - G - rank degrees of freedom for n rows in G
-    clusters.  Terms that never vary within a cluster get the minimum-norm
-    coefficient 0.
+    The constants are not estimated but removed: each cluster's means are taken
+    off its rows, and what is left is one regression without an intercept.  It
+    has n - G - rank degrees of freedom for n rows in G clusters.  Terms that
+    never vary within a cluster get the minimum-norm coefficient 0.
 
     Rows with a null label or feature are skipped; repeated rows count each
     time.  Returns a row per feature (see ``TERMS``), with null statistics if no
     degree of freedom is left, and none without a usable row.
+
+    Clusters may be about as many as rows.  So a task that combines rows keeps
+    only a sum per column for each cluster, not one per pair of columns; the
+    products are summed after the means have been joined to the rows.
     """
     _check_width(features)
-    own = design_moments(df, label, features, [cluster]).filter("n > 0")
-    k = len(features) + 1
+    names = [label, *features]
+    k = len(names)
+    usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in names])
+    rows = df.filter(usable).select(F.col(cluster).alias("cluster"), *[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(names)])
+    means = rows.groupBy(F.col("cluster").alias("own")).agg(F.count("*").alias("size"), *[(F.sum(f"v{i}") / F.count("*")).alias(f"m{i}") for i in range(k)])
+    left = [F.col(f"v{i}") - F.col(f"m{i}") for i in range(k)]
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    total = own.agg(F.count("*").alias("clusters"), F.sum("n").alias("n"), *[F.sum(F.col("n") * F.col(f"c{i}_{j}")).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    products = [F.sum(left[i] * left[j]).alias(f"c{i}_{j}") for i, j in pairs]
+    # A mean of equal values may be off by the rounding of their sum, so what is left of them is not quite 0.
+    rounding = [F.sum((F.col("size") * EPSILON * F.col(f"v{i}")) ** 2).alias(f"e{i}") for i in range(k)]
+    # Joined by sorting: that needs little memory, and Spark can split the rows of a very large cluster.
+    centred = rows.join(means.hint("merge"), F.col("cluster").eqNullSafe(F.col("own")))
+    by_size = centred.groupBy("size").agg(F.count("*").alias("n"), *products, *rounding)
+    sums = [F.sum(c).alias(c) for c in by_size.columns if c != "size"]
+    total = by_size.agg(F.sum(F.expr("n div size")).alias("clusters"), *sums).first()
     if not total["clusters"]:
         return df.sparkSession.createDataFrame([], TERMS)
-    within = np.empty((k, k))
+    varies = [not total[f"c{i}_{i}"] <= total[f"e{i}"] for i in range(k)]
+    within = np.zeros((k, k))
     for i, j in pairs:
-        within[i, j] = within[j, i] = total[f"c{i}_{j}"] / total["n"]
+        if varies[i] and varies[j]:
+            within[i, j] = within[j, i] = total[f"c{i}_{j}"] / total["n"]
     fit = solve_ols_through_origin(total["n"], np.zeros(k), within, absorbed=total["clusters"])
     return _term_rows(df, features, fit, total["n"], total["clusters"])

@@ -1,5 +1,7 @@
 """Regressions over clusters and the ROC area against direct calculations on made-up rows."""
 
+import re
+
 import duckdb
 import numpy as np
 import pytest
@@ -89,6 +91,29 @@ def test_within_fit_of_terms_that_never_vary(spark):
     assert (single["a"]["coef"], single["a"]["std_err"], single["a"]["num_rows"]) == (0.0, None, 5)
 
 
+def test_within_fit_ignores_rounding_of_means_and_keeps_rows_without_cluster(spark):
+    # Three times 0.1 (or 0.7) add up to a little more or less than three times the value.
+    rows = [(p, 2.0 * i + 5 * level, float(i), level, 1.0) for p, level in [(None, 0.1), (1, 0.7), (2, 1e9 + 0.1)] for i in range(3)]
+    got = by_name(fit_within(spark.createDataFrame(rows, ROWS), "y", ["a", "b"], "person"))
+    assert got["a"]["coef"] == pytest.approx(2.0, abs=1e-6) and got["b"]["coef"] == 0.0
+    assert (got["a"]["num_rows"], got["a"]["num_clusters"]) == (9, 3)
+
+
+def test_within_fit_keeps_one_sum_per_column_for_a_cluster(spark, monkeypatch):
+    rows, _, _ = made_up_rows()
+    df, plans = spark.createDataFrame(rows, ROWS), []
+    first = type(df).first
+
+    def noted(self):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return first(self)
+
+    monkeypatch.setattr(type(df), "first", noted)
+    fit_within(df, "y", ["a", "b"], "person")
+    by_cluster = [line for plan in plans for line in plan.splitlines() if re.search(r"Aggregate\(keys=\[(person|cluster)#", line)]
+    assert by_cluster and all(line.split("functions=")[1].count("(") <= 4 for line in by_cluster)  # three sums and a count
+
+
 def test_within_person_query_equals_sql(spark, data_dir):
     table = data_dir / "sf0.01" / "census_records.parquet"
     connection = duckdb.connect()
